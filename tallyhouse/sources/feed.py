@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.schema import RECAP_COLUMNS, RECAP_TEXT_COLUMNS
 
 # Outcome of one fetch, in the order a health report lists them.
@@ -32,7 +33,7 @@ def content_array(body: Column) -> Column:
 
 def with_content(payloads: DataFrame) -> DataFrame:
     """Add ``content``: the record array of a status-200 response, else null."""
-    return payloads.withColumn(
+    return spread(payloads, "payload_id").withColumn(
         "content", F.when(F.col("http_status") == 200, content_array(F.col("body")))
     )
 
