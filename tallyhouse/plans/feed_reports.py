@@ -179,3 +179,79 @@ def merged_recap(recap: DataFrame, payloads: DataFrame) -> tuple[DataFrame, Data
     records = feed.staged_records(payloads)
     usable, rejected = split_valid_days(records)
     return upsert_staged(recap, usable), rejected
+
+
+# Reference SQL (DuckDB) over the stored responses registered as ``recap_payloads``.
+_NINE = " + ".join(
+    f"coalesce({m}, 0)"
+    for m in [
+        "closecontact_dikarantina",
+        "closecontact_discarded",
+        "closecontact_meninggal",
+        "probable_diisolasi",
+        "probable_discarded",
+        "probable_meninggal",
+        "suspect_diisolasi",
+        "suspect_discarded",
+        "suspect_meninggal",
+    ]
+)
+_VALID_DAY = "(regexp_full_match(tanggal, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(tanggal, '%Y-%m-%d') IS NOT NULL)"
+
+PAYLOAD_ERRORS_SQL = """
+WITH c AS (
+  SELECT endpoint_id, request_url,
+         CASE WHEN http_status IS NULL THEN 'timeout'
+              WHEN http_status <> 200 THEN 'http_error'
+              WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'
+                   OR coalesce(json_type(body, '$.data.content'), '') <> 'ARRAY' THEN 'invalid_body'
+              WHEN json_array_length(body, '$.data.content') = 0 THEN 'empty'
+              ELSE 'ok' END AS outcome
+  FROM recap_payloads
+)
+SELECT endpoint_id, outcome, count(*) AS fetches, count(DISTINCT request_url) AS urls FROM c GROUP BY ALL
+"""
+
+STAGE_PAYLOADS_SQL = feed.STAGED_RECORDS_SQL
+
+FETCH_LAG_BY_PROVINCE_SQL = f"""
+WITH r AS (SELECT fetched_at, {feed.RECORD_COLUMNS_SQL} FROM ({feed._ELEMENTS_SQL}))
+SELECT kode_prov AS province_id, count(*) AS records,
+       CAST(min(lag) AS INTEGER) AS min_lag, CAST(max(lag) AS INTEGER) AS max_lag, avg(lag) AS avg_lag
+FROM (SELECT kode_prov, date_diff('day', CAST(strptime(tanggal, '%Y-%m-%d') AS DATE), CAST(fetched_at AS DATE)) AS lag
+      FROM r WHERE kode_prov IS NOT NULL AND {_VALID_DAY})
+GROUP BY kode_prov
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = f"""
+SELECT payload_id, record_index, kode_kab, tanggal,
+       CASE WHEN tanggal IS NULL OR NOT {_VALID_DAY} THEN 'bad_date'
+            WHEN kode_kab IS NULL THEN 'no_district' ELSE 'no_province' END AS reason
+FROM ({feed.JSON_RECORDS_SQL})
+WHERE tanggal IS NULL OR NOT {_VALID_DAY} OR kode_kab IS NULL OR kode_prov IS NULL
+"""
+
+REVISION_IMPACT_SQL = f"""
+WITH c AS ({feed._COUNTED_SQL}),
+firsts AS (SELECT arg_min(payload_id, (fetched_at, payload_id)) AS payload_id FROM c GROUP BY request_url),
+lasts AS (SELECT arg_max(payload_id, (fetched_at, payload_id)) AS payload_id FROM c GROUP BY request_url),
+r AS (SELECT payload_id, {feed.RECORD_COLUMNS_SQL} FROM ({feed._ELEMENTS_SQL})),
+v AS (SELECT payload_id, kode_prov, substr(tanggal, 1, 7) AS month, {_NINE} AS t FROM r
+      WHERE kode_prov IS NOT NULL AND {_VALID_DAY})
+SELECT kode_prov AS province_id, month,
+       CAST(coalesce(sum(t) FILTER (WHERE payload_id IN (SELECT payload_id FROM firsts)), 0) AS BIGINT) AS first_total,
+       CAST(coalesce(sum(t) FILTER (WHERE payload_id IN (SELECT payload_id FROM lasts)), 0) AS BIGINT) AS latest_total,
+       CAST(coalesce(sum(t) FILTER (WHERE payload_id IN (SELECT payload_id FROM lasts)), 0)
+          - coalesce(sum(t) FILTER (WHERE payload_id IN (SELECT payload_id FROM firsts)), 0) AS BIGINT) AS change
+FROM v WHERE payload_id IN (SELECT payload_id FROM firsts UNION SELECT payload_id FROM lasts)
+GROUP BY kode_prov, month
+"""
+
+UPSERT_STAGED_RECAP_SQL = f"""
+WITH s AS ({feed.STAGED_RECORDS_SQL}),
+ok AS (SELECT * FROM s WHERE tanggal IS NULL OR {_VALID_DAY}),
+pairs AS (SELECT DISTINCT kode_kab, tanggal FROM ok WHERE kode_kab IS NOT NULL AND tanggal IS NOT NULL)
+SELECT * FROM recap_daily r
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.kode_kab = r.kode_kab AND p.tanggal = r.tanggal)
+UNION ALL SELECT * FROM ok
+"""

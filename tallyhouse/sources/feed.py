@@ -109,3 +109,48 @@ def json_records(payloads: DataFrame) -> DataFrame:
 def staged_records(payloads: DataFrame) -> DataFrame:
     """The staged wide table implied by the responses: records of the latest counted response per URL."""
     return explode_records(latest_counted(payloads)).select(*RECAP_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the stored responses registered as ``recap_payloads``.
+_COUNTED_SQL = """
+SELECT payload_id, endpoint_id, request_url, fetched_at, json_extract(body, '$.data.content') AS content
+FROM recap_payloads
+WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+  AND json_type(body, '$.data.content') = 'ARRAY'
+"""
+
+_ELEMENTS_SQL = f"""
+SELECT c.payload_id, c.endpoint_id, c.request_url, c.fetched_at, CAST(g.i AS INTEGER) AS record_index,
+       json_extract(c.content, '$[' || g.i || ']') AS rec
+FROM ({_COUNTED_SQL}) c, LATERAL (SELECT unnest(range(CAST(json_array_length(c.content) AS BIGINT))) AS i) g
+"""
+
+
+def _sql_value(col: str) -> str:
+    if col in RECAP_TEXT_COLUMNS:
+        return f"CASE WHEN json_type(rec, '$.{col}') = 'VARCHAR' THEN json_extract_string(rec, '$.{col}') END AS \"{col}\""
+    return (
+        f"CASE WHEN json_type(rec, '$.{col}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract(rec, '$.{col}') AS BIGINT) END AS \"{col}\""
+    )
+
+
+RECORD_COLUMNS_SQL = ",\n       ".join(_sql_value(c) for c in RECAP_COLUMNS)
+
+JSON_RECORDS_SQL = f"""
+SELECT payload_id, record_index,
+       {RECORD_COLUMNS_SQL}
+FROM ({_ELEMENTS_SQL})
+"""
+
+LATEST_ELEMENTS_SQL = f"""
+SELECT * FROM ({_ELEMENTS_SQL}) e
+WHERE payload_id IN (
+  SELECT arg_max(payload_id, (fetched_at, payload_id)) FROM ({_COUNTED_SQL}) GROUP BY request_url
+)
+"""
+
+STAGED_RECORDS_SQL = f"""
+SELECT {RECORD_COLUMNS_SQL}
+FROM ({LATEST_ELEMENTS_SQL})
+"""
