@@ -190,12 +190,7 @@ def upsert_staged_recap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the staged table, merge the latest feed records into it and return the merged table."""
     store = _store(spark, "upsert")
     store.replace(warehouse.STAGED_RECAP, read_recap(spark, source_dir))
-    merged, rejected = feed_reports.merged_recap(
-        store.read(warehouse.STAGED_RECAP, RECAP_SCHEMA), read_payloads(spark, source_dir)
-    )
-    store.replace(warehouse.REJECTED_RECORDS, rejected)
-    store.replace(warehouse.STAGED_RECAP, merged)
-    return store.read(warehouse.STAGED_RECAP, RECAP_SCHEMA)
+    return warehouse.merge_latest_feed(read_payloads(spark, source_dir), store)
 
 
 def refresh_touched_months(spark: SparkSession, source_dir: str) -> DataFrame:

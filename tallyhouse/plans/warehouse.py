@@ -18,7 +18,7 @@ from tallyhouse.operators.materialize import materialize
 from tallyhouse.operators.merge import insert_ignore
 from tallyhouse.plans import facts as fx
 from tallyhouse.plans.dimensions import case_table, district_table, province_table
-from tallyhouse.plans.feed_reports import split_valid_days
+from tallyhouse.plans.feed_reports import split_valid_days, upsert_staged
 from tallyhouse.schema import CASE_TABLE_SCHEMA, MAX_NAME_LENGTH, RECAP_SCHEMA, SPECS, WAREHOUSE_SPECS
 from tallyhouse.sinks.files import write_csv
 from tallyhouse.sinks.store import TableStore
@@ -211,6 +211,32 @@ def refresh_warehouse(payloads: DataFrame, store: TableStore, run_id: str | None
     return row_counts(store, [spec.name for spec in WAREHOUSE_SPECS])
 
 
+MERGE_LOG = "staging/merge_log"
+
+
+def merge_latest_feed(payloads: DataFrame, store: TableStore) -> DataFrame:
+    """Merge the latest counted response per URL into the staged table, once per response.
+
+    Records with an invalid report day go to the rejected table instead.  The
+    payload ids already merged are kept in a log table, so rerunning the merge
+    with the same responses finds nothing new and leaves the staged table as it
+    is (records without a district or day would otherwise be appended again).
+    """
+    store.create_empty(MERGE_LOG, "payload_id bigint")
+    latest = feed.latest_counted(payloads)
+    fresh = latest.join(store.read(MERGE_LOG), "payload_id", "left_anti")
+    fresh = materialize(fresh.select("payload_id", "content"))
+    if fresh.isEmpty():
+        return store.read(STAGED_RECAP, RECAP_SCHEMA)
+    records = feed.explode_records(fresh).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
+    usable, rejected = split_valid_days(records)
+    merged = upsert_staged(store.read(STAGED_RECAP, RECAP_SCHEMA), usable)
+    store.append(REJECTED_RECORDS, rejected)
+    store.replace(STAGED_RECAP, merged)
+    store.append(MERGE_LOG, fresh.select("payload_id"))
+    return store.read(STAGED_RECAP, RECAP_SCHEMA)
+
+
 def stage_payloads(payloads: DataFrame, store: TableStore) -> DataFrame:
     """Replace the staging table with the records of the latest counted response per URL."""
     staged = feed.staged_records(payloads).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
