@@ -18,7 +18,9 @@ from tallyhouse.session import fresh_dir
 from tallyhouse.sinks.files import read_csv, write_csv
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed, http
-from tallyhouse.sources.tables import open_table, read_payloads, read_recap
+from tallyhouse.sources.tables import open_table, read_payloads, read_recap, table_path
+from tallyhouse.streaming import jobs as streams
+from tallyhouse.streaming.feed_state import FeedState
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
@@ -263,3 +265,59 @@ def district_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 def flagship(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly province fact: the smallest end-to-end slice of the warehouse."""
     return monthly_province(spark, source_dir).orderBy(F.col("id"))
+
+
+# -- streams over the stored responses --------------------------------------------------------
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, TableStore]:
+    root = fresh_dir(spark, purpose)
+    return root, TableStore(spark, root)
+
+
+def stream_restart_exactly_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream parsed records into an exactly-once file sink; returns the sink's rows."""
+    root, _ = _stream_dirs(spark, "stream-records")
+    source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
+    streams.records_to_sink(source, root + "/records", root + "/checkpoint")
+    return streams.records_result(spark, root + "/records")
+
+
+def stream_fetch_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch health counts kept current from the streamed responses."""
+    root, store = _stream_dirs(spark, "stream-health")
+    source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
+    streams.fetch_health_to_log(source, store, root + "/checkpoint")
+    return streams.fetch_health_result(store)
+
+
+def stream_stage_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged table kept current from the streamed responses."""
+    root, store = _stream_dirs(spark, "stream-staging")
+    state = FeedState(spark, root)
+    source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
+    streams.state_with_totals(source, state, store, root + "/checkpoint", grains=())
+    return state.records()
+
+
+def stream_monthly_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running monthly district totals from the streamed responses, revised when responses are replaced."""
+    root, store = _stream_dirs(spark, "stream-monthly")
+    source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
+    streams.state_with_totals(source, FeedState(spark, root), store, root + "/checkpoint", grains=("monthly_district",))
+    return streams.totals_result(store, "monthly_district")
+
+
+def stream_daily_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running daily province totals from the streamed responses, late records included."""
+    root, store = _stream_dirs(spark, "stream-daily")
+    source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
+    streams.state_with_totals(source, FeedState(spark, root), store, root + "/checkpoint", grains=("daily_province",))
+    return streams.totals_result(store, "daily_province")
+
+
+def stream_upsert_staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A copy of the staged table merged with the streamed responses, month partitions rewritten as needed."""
+    root, _ = _stream_dirs(spark, "stream-upsert")
+    streams.start_staged_copy(read_recap(spark, source_dir), root + "/base", root + "/staged")
+    source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
+    streams.upsert_stream(source, FeedState(spark, root), root + "/base", root + "/staged", root + "/checkpoint")
+    return streams.staged_copy_result(spark, root + "/staged")

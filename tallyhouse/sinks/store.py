@@ -90,6 +90,21 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*[s.path for s in segs])
 
+    def tables_under(self, prefix: str) -> list[str]:
+        """Names of the existing tables directly below ``prefix`` (for example one table per batch)."""
+        folder = self._Path(self.table_dir(prefix))
+        if not self._fs.exists(folder):
+            return []
+        names = [f"{prefix}/{s.getPath().getName()}" for s in self._fs.listStatus(folder) if s.isDirectory()]
+        return sorted(n for n in names if self.exists(n))
+
+    def read_all(self, prefix: str, schema: StructType | str) -> DataFrame:
+        """The rows of every table below ``prefix`` together (empty with ``schema`` when there is none)."""
+        paths = [s.path for n in self.tables_under(prefix) for s in self.live_segments(n)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     # -- writes -------------------------------------------------------------------------
     def _next_segment(self, name: str) -> str:
         all_segs = []
