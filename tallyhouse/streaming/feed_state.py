@@ -95,13 +95,14 @@ class FeedState:
         if not touched:
             return
         current = self.read().where(F.col("bucket").isin(touched))
-        merged = materialize(best_per_url(current.unionByName(incoming)))
+        held = current.select("request_url", "payload_id").distinct()
+        # a response the state already holds (a replayed batch) must not be counted twice
+        fresh = incoming.join(held, ["request_url", "payload_id"], "left_anti")
+        merged = materialize(best_per_url(current.unionByName(fresh)))
         if on_change is not None:
             kept = merged.select("request_url", "payload_id").distinct()
             removed = current.join(kept, ["request_url", "payload_id"], "left_anti")
-            added = incoming.join(kept, ["request_url", "payload_id"], "left_semi").join(
-                current.select("request_url", "payload_id").distinct(), ["request_url", "payload_id"], "left_anti"
-            )
+            added = fresh.join(kept, ["request_url", "payload_id"], "left_semi")
             on_change(removed, added, batch_id)
         (
             merged.repartition("bucket")
