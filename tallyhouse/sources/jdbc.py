@@ -22,19 +22,18 @@ def read_jdbc(
     props = dict(properties or {})
     if partition_column is None or num_partitions <= 1:
         return spark.read.jdbc(url, table, properties=props)
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(partition_column)
     bounds = spark.read.jdbc(
-        url,
-        f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds",
-        properties=props,
+        url, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) bounds", properties=props
     ).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(
         url,
         table,
-        column=partition_column,
-        lowerBound=int(bounds["lo"]),
-        upperBound=int(bounds["hi"]) + 1,
+        column=quoted,
+        lowerBound=int(bounds[0]),
+        upperBound=int(bounds[1]) + 1,
         numPartitions=num_partitions,
         properties=props,
     )
