@@ -255,3 +255,25 @@ SELECT * FROM recap_daily r
 WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.kode_kab = r.kode_kab AND p.tanggal = r.tanggal)
 UNION ALL SELECT * FROM ok
 """
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH e AS (SELECT payload_id, rec FROM ({feed._ELEMENTS_SQL}) WHERE json_type(rec) = 'OBJECT'),
+k AS (SELECT payload_id, unnest(json_keys(rec)) AS key_name FROM e)
+SELECT key_name, count(*) AS records_with_key, count(DISTINCT payload_id) AS payloads_with_key,
+       key_name IN ({", ".join(f"'{c}'" for c in RECAP_COLUMNS)}) AS in_schema
+FROM k GROUP BY key_name
+"""
+
+REPLAY_FETCH_BATCHES_SQL = f"""
+WITH c AS (SELECT request_url, fetched_at, payload_id, CAST(fetched_at AS DATE) AS day,
+                  json_array_length(content) AS n FROM ({feed._COUNTED_SQL})),
+days AS (SELECT CAST(fetched_at AS DATE) AS batch_day, count(*) AS responses FROM recap_payloads GROUP BY 1),
+state AS (
+  SELECT d.batch_day, c.request_url, arg_max(c.n, (c.fetched_at, c.payload_id)) AS n
+  FROM days d JOIN c ON c.day <= d.batch_day GROUP BY d.batch_day, c.request_url
+),
+changed AS (SELECT day AS batch_day, count(DISTINCT request_url) AS urls_changed FROM c GROUP BY day)
+SELECT d.batch_day, d.responses, CAST(coalesce(ch.urls_changed, 0) AS BIGINT) AS urls_changed,
+       CAST(coalesce((SELECT sum(n) FROM state s WHERE s.batch_day = d.batch_day), 0) AS BIGINT) AS staged_records
+FROM days d LEFT JOIN changed ch ON ch.batch_day = d.batch_day
+"""

@@ -285,3 +285,16 @@ SELECT y.province_id, y.case_id, y.year, CAST(coalesce(ds.s, 0) AS BIGINT) AS da
        CAST(coalesce(ms.s, 0) AS BIGINT) AS monthly_sum, y.total AS yearly_total
 FROM y LEFT JOIN ds USING (province_id, case_id, year) LEFT JOIN ms USING (province_id, case_id, year)
 """
+
+DISTINCT_TOTALS_SQL = f"""
+SELECT total, count(*) AS fact_rows FROM ({fx.MONTHLY_DISTRICT_SQL}) GROUP BY total
+"""
+
+FACT_PREVIEW_SQL = f"""
+SELECT 'daily_province' AS table_name, id, province_id AS place_id, case_id, strftime(date, '%Y-%m-%d') AS period, total
+FROM ({fx.DAILY_PROVINCE_SQL}) WHERE id <= 5
+UNION ALL SELECT 'monthly_province', id, province_id, case_id, month, total FROM ({fx.MONTHLY_PROVINCE_SQL}) WHERE id <= 5
+UNION ALL SELECT 'yearly_province', id, province_id, case_id, year, total FROM ({fx.YEARLY_PROVINCE_SQL}) WHERE id <= 5
+UNION ALL SELECT 'monthly_district', id, district_id, case_id, month, total FROM ({fx.MONTHLY_DISTRICT_SQL}) WHERE id <= 5
+UNION ALL SELECT 'yearly_district', id, district_id, case_id, year, total FROM ({fx.YEARLY_DISTRICT_SQL}) WHERE id <= 5
+"""
