@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_PATTERN = "yyyy-MM-dd"
-_DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,9 +18,16 @@ def _col(c: Column | str) -> Column:
 
 
 def try_report_day(c: Column | str) -> Column:
-    """The date named by a ``yyyy-MM-dd`` string, or null when the text is not one."""
+    """The date named by a ``yyyy-MM-dd`` string, or null when the text is not one.
+
+    Spark's string-to-date cast is lenient (it trims spaces and accepts one-digit
+    months, signs and longer years), so a text counts only when the parsed date
+    prints back as exactly the same text.  That test is as strict as a pattern
+    match plus a calendar check, and cheaper per row than either.
+    """
     c = _col(c)
-    return F.when(c.rlike(_DAY_SHAPE), F.try_to_date(c, DAY_PATTERN))
+    parsed = c.try_cast("date")
+    return F.when(parsed.cast("string") == c, parsed)
 
 
 def is_valid_day(c: Column | str) -> Column:

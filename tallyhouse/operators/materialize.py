@@ -1,22 +1,26 @@
-"""Materialising small intermediate results.
+"""Materialising intermediate results.
 
 Some results are read twice by the plan that follows (for example the aggregated
 facts: once to number the rows inside each group, once to count the groups).
 Column pruning makes the two reads differ, so Spark cannot reuse the exchange
-and would scan and aggregate the source twice.  Writing the small aggregated
-result once to the shared checkpoint folder cuts the lineage and makes the
-second read cheap; a lost executor re-reads the checkpoint instead of
-recomputing from the source.
+and would compute the input twice.  The result is therefore written once as a
+Parquet table under the shared checkpoint folder and read back: that cuts the
+lineage, costs a single job (a reliable RDD checkpoint would compute the plan
+again to write it), and survives the loss of any executor.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.session import ensure_checkpoint_dir
+from tallyhouse.session import shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and return a DataFrame reading the reliable checkpoint."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` now, store it in the shared folder and return a DataFrame reading the stored copy."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tallyhouse-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
