@@ -69,28 +69,41 @@ def distinct_totals(recap: DataFrame) -> DataFrame:
 
 
 def table_row_counts(recap: DataFrame) -> DataFrame:
-    """Row counts of the eight warehouse tables, computed by aggregation only."""
+    """Row counts of the eight warehouse tables from one scan of the staged table.
+
+    Each staged row is expanded into one (table, place, period) key per table
+    (the dimensions use an empty period), and the distinct keys are counted per
+    table; a fact holds one row per status for each of its keys.  Every
+    non-null report day is validated on the way, as the facts would.
+    """
     spark = recap.sparkSession
     n_status = len(status_rows(recap.columns))
-    facts = (
-        fx.all_grains_wide(recap)
-        .groupBy("grain")
-        .agg((F.count(F.lit(1)) * F.lit(n_status)).alias("row_count"))
-        .withColumnRenamed("grain", "table_name")
-    )
-    provinces = recap.where(F.col("kode_prov").isNotNull()).agg(
-        F.lit("province_table").alias("table_name"), F.count_distinct("kode_prov").alias("row_count")
+    day = checked_day_text(F.col("tanggal"))
+    keys = [
+        F.struct(F.lit(g.table).alias("t"), F.col(g.place).alias("place"), g.period_text(day).alias("period"))
+        for g in fx.GRAINS.values()
+    ] + [
+        F.struct(F.lit("province_table").alias("t"), F.col("kode_prov").alias("place"), F.lit("").alias("period")),
+        F.struct(F.lit("district_table").alias("t"), F.col("kode_kab").alias("place"), F.lit("").alias("period")),
+    ]
+    distinct_keys = (
+        recap.select(F.inline(F.array(*keys)))
+        .where(F.col("place").isNotNull() & F.col("period").isNotNull())
+        .groupBy("t")
+        .agg(F.count_distinct("place", "period").alias("n"))
     )
-    districts = recap.where(F.col("kode_kab").isNotNull()).agg(
-        F.lit("district_table").alias("table_name"), F.count_distinct("kode_kab").alias("row_count")
+    tables = spark.createDataFrame(
+        [(t, 0 if t in ("province_table", "district_table") else 1) for t in ["case_table", "province_table", "district_table", *fx.GRAINS]],
+        "table_name string, is_fact int",
     )
-    statuses = spark.createDataFrame([("case_table", n_status)], "table_name string, row_count bigint")
-    # Every grain is listed even when the staged table has no usable row for it.
-    grains = spark.createDataFrame([(g,) for g in fx.GRAINS], "table_name string")
-    fact_counts = grains.join(facts, "table_name", "left").select(
-        "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
+    return tables.join(distinct_keys, tables["table_name"] == distinct_keys["t"], "left").select(
+        "table_name",
+        F.when(F.col("table_name") == "case_table", F.lit(n_status))
+        .when(F.col("is_fact") == 1, F.coalesce(F.col("n"), F.lit(0)) * F.lit(n_status))
+        .otherwise(F.coalesce(F.col("n"), F.lit(0)))
+        .cast("bigint")
+        .alias("row_count"),
     )
-    return statuses.unionByName(provinces).unionByName(districts).unionByName(fact_counts)
 
 
 def period_consistency(recap: DataFrame) -> DataFrame:

@@ -179,8 +179,12 @@ def check(tables: Mapping[str, DataFrame]) -> None:
 
 # -- full refresh -------------------------------------------------------------------------
 def warehouse_tables(recap: DataFrame) -> dict[str, DataFrame]:
-    """All eight warehouse tables from valid staged rows; the facts share one scan."""
-    tables = {name: materialize(df) for name, df in dimension_tables(recap).items()}
+    """All eight warehouse tables from valid staged rows; the facts share one scan.
+
+    ``recap`` should already be materialised (the refresh stages it once): the
+    dimensions are small aggregations of it and are recomputed by each reader.
+    """
+    tables = dict(dimension_tables(recap))
     for name, df in fx.facts_from_one_scan(recap).items():
         tables[name] = conform_to_spec(df, name)
     return {spec.name: tables[spec.name] for spec in WAREHOUSE_SPECS}

@@ -31,3 +31,20 @@ def test_measures_are_summed_before_they_become_rows(spark, data_root):
         facts.wide_totals(recap, facts.YEARLY_DISTRICT), facts.YEARLY_DISTRICT, facts.measure_columns(recap.columns)
     )._jdf.queryExecution().optimizedPlan().toString()
     assert text.index("Generate") < text.index("Aggregate")
+
+
+def test_row_counts_and_constraint_check_read_the_staged_table_once(spark, data_root):
+    from tallyhouse.plans import quality, reports
+
+    recap = read_recap(spark, f"{data_root}/sf0.001")
+    for df in (reports.table_row_counts(recap), quality.constraint_check(recap)):
+        assert _plan(df).count("FileScan parquet") == 1
+
+
+def test_feed_parsing_reads_only_the_columns_it_needs(spark, data_root):
+    from tallyhouse.sources import feed
+    from tallyhouse.sources.tables import read_payloads
+
+    plan = _plan(feed.json_records(read_payloads(spark, f"{data_root}/sf0.001")))
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "request_url" not in read_schema and "error" not in read_schema and "body" in read_schema
