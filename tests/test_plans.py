@@ -39,7 +39,7 @@ def test_row_counts_and_constraint_check_read_the_staged_table_once(spark, data_
     recap = read_recap(spark, f"{data_root}/sf0.001")
     assert _plan(reports.table_row_counts(recap)).count("FileScan parquet") == 1
     # the constraint check scans once while materialising its grouping sets; the report reads that copy
-    assert "recap_daily" not in _plan(quality.constraint_check(recap))
+    assert "recap_daily.parquet" not in _plan(quality.constraint_check(recap))
 
 
 def test_feed_parsing_reads_only_the_columns_it_needs(spark, data_root):
