@@ -26,6 +26,11 @@ def stack_measures(
     return F.stack(F.lit(len(measures)), *args).alias(*names)
 
 
+def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], name: str = "status_detail", value: str = "total") -> DataFrame:
+    """Wide to long over ``values`` (cast to 64-bit, nulls kept): ids, ``name``, ``value``."""
+    return df.unpivot(list(ids), [F.col(v).cast("bigint").alias(v) for v in values], name, value)
+
+
 def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One output row per input row and measure: ids, status_detail, case_id, total (nulls kept)."""
     return df.select(*ids, stack_measures(measures, detail_name="status_detail")).select(

@@ -19,7 +19,11 @@ from tallyhouse.plans.dimensions import case_table, district_table, province_tab
 
 
 def unpivot_staged(recap: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
-    """Long form of the staged table: nine rows per staged row, nulls kept."""
+    """Long form of the staged table: nine rows per staged row, nulls kept.
+
+    Only the measure columns are turned into rows (status name and case id come
+    from their position), so no other column is unpivoted and filtered away.
+    """
     ms = list(measures) if measures is not None else measure_columns(recap.columns)
     return unpivot_measures(recap, ["kode_prov", "kode_kab", "tanggal"], ms)
 
