@@ -1,7 +1,7 @@
 """Reports derived from the facts: previews, row counts, rollups and reconciliations.
 
 Each report reads the staged table once where it can and aggregates before it
-shuffles; none of them collects data on the driver.
+shuffles; none of them collects data on the Spark driver.
 """
 
 from __future__ import annotations

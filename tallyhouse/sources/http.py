@@ -2,7 +2,7 @@
 
 A table of URLs is fetched with ``mapInPandas``: each task fetches the URLs of
 its partition, so the requests spread over the cluster instead of running on
-the driver.  Every request yields exactly one row with its HTTP status (null on
+the Spark driver.  Every request yields exactly one row with its HTTP status (null on
 a timeout or connection failure), body and client-side error text; nothing is
 retried or dropped here, so failures stay visible downstream.
 
