@@ -321,3 +321,12 @@ def stream_upsert_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
     streams.upsert_stream(source, FeedState(spark, root), root + "/base", root + "/staged", root + "/checkpoint")
     return streams.staged_copy_result(spark, root + "/staged")
+
+
+# -- further reports --------------------------------------------------------------------------
+def district_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.district_name_history(read_recap(spark, source_dir))
+
+
+def province_daily_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.province_daily_rolling(read_recap(spark, source_dir))

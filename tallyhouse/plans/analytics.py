@@ -194,3 +194,56 @@ SELECT CAST(kode_prov AS INTEGER) AS province_id, month, CAST(rank AS INTEGER) A
 FROM (SELECT *, row_number() OVER (PARTITION BY kode_prov, month ORDER BY total DESC, kode_kab ASC) AS rank FROM d)
 WHERE rank <= 5
 """
+
+
+def district_name_history(recap: DataFrame) -> DataFrame:
+    """Every exact spelling of each district code: first and last valid report day and how many rows use it.
+
+    Helps choose dimension names by recency rather than sort order, and shows
+    when a spelling changed.  Rows with a null code or name, or an invalid day,
+    are left out.
+    """
+    return (
+        recap.where(F.col("kode_kab").isNotNull() & F.col("nama_kab").isNotNull() & is_valid_day("tanggal"))
+        .groupBy(F.col("kode_kab").alias("district_id"), F.col("nama_kab").alias("district_name"))
+        .agg(
+            F.min(try_report_day("tanggal")).alias("first_day"),
+            F.max(try_report_day("tanggal")).alias("last_day"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    )
+
+
+def province_daily_rolling(recap: DataFrame, days: int = 7) -> DataFrame:
+    """Rolling ``days``-day sums of the daily province totals per status, over calendar days.
+
+    The window is a range over the day number, partitioned by province and
+    status, so missing days simply contribute nothing and each partition holds
+    at most one row per calendar day.
+    """
+    ms = measure_columns(recap.columns)
+    daily = fx.long_totals(fx.wide_totals(recap, fx.DAILY_PROVINCE, ms), fx.DAILY_PROVINCE, ms)
+    day_number = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("province_id", "case_id").orderBy(day_number).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "province_id", "case_id", "date", "total", F.sum("total").over(w).alias(f"rolling_{days}d")
+    )
+
+
+DISTRICT_NAME_HISTORY_SQL = """
+SELECT kode_kab AS district_id, nama_kab AS district_name,
+       CAST(min(strptime(tanggal, '%Y-%m-%d')) AS DATE) AS first_day,
+       CAST(max(strptime(tanggal, '%Y-%m-%d')) AS DATE) AS last_day, count(*) AS rows
+FROM recap_daily
+WHERE kode_kab IS NOT NULL AND nama_kab IS NOT NULL
+  AND regexp_full_match(tanggal, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(tanggal, '%Y-%m-%d') IS NOT NULL
+GROUP BY kode_kab, nama_kab
+"""
+
+PROVINCE_DAILY_ROLLING_SQL = f"""
+WITH d AS ({fx.DAILY_PROVINCE_SQL})
+SELECT province_id, case_id, date, total,
+       CAST(sum(total) OVER (PARTITION BY province_id, case_id ORDER BY date
+                             RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_7d
+FROM d
+"""
