@@ -68,3 +68,8 @@ def month_of_day_text(day_text: Column | str) -> Column:
 def year_of_day_text(day_text: Column | str) -> Column:
     """``yyyy`` label taken from a valid ``yyyy-MM-dd`` text without reparsing it."""
     return F.substring(_col(day_text), 1, 4)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import is_valid_day, month_of_day_text, try_report_day
+from tallyhouse.functions.dates import is_valid_day, month_of_day_text, try_report_day, utc_date
 from tallyhouse.functions.measures import measure_columns
 from tallyhouse.schema import RECAP_COLUMNS
 from tallyhouse.sources import feed
@@ -53,7 +53,7 @@ def schema_drift_report(payloads: DataFrame) -> DataFrame:
 def fetch_lag_by_province(payloads: DataFrame) -> DataFrame:
     """Days between the report day and the fetch (UTC calendar dates), per province."""
     recs = feed.explode_records(feed.counted(payloads), keep=("payload_id", "fetched_at"))
-    lag = F.datediff(F.to_date("fetched_at"), try_report_day("tanggal"))
+    lag = F.datediff(utc_date("fetched_at"), try_report_day("tanggal"))
     return (
         recs.where(F.col("kode_prov").isNotNull() & is_valid_day("tanggal"))
         .select(F.col("kode_prov").alias("province_id"), lag.alias("lag"))
@@ -120,10 +120,10 @@ def replay_fetch_batches(payloads: DataFrame) -> DataFrame:
     response of that day.  The staged record count is a running sum of the
     per-URL changes in record count, ordered by day.
     """
-    day = F.to_date("fetched_at").alias("batch_day")
+    day = utc_date("fetched_at").alias("batch_day")
     responses = payloads.groupBy(day).agg(F.count(F.lit(1)).alias("responses"))
     counted = feed.counted(payloads).select(
-        "request_url", "fetched_at", "payload_id", F.to_date("fetched_at").alias("batch_day"), F.size("content").alias("_n")
+        "request_url", "fetched_at", "payload_id", utc_date("fetched_at").alias("batch_day"), F.size("content").alias("_n")
     )
     best_of_day = counted.groupBy("request_url", "batch_day").agg(
         F.max(F.struct("fetched_at", "payload_id", "_n")).alias("_best")

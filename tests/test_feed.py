@@ -6,6 +6,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import feed_reports
 from tallyhouse.schema import PAYLOAD_SCHEMA
@@ -116,3 +117,16 @@ def test_upsert_replaces_delivered_district_days(spark):
     got = sorted((r.kode_kab or 0, r.tanggal, r.closecontact_dikarantina) for r in merged.collect())
     assert got == [(0, "2022-10-01", 5), (3201, "2022-10-01", 5), (3201, "2022-10-02", 2)]
     assert rejected.count() == 1
+
+
+def test_fetch_days_are_utc_whatever_the_session_time_zone(spark):
+    from tallyhouse.functions.dates import utc_date
+
+    instant = F.timestamp_seconds(F.lit(1664656200))  # 2022-10-01 20:30 UTC, already 2022-10-02 in Jakarta
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+        row = spark.range(1).select(utc_date(instant).alias("utc"), F.to_date(instant).alias("local")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.utc.isoformat(), row.local.isoformat()) == ("2022-10-01", "2022-10-02")
