@@ -49,8 +49,9 @@ def fetch_urls(urls: DataFrame, url_col: str = "request_url", timeout: float = 1
             rows = []
             for url in batch[url_col]:
                 status, body, error = send(url, timeout) if url is not None else (None, None, "no url")
-                rows.append((url, datetime.now(timezone.utc).replace(tzinfo=None), status, body, error))
+                rows.append((url, pd.Timestamp(datetime.now(timezone.utc)), status, body, error))
             out = pd.DataFrame(rows, columns=["request_url", "fetched_at", "http_status", "body", "error"])
+            out["fetched_at"] = pd.to_datetime(out["fetched_at"], utc=True)
             out["http_status"] = out["http_status"].astype("Int32")
             for c in keep:
                 out[c] = batch[c].values
