@@ -315,12 +315,12 @@ def stream_daily_province(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_upsert_staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A copy of the staged table merged with the streamed responses, month partitions rewritten as needed."""
-    root, _ = _stream_dirs(spark, "stream-upsert")
-    streams.start_staged_copy(read_recap(spark, source_dir), root + "/base", root + "/staged")
+    """A copy of the staged table merged with the streamed responses, month by month as batches touch them."""
+    root, store = _stream_dirs(spark, "stream-upsert")
+    streams.start_staged_copy(read_recap(spark, source_dir), root + "/base")
     source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
-    streams.upsert_stream(source, FeedState(spark, root), root + "/base", root + "/staged", root + "/checkpoint")
-    return streams.staged_copy_result(spark, root + "/staged")
+    streams.upsert_stream(source, FeedState(spark, root), root + "/base", store, root + "/checkpoint")
+    return streams.staged_copy_result(spark, root + "/base", store)
 
 
 # -- further reports --------------------------------------------------------------------------

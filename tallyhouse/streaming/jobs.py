@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import is_valid_day, month_of_day_text, try_report_day
 from tallyhouse.functions.measures import measure_columns
 from tallyhouse.operators.materialize import materialize
 from tallyhouse.operators.reshape import stack_measures
 from tallyhouse.plans.feed_reports import split_valid_days, upsert_staged
-from tallyhouse.schema import PAYLOAD_SCHEMA, RECAP_COLUMNS
+from tallyhouse.schema import PAYLOAD_SCHEMA, RECAP_COLUMNS, RECAP_SCHEMA
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed
 from tallyhouse.streaming.feed_state import FeedState
@@ -166,57 +167,74 @@ def _month_key(tanggal) -> F.Column:
     return F.when(is_valid_day(tanggal), month_of_day_text(tanggal)).otherwise(F.lit("none"))
 
 
-def start_staged_copy(recap: DataFrame, base_path: str, staged_path: str) -> None:
-    """Write the staged table twice, partitioned by report month: the base copy and the live merged copy."""
+MONTHS_SCHEMA = "_month string"
+
+
+def start_staged_copy(recap: DataFrame, base_path: str) -> None:
+    """Write the staged table once, partitioned by report month, as the base of the merged copy."""
     keyed = recap.select(*RECAP_COLUMNS, _month_key(F.col("tanggal")).alias("_month"))
     keyed.write.mode("errorifexists").partitionBy("_month").parquet(base_path)
-    keyed.write.mode("errorifexists").partitionBy("_month").parquet(staged_path)
 
 
-def upsert_stream(source: DataFrame, state: FeedState, base_path: str, staged_path: str, checkpoint: str) -> None:
-    """Merge streamed records into the live copy, rewriting only the report months a batch touches.
+def upsert_stream(source: DataFrame, state: FeedState, base_path: str, store: TableStore, checkpoint: str) -> None:
+    """Merge streamed records into the staged copy, rewriting only the report months a batch touches.
 
     A batch changes the state of some URLs; the months of the records it
-    removed and added are the only months whose merged rows can change.  Each
-    of those months is rebuilt from its base partition and the state's records
-    of that month, then written with dynamic partition overwrite.
+    removed and added are the only months whose merged rows can change.  Those
+    months are recorded under the batch id before the state moves on, then each
+    is rebuilt from its base partition and the state's records of that month
+    and written as the batch's override (with one marker row per month, so a
+    month can also become empty).  Both writes happen once per batch id, so a
+    batch replayed after a failure completes the same work.
     """
     spark = source.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed: dict[str, DataFrame] = {}
+        months_name = f"upsert-months/batch-{batch_id:09d}"
+        override_name = f"upsert-overrides/batch-{batch_id:09d}"
 
-        def grab(removed: DataFrame, added: DataFrame, bid: int) -> None:
-            rows = removed.unionByName(added).where(F.col("record_index").isNotNull())
-            changed["months"] = materialize(rows.select(_month_key(F.col("tanggal")).alias("_month")).distinct())
+        def record_months(removed: DataFrame, added: DataFrame, bid: int) -> None:
+            if not store.exists(months_name):
+                rows = removed.unionByName(added).where(F.col("record_index").isNotNull())
+                store.replace(months_name, rows.select(_month_key(F.col("tanggal")).alias("_month")).distinct())
 
-        state.apply(batch, batch_id, on_change=grab)
-        months = changed.get("months")
-        if months is None or months.isEmpty():
+        state.apply(batch, batch_id, on_change=record_months)
+        if store.exists(override_name) or not store.exists(months_name):
             return
+        months = store.read(months_name, MONTHS_SCHEMA)
         usable, _ = split_valid_days(state.records())
         usable = usable.withColumn("_month", _month_key(F.col("tanggal"))).join(months, "_month", "left_semi")
         base = spark.read.parquet(base_path).join(months, "_month", "left_semi")
         pairs = usable.where(F.col("kode_kab").isNotNull() & F.col("tanggal").isNotNull()).select(
             "kode_kab", "tanggal"
         ).distinct()
-        rebuilt = base.join(pairs, ["kode_kab", "tanggal"], "left_anti").select(*RECAP_COLUMNS, "_month").unionByName(
-            usable.select(*RECAP_COLUMNS, "_month")
+        rebuilt = (
+            base.join(pairs, ["kode_kab", "tanggal"], "left_anti")
+            .select(*RECAP_COLUMNS, "_month")
+            .unionByName(usable.select(*RECAP_COLUMNS, "_month"))
+            .withColumn("_marker", F.lit(False))
         )
-        (
-            materialize(rebuilt)
-            .repartition("_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_month")
-            .parquet(staged_path)
+        markers = months.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RECAP_SCHEMA], "_month").withColumn(
+            "_marker", F.lit(True)
         )
+        store.replace(override_name, rebuilt.unionByName(markers).withColumn("_batch", F.lit(batch_id)))
 
     _run(source.writeStream.foreachBatch(apply), checkpoint)
 
 
-def staged_copy_result(spark: SparkSession, staged_path: str) -> DataFrame:
-    return spark.read.parquet(staged_path).select(*RECAP_COLUMNS)
+OVERRIDE_SCHEMA = T.StructType(
+    [*RECAP_SCHEMA.fields, T.StructField("_month", T.StringType()), T.StructField("_marker", T.BooleanType()),
+     T.StructField("_batch", T.LongType())]
+)
+
+
+def staged_copy_result(spark: SparkSession, base_path: str, store: TableStore) -> DataFrame:
+    """The merged copy: for each month the newest override, else the base partition."""
+    overrides = store.read_all("upsert-overrides", OVERRIDE_SCHEMA)
+    newest = overrides.where(F.col("_marker")).groupBy("_month").agg(F.max("_batch").alias("_batch"))
+    current = overrides.where(~F.col("_marker")).join(newest, ["_month", "_batch"], "left_semi")
+    base = spark.read.parquet(base_path).join(newest, "_month", "left_anti")
+    return base.select(*RECAP_COLUMNS).unionByName(current.select(*RECAP_COLUMNS))
 
 
 # Reference SQL (DuckDB) for the running totals once the whole responses table has arrived.

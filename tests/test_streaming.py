@@ -94,8 +94,33 @@ def test_replayed_batch_changes_nothing(spark, shuffled_files):
 def test_stream_upsert_equals_batch_upsert(spark, data_root, shuffled_files):
     folder, payloads = shuffled_files
     root = tempfile.mkdtemp(prefix="tallyhouse-upsert-")
+    store = TableStore(spark, root)
     recap = read_recap(spark, f"{data_root}/sf0.001")
-    streams.start_staged_copy(recap, root + "/base", root + "/staged")
-    streams.upsert_stream(_source(spark, folder, 2), FeedState(spark, root, 4), root + "/base", root + "/staged", root + "/ck")
+    streams.start_staged_copy(recap, root + "/base")
+    streams.upsert_stream(_source(spark, folder, 2), FeedState(spark, root, 4), root + "/base", store, root + "/ck")
     merged, _ = feed_reports.merged_recap(recap, payloads)
-    assert _rows(streams.staged_copy_result(spark, root + "/staged")) == _rows(merged)
+    assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(merged)
+
+
+def test_stream_upsert_empties_a_month_whose_only_rows_were_replaced(spark):
+    import json
+    from datetime import datetime
+
+    from tallyhouse.schema import PAYLOAD_SCHEMA
+    from tests.conftest import recap_rows
+
+    root = tempfile.mkdtemp(prefix="tallyhouse-upsert-empty-")
+    store = TableStore(spark, root)
+    recap = recap_rows(spark, [{"kode_kab": 3201, "kode_prov": 32, "tanggal": "2020-08-05", "closecontact_dikarantina": 1}])
+    streams.start_staged_copy(recap, root + "/base")
+    # Two made-up responses of one URL: the first adds a row without a district in 2021-02,
+    # the later one is empty and must remove it again.
+    first = json.dumps({"data": {"content": [{"kode_prov": 32, "tanggal": "2021-02-01", "closecontact_dikarantina": 5}]}})
+    later = json.dumps({"data": {"content": []}})
+    arrivals = root + "/arrivals"
+    for i, (pid, day, body) in enumerate([(1, 1, first), (2, 2, later)]):
+        spark.createDataFrame([(pid, 10, "u1", datetime(2022, 10, day), 200, body, None)], PAYLOAD_SCHEMA).write.parquet(
+            f"{arrivals}/part-{i}"
+        )
+    streams.upsert_stream(_source(spark, arrivals, 1), FeedState(spark, root, 4), root + "/base", store, root + "/ck")
+    assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(recap)
