@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import checked_day_text, is_valid_day, month_of_day_text, parse_report_day
 from tallyhouse.functions.measures import measure_columns, status_rows
-from tallyhouse.operators.reshape import stack_measures, unpivot_measures
+from tallyhouse.operators.reshape import unpivot_measures
 from tallyhouse.plans import facts as fx
-from tallyhouse.plans.dimensions import case_table, district_table, province_table
 
 
 def unpivot_staged(recap: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
@@ -218,14 +217,6 @@ def negative_corrections(recap: DataFrame) -> DataFrame:
     )
 
 
-def build_all_dimensions(recap: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "case_table": case_table(recap),
-        "province_table": province_table(recap),
-        "district_table": district_table(recap),
-    }
-
-
 # Reference SQL (DuckDB) over the staged table registered as ``recap_daily``.
 _MEASURES_SQL = [
     "closecontact_dikarantina",

@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import is_valid_day, month_of_day_text, try_report_day
 from tallyhouse.functions.measures import measure_columns
-from tallyhouse.operators.materialize import materialize
 from tallyhouse.operators.reshape import stack_measures
 from tallyhouse.plans.feed_reports import split_valid_days, upsert_staged
 from tallyhouse.schema import PAYLOAD_SCHEMA, RECAP_COLUMNS, RECAP_SCHEMA

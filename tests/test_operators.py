@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.strings import concat_strings, split_once
 from tallyhouse.operators.joins import join_status
 from tallyhouse.operators.keys import gapless_ids
-from tallyhouse.operators.reshape import melt
+from tallyhouse.operators.reshape import conform, melt
 from tallyhouse.plans.dimensions import case_table
-from tests.conftest import golden_rows, recap_rows
 
 
 def test_melt_then_join_keeps_only_statuses_with_their_ids(spark, golden):
@@ -48,3 +47,10 @@ def test_gapless_ids_on_many_partitions_are_exactly_one_to_n(spark):
     df = spark.range(0, 5000).select((F.col("id") % 37).alias("g"), F.col("id").alias("p")).repartition(13)
     ids = sorted(r.id for r in gapless_ids(df, ["g"], ["p"]).collect())
     assert ids == list(range(1, 5001))
+
+
+def test_conform_binds_by_name_and_casts(spark):
+    df = spark.createDataFrame([("2020-08-05", 32, 7)], "tanggal string, kode_prov long, total long")
+    out = conform(df, {"province_id": "kode_prov", "date": "tanggal"}, "province_id int, date date, total bigint")
+    assert out.dtypes == [("province_id", "int"), ("date", "date"), ("total", "bigint")]
+    assert out.first().date.isoformat() == "2020-08-05"
