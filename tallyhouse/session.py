@@ -41,10 +41,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a fresh local folder only when the session names none."""
+    """The shared checkpoint folder named by the session.
+
+    Only a local-mode session without the setting (a test or a laptop run) gets
+    a fresh temporary folder; on a cluster the setting must name shared storage,
+    because a folder on one machine is not visible to the executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         current = tempfile.mkdtemp(prefix="tallyhouse-checkpoints-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
