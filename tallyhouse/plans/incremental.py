@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import month_of_day_text
 from tallyhouse.functions.measures import measure_columns
 from tallyhouse.operators.materialize import materialize
 from tallyhouse.plans import facts as fx
+from tallyhouse.plans import feed_reports
 from tallyhouse.plans.feed_reports import upsert_staged
 
 
@@ -38,3 +39,10 @@ def refresh_touched_months(recap: DataFrame, records: DataFrame) -> DataFrame:
     changed_rows = merged.join(months, month_of_day_text("tanggal") == months["month"], "left_semi")
     after = fx.wide_totals(changed_rows, grain, ms)
     return fx.number_fact(materialize(before.unionByName(after)), grain, ms)
+
+
+# Reference SQL (DuckDB): the monthly district fact over the merged staged table.
+REFRESH_TOUCHED_MONTHS_SQL = fx.MONTHLY_DISTRICT_SQL.replace(
+    "FROM recap_daily WHERE tanggal IS NOT NULL",
+    f"FROM ({feed_reports.UPSERT_STAGED_RECAP_SQL}) merged WHERE tanggal IS NOT NULL",
+)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.materialize import materialize
 from tallyhouse.operators.merge import insert_ignore
+from tallyhouse.plans import dimensions as dim_sql
 from tallyhouse.plans import facts as fx
+from tallyhouse.plans import reports as report_sql
 from tallyhouse.plans.dimensions import case_table, district_table, province_table
 from tallyhouse.plans.feed_reports import split_valid_days, upsert_staged
 from tallyhouse.schema import CASE_TABLE_SCHEMA, MAX_NAME_LENGTH, RECAP_SCHEMA, SPECS, WAREHOUSE_SPECS
@@ -246,3 +248,55 @@ def stage_payloads(payloads: DataFrame, store: TableStore) -> DataFrame:
     staged = feed.staged_records(payloads).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
     store.replace(STAGED_RECAP, staged)
     return store.read(STAGED_RECAP, RECAP_SCHEMA)
+
+
+# Reference SQL (DuckDB) over the input tables registered under their names.
+APPEND_STATUS_ROWS_SQL = " UNION ALL ".join([f"SELECT * FROM ({dim_sql.CASE_TABLE_SQL})"] * 3)
+
+INSERT_IGNORE_DISTRICTS_SQL = f"""
+SELECT district_id, province_id, district_name FROM district_loaded
+UNION ALL
+SELECT CAST(district_id AS BIGINT), CAST(province_id AS BIGINT), district_name FROM ({dim_sql.DISTRICT_TABLE_SQL})
+WHERE district_id NOT IN (SELECT district_id FROM district_loaded)
+"""
+
+INSERT_IGNORE_PROVINCES_SQL = f"""
+SELECT province_id, province_name FROM province_loaded
+UNION ALL
+SELECT CAST(province_id AS BIGINT), province_name FROM ({dim_sql.PROVINCE_TABLE_SQL})
+WHERE province_id NOT IN (SELECT province_id FROM province_loaded)
+"""
+
+CREATE_STAGING_TABLES_SQL = """
+SELECT 'case_table' AS table_name, CAST(0 AS BIGINT) AS row_count
+UNION ALL SELECT 'province_table', count(*) FROM (SELECT DISTINCT kode_prov, nama_prov FROM recap_daily)
+UNION ALL SELECT 'district_table', count(*) FROM (SELECT DISTINCT kode_kab, kode_prov, nama_kab FROM recap_daily)
+"""
+
+BUILD_DIMENSIONS_SQL = f"""
+SELECT 'province_table' AS table_name, count(*) AS row_count FROM ({dim_sql.PROVINCE_TABLE_SQL})
+UNION ALL SELECT 'district_table', count(*) FROM ({dim_sql.DISTRICT_TABLE_SQL})
+UNION ALL SELECT 'case_table', count(*) FROM ({dim_sql.CASE_TABLE_SQL})
+"""
+
+
+def _fact_load_sql(names: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, count(*) AS row_count, CAST(coalesce(sum(total), 0) AS BIGINT) AS grand_total "
+        f"FROM ({getattr(fx, n.upper() + '_SQL')})"
+        for n in names
+    )
+
+
+PROVINCE_FACTS_SQL = _fact_load_sql(("daily_province", "monthly_province", "yearly_province"))
+DISTRICT_FACTS_SQL = _fact_load_sql(("monthly_district", "yearly_district"))
+
+# The eight tables' row counts when the staged table is rebuilt from the responses (invalid days set aside).
+REFRESH_WAREHOUSE_SQL = f"""
+WITH recap_daily AS (
+  SELECT * FROM ({feed.STAGED_RECORDS_SQL})
+  WHERE tanggal IS NULL OR (regexp_full_match(tanggal, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                            AND try_strptime(tanggal, '%Y-%m-%d') IS NOT NULL)
+)
+SELECT * FROM ({report_sql.TABLE_ROW_COUNTS_SQL})
+"""
