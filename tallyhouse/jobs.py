@@ -189,10 +189,9 @@ def stage_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_staged_recap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Copy the staged table, merge the latest feed records into it and return the merged table."""
+    """Merge the latest feed records into the staged table and return the merged table (written to a new store)."""
     store = _store(spark, "upsert")
-    store.replace(warehouse.STAGED_RECAP, read_recap(spark, source_dir))
-    return warehouse.merge_latest_feed(read_payloads(spark, source_dir), store)
+    return warehouse.merge_latest_feed(read_payloads(spark, source_dir), store, initial=read_recap(spark, source_dir))
 
 
 def refresh_touched_months(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -220,23 +220,33 @@ def refresh_warehouse(payloads: DataFrame, store: TableStore, run_id: str | None
 MERGE_LOG = "staging/merge_log"
 
 
-def merge_latest_feed(payloads: DataFrame, store: TableStore) -> DataFrame:
+def merge_latest_feed(payloads: DataFrame, store: TableStore, initial: DataFrame | None = None) -> DataFrame:
     """Merge the latest counted response per URL into the staged table, once per response.
 
     Records with an invalid report day go to the rejected table instead.  The
     payload ids already merged are kept in a log table, so rerunning the merge
     with the same responses finds nothing new and leaves the staged table as it
     is (records without a district or day would otherwise be appended again).
+    When the store has no staged table yet, ``initial`` is the table merged
+    into, read in place rather than copied first.
     """
+    if not store.exists(STAGED_RECAP):
+        if initial is None:
+            raise FileNotFoundError("no staged table to merge into")
+        current = initial.select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
+    else:
+        current = store.read(STAGED_RECAP, RECAP_SCHEMA)
     store.create_empty(MERGE_LOG, "payload_id bigint")
     latest = feed.latest_counted(payloads)
     fresh = latest.join(store.read(MERGE_LOG), "payload_id", "left_anti")
     fresh = materialize(fresh.select("payload_id", "content"))
     if fresh.isEmpty():
+        if not store.exists(STAGED_RECAP):
+            store.replace(STAGED_RECAP, current)
         return store.read(STAGED_RECAP, RECAP_SCHEMA)
     records = feed.explode_records(fresh).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
     usable, rejected = split_valid_days(records)
-    merged = upsert_staged(store.read(STAGED_RECAP, RECAP_SCHEMA), usable)
+    merged = upsert_staged(current, usable)
     store.append(REJECTED_RECORDS, rejected)
     store.replace(STAGED_RECAP, merged)
     store.append(MERGE_LOG, fresh.select("payload_id"))

@@ -141,3 +141,11 @@ def test_merge_rerun_changes_nothing(spark, store, golden):
     first = sorted(map(str, warehouse.merge_latest_feed(payloads, store).collect()))
     second = sorted(map(str, warehouse.merge_latest_feed(payloads, store).collect()))
     assert first == second and len(first) == 6 + 2
+
+
+def test_first_merge_reads_the_initial_table_in_place(spark, store, golden):
+    payloads = _payload_rows(spark, {"u1": [_record(kode_kab=3204, tanggal="2020-08-05", closecontact_dikarantina=99)]})
+    first = sorted(map(str, warehouse.merge_latest_feed(payloads, store, initial=golden).collect()))
+    again = sorted(map(str, warehouse.merge_latest_feed(payloads, store).collect()))
+    assert first == again and len(first) == 6
+    assert any("closecontact_dikarantina=99" in r for r in first)
