@@ -68,9 +68,14 @@ def best_per_url(rows: DataFrame) -> DataFrame:
 
 
 class FeedState:
-    """Latest counted response per URL, kept under ``root`` in ``buckets`` hash partitions."""
+    """Latest counted response per URL, kept under ``root`` in ``buckets`` hash partitions.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    A micro-batch rewrites every bucket one of its URLs falls in, so size
+    ``buckets`` so that one bucket is a comfortable task (state size / ~128 MB)
+    and a typical batch touches a small share of them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/state"
         self.buckets = buckets
