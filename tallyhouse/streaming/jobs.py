@@ -139,10 +139,54 @@ def state_with_totals(source: DataFrame, state: FeedState, store: TableStore, ch
     _run(source.writeStream.foreachBatch(apply), checkpoint)
 
 
+def _batch_number(name: str) -> int:
+    return int(name.rsplit("-", 1)[-1])
+
+
+def _live_delta_tables(store: TableStore) -> list[str]:
+    """The newest compacted delta table (if any) and every batch table committed after it."""
+    names = store.tables_under("deltas")
+    folded = [n for n in names if n.split("/")[-1].startswith("upto-")]
+    upto = max((_batch_number(n) for n in folded), default=-1)
+    live = [n for n in names if n.split("/")[-1].startswith("batch-") and _batch_number(n) > upto]
+    return ([f"deltas/upto-{upto:09d}"] if upto >= 0 else []) + live
+
+
+def _read_deltas(store: TableStore) -> DataFrame:
+    names = _live_delta_tables(store)
+    if not names:
+        return store.spark.createDataFrame([], DELTA_SCHEMA)
+    return store.spark.read.schema(DELTA_SCHEMA).parquet(*[s.path for n in names for s in store.live_segments(n)])
+
+
+def compact_deltas(store: TableStore) -> str | None:
+    """Fold the logged deltas into one table per key, so reads stop growing with the number of batches.
+
+    The folded table is named after the last batch it covers; later batches
+    keep their own tables and readers combine the two.  Nothing is deleted, and
+    running it again without new batches changes nothing.
+    """
+    live = _live_delta_tables(store)
+    batches = [n for n in live if n.split("/")[-1].startswith("batch-")]
+    if not batches:
+        return None
+    upto = max(_batch_number(n) for n in batches)
+    folded = (
+        _read_deltas(store)
+        .groupBy("grain", "place", "period", "case_id")
+        .agg(F.sum("total").alias("total"), F.sum("records").alias("records"))
+        .where(F.col("records") != 0)
+        .select(*[c.strip().split(" ")[0] for c in DELTA_SCHEMA.split(",")])
+    )
+    name = f"deltas/upto-{upto:09d}"
+    store.replace(name, folded)
+    return name
+
+
 def totals_result(store: TableStore, grain: str) -> DataFrame:
     """Running totals of one grain: the sum of all logged deltas, keeping keys that still have records."""
     summed = (
-        store.read_all("deltas", DELTA_SCHEMA)
+        _read_deltas(store)
         .where(F.col("grain") == grain)
         .groupBy("place", "period", "case_id")
         .agg(F.sum("total").alias("total"), F.sum("records").alias("records"))

@@ -124,3 +124,27 @@ def test_stream_upsert_empties_a_month_whose_only_rows_were_replaced(spark):
         )
     streams.upsert_stream(_source(spark, arrivals, 1), FeedState(spark, root, 4), root + "/base", store, root + "/ck")
     assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(recap)
+
+
+def test_compacted_deltas_give_the_same_totals(spark, shuffled_files):
+    folder, _ = shuffled_files
+    root = tempfile.mkdtemp(prefix="tallyhouse-compact-")
+    store = TableStore(spark, root)
+    state = FeedState(spark, root, buckets=4)
+    arrivals = sorted(os.listdir(folder))
+    landing = root + "/landing"
+    for name in arrivals[:3]:
+        spark.read.parquet(f"{folder}/{name}").write.parquet(f"{landing}/{name}")
+    streams.state_with_totals(streams.stream_source(spark, landing + "/*", 1), state, store, root + "/ck", grains=("daily_province",))
+    before = _rows(streams.totals_result(store, "daily_province"))
+    assert streams.compact_deltas(store) is not None
+    assert _rows(streams.totals_result(store, "daily_province")) == before
+    for name in arrivals[3:]:
+        spark.read.parquet(f"{folder}/{name}").write.parquet(f"{landing}/{name}")
+    streams.state_with_totals(streams.stream_source(spark, landing + "/*", 1), state, store, root + "/ck", grains=("daily_province",))
+    streams.compact_deltas(store)
+    fresh_root = tempfile.mkdtemp(prefix="tallyhouse-compact-ref-")
+    fresh_store = TableStore(spark, fresh_root)
+    streams.state_with_totals(_source(spark, folder), FeedState(spark, fresh_root, 4), fresh_store, fresh_root + "/ck",
+                              grains=("daily_province",))
+    assert _rows(streams.totals_result(store, "daily_province")) == _rows(streams.totals_result(fresh_store, "daily_province"))
