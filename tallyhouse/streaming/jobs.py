@@ -143,13 +143,17 @@ def _batch_number(name: str) -> int:
     return int(name.rsplit("-", 1)[-1])
 
 
-def _live_delta_tables(store: TableStore) -> list[str]:
-    """The newest compacted delta table (if any) and every batch table committed after it."""
-    names = store.tables_under("deltas")
+def _live_tables(store: TableStore, prefix: str) -> list[str]:
+    """The newest compacted table below ``prefix`` (if any) and every batch table committed after it."""
+    names = store.tables_under(prefix)
     folded = [n for n in names if n.split("/")[-1].startswith("upto-")]
     upto = max((_batch_number(n) for n in folded), default=-1)
     live = [n for n in names if n.split("/")[-1].startswith("batch-") and _batch_number(n) > upto]
-    return ([f"deltas/upto-{upto:09d}"] if upto >= 0 else []) + live
+    return ([f"{prefix}/upto-{upto:09d}"] if upto >= 0 else []) + live
+
+
+def _live_delta_tables(store: TableStore) -> list[str]:
+    return _live_tables(store, "deltas")
 
 
 def _read_deltas(store: TableStore) -> DataFrame:
@@ -271,13 +275,38 @@ OVERRIDE_SCHEMA = T.StructType(
 )
 
 
+def _current_overrides(store: TableStore) -> DataFrame:
+    """For every overridden month, the rows and marker of its newest override."""
+    names = _live_tables(store, "upsert-overrides")
+    if not names:
+        return store.spark.createDataFrame([], OVERRIDE_SCHEMA)
+    overrides = store.spark.read.schema(OVERRIDE_SCHEMA).parquet(
+        *[s.path for n in names for s in store.live_segments(n)]
+    )
+    newest = overrides.where(F.col("_marker")).groupBy("_month").agg(F.max("_batch").alias("_batch"))
+    return overrides.join(newest, ["_month", "_batch"], "left_semi")
+
+
 def staged_copy_result(spark: SparkSession, base_path: str, store: TableStore) -> DataFrame:
     """The merged copy: for each month the newest override, else the base partition."""
-    overrides = store.read_all("upsert-overrides", OVERRIDE_SCHEMA)
-    newest = overrides.where(F.col("_marker")).groupBy("_month").agg(F.max("_batch").alias("_batch"))
-    current = overrides.where(~F.col("_marker")).join(newest, ["_month", "_batch"], "left_semi")
-    base = spark.read.parquet(base_path).join(newest, "_month", "left_anti")
-    return base.select(*RECAP_COLUMNS).unionByName(current.select(*RECAP_COLUMNS))
+    current = _current_overrides(store)
+    months = current.where(F.col("_marker")).select("_month")
+    base = spark.read.parquet(base_path).join(months, "_month", "left_anti")
+    return base.select(*RECAP_COLUMNS).unionByName(current.where(~F.col("_marker")).select(*RECAP_COLUMNS))
+
+
+def compact_overrides(store: TableStore) -> str | None:
+    """Fold the per-batch month overrides into one table holding each month's newest override.
+
+    The folded table is named after the last batch it covers; later batches
+    keep their own tables.  Nothing is deleted.
+    """
+    batches = [n for n in _live_tables(store, "upsert-overrides") if n.split("/")[-1].startswith("batch-")]
+    if not batches:
+        return None
+    name = f"upsert-overrides/upto-{max(_batch_number(n) for n in batches):09d}"
+    store.replace(name, _current_overrides(store))
+    return name
 
 
 # Reference SQL (DuckDB) for the running totals once the whole responses table has arrived.

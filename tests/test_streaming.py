@@ -100,6 +100,8 @@ def test_stream_upsert_equals_batch_upsert(spark, data_root, shuffled_files):
     streams.upsert_stream(_source(spark, folder, 2), FeedState(spark, root, 4), root + "/base", store, root + "/ck")
     merged, _ = feed_reports.merged_recap(recap, payloads)
     assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(merged)
+    assert streams.compact_overrides(store) is not None
+    assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(merged)
 
 
 def test_stream_upsert_empties_a_month_whose_only_rows_were_replaced(spark):
@@ -124,6 +126,8 @@ def test_stream_upsert_empties_a_month_whose_only_rows_were_replaced(spark):
         )
     streams.upsert_stream(_source(spark, arrivals, 1), FeedState(spark, root, 4), root + "/base", store, root + "/ck")
     assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(recap)
+    streams.compact_overrides(store)
+    assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(recap)
 
 
 def test_compacted_deltas_give_the_same_totals(spark, shuffled_files):
