@@ -23,8 +23,12 @@ CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV part files with a header row, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write ``df`` as CSV part files with a header row into the new folder ``path``.
+
+    Nothing existing is overwritten: each hand-off goes to a folder of its own
+    (the jobs take a fresh one per run) and readers take the newest.
+    """
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

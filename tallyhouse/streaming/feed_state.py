@@ -5,15 +5,17 @@ every request URL, the records of its counted response with the latest
 (fetched_at, payload_id); an older response arriving after a newer one changes
 nothing, a newer one replaces the URL's records (an empty one removes them).
 
-The state is a Parquet table partitioned into hash buckets of the URL.  A
-micro-batch reads only the buckets its URLs fall in, decides the winner per URL
-with a grouped max, and rewrites just those buckets with dynamic partition
-overwrite.  Applying the same batch twice gives the same state, so a batch
-replayed after a failure is harmless.
+URLs are grouped into hash buckets.  A micro-batch reads the current rows of
+only the buckets its URLs fall in, decides the winner per URL with a grouped
+max, and writes one new table holding the new rows of those buckets plus a
+marker row per bucket (so a bucket can also become empty).  The current state
+of a bucket is its newest table.  Nothing earlier is rewritten or deleted, a
+batch's table is written once (a replayed batch finds it and skips), and
+:meth:`FeedState.compact` folds the tables when they pile up.
 
 Consumers that maintain aggregates get the rows a batch removed and added
-(``on_change``), so totals of replaced responses are retracted instead of
-recomputed from scratch.
+(``on_change``) before the state moves on, so totals of replaced responses are
+retracted instead of recomputed from scratch.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from pyspark.sql import types as T
 
 from tallyhouse.operators.materialize import materialize
 from tallyhouse.schema import RECAP_COLUMNS, RECAP_SCHEMA
+from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed
+from tallyhouse.streaming.logs import batch_table, folded_table, live_paths, live_tables, batch_number
 
 STATE_SCHEMA = T.StructType(
     [
@@ -38,12 +42,16 @@ STATE_SCHEMA = T.StructType(
         T.StructField("bucket", T.IntegerType()),
     ]
 )
+STORED_SCHEMA = T.StructType(
+    [*STATE_SCHEMA.fields, T.StructField("_marker", T.BooleanType()), T.StructField("_batch", T.LongType())]
+)
+PREFIX = "state"
 
 ChangeHandler = Callable[[DataFrame, DataFrame, int], None]
 
 
 def response_rows(counted: DataFrame, buckets: int) -> DataFrame:
-    """State rows of counted responses: one per record, or one marker row (record_index null) when empty."""
+    """State rows of counted responses: one per record, or one row with a null record_index when empty."""
     exploded = counted.select(
         "request_url", "fetched_at", "payload_id", F.posexplode_outer("content").alias("record_index", "_rec")
     )
@@ -68,40 +76,57 @@ def best_per_url(rows: DataFrame) -> DataFrame:
 
 
 class FeedState:
-    """Latest counted response per URL, kept under ``root`` in ``buckets`` hash partitions.
+    """Latest counted response per URL, kept under ``root`` in ``buckets`` hash buckets.
 
-    A micro-batch rewrites every bucket one of its URLs falls in, so size
-    ``buckets`` so that one bucket is a comfortable task (state size / ~128 MB)
-    and a typical batch touches a small share of them.
+    A micro-batch writes the new rows of every bucket one of its URLs falls in,
+    so size ``buckets`` so that one bucket is a comfortable task (state size /
+    ~128 MB) and a typical batch touches a small share of them.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
-        self.path = f"{root.rstrip('/')}/state"
         self.buckets = buckets
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def read(self) -> DataFrame:
-        """Every state row (markers included)."""
-        if not self._fs.exists(self._Path(self.path)):
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.path)
+        self.store = TableStore(spark, root)
+
+    def _stored(self) -> DataFrame:
+        paths = live_paths(self.store, PREFIX)
+        if not paths:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths)
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current state rows (one response per URL), optionally of some buckets only."""
+        stored = self._stored()
+        if buckets is not None:
+            stored = stored.where(F.col("bucket").isin(buckets))
+        newest = stored.where(F.col("_marker")).groupBy("bucket").agg(F.max("_batch").alias("_batch"))
+        return stored.where(~F.col("_marker")).join(newest, ["bucket", "_batch"], "left_semi").select(
+            *STATE_SCHEMA.fieldNames()
+        )
 
     def records(self) -> DataFrame:
         """The staged records of the state, in the 20 staged columns."""
         return self.read().where(F.col("record_index").isNotNull()).select(*RECAP_COLUMNS)
 
+    def _write(self, name: str, rows: DataFrame, buckets: list[int], batch_id: int) -> None:
+        markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields if f.name != "bucket"], "bucket"
+        )
+        out = rows.withColumn("_marker", F.lit(False)).unionByName(markers.withColumn("_marker", F.lit(True)))
+        self.store.replace(name, out.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+
     def apply(self, batch: DataFrame, batch_id: int, on_change: ChangeHandler | None = None) -> None:
-        """Fold one micro-batch of stored responses into the state."""
+        """Fold one micro-batch of stored responses into the state (once per batch id)."""
+        name = batch_table(PREFIX, batch_id)
+        if self.store.exists(name):
+            return
         incoming = materialize(response_rows(feed.counted(batch), self.buckets))
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
-        current = self.read().where(F.col("bucket").isin(touched))
+        current = materialize(self.read(touched))
         held = current.select("request_url", "payload_id").distinct()
-        # a response the state already holds (a replayed batch) must not be counted twice
+        # a response the state already holds must not be counted twice
         fresh = incoming.join(held, ["request_url", "payload_id"], "left_anti")
         merged = materialize(best_per_url(current.unionByName(fresh)))
         if on_change is not None:
@@ -109,10 +134,16 @@ class FeedState:
             removed = current.join(kept, ["request_url", "payload_id"], "left_anti")
             added = fresh.join(kept, ["request_url", "payload_id"], "left_semi")
             on_change(removed, added, batch_id)
-        (
-            merged.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
+        self._write(name, merged, touched, batch_id)
+
+    def compact(self) -> str | None:
+        """Fold the state's batch tables into one table; later batches keep their own tables."""
+        batches = [n for n in live_tables(self.store, PREFIX) if n.split("/")[-1].startswith("batch-")]
+        if not batches:
+            return None
+        upto = max(batch_number(n) for n in batches)
+        current = materialize(self.read())
+        present = [r.bucket for r in current.select("bucket").distinct().collect()]
+        name = folded_table(PREFIX, upto)
+        self._write(name, current, present, upto)
+        return name

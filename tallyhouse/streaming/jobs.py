@@ -29,6 +29,7 @@ from tallyhouse.schema import PAYLOAD_SCHEMA, RECAP_COLUMNS, RECAP_SCHEMA
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed
 from tallyhouse.streaming.feed_state import FeedState
+from tallyhouse.streaming.logs import batch_number, folded_table, live_tables
 
 MEASURES = measure_columns(RECAP_COLUMNS)
 
@@ -139,21 +140,8 @@ def state_with_totals(source: DataFrame, state: FeedState, store: TableStore, ch
     _run(source.writeStream.foreachBatch(apply), checkpoint)
 
 
-def _batch_number(name: str) -> int:
-    return int(name.rsplit("-", 1)[-1])
-
-
-def _live_tables(store: TableStore, prefix: str) -> list[str]:
-    """The newest compacted table below ``prefix`` (if any) and every batch table committed after it."""
-    names = store.tables_under(prefix)
-    folded = [n for n in names if n.split("/")[-1].startswith("upto-")]
-    upto = max((_batch_number(n) for n in folded), default=-1)
-    live = [n for n in names if n.split("/")[-1].startswith("batch-") and _batch_number(n) > upto]
-    return ([f"{prefix}/upto-{upto:09d}"] if upto >= 0 else []) + live
-
-
 def _live_delta_tables(store: TableStore) -> list[str]:
-    return _live_tables(store, "deltas")
+    return live_tables(store, "deltas")
 
 
 def _read_deltas(store: TableStore) -> DataFrame:
@@ -174,7 +162,7 @@ def compact_deltas(store: TableStore) -> str | None:
     batches = [n for n in live if n.split("/")[-1].startswith("batch-")]
     if not batches:
         return None
-    upto = max(_batch_number(n) for n in batches)
+    upto = max(batch_number(n) for n in batches)
     folded = (
         _read_deltas(store)
         .groupBy("grain", "place", "period", "case_id")
@@ -182,7 +170,7 @@ def compact_deltas(store: TableStore) -> str | None:
         .where(F.col("records") != 0)
         .select(*[c.strip().split(" ")[0] for c in DELTA_SCHEMA.split(",")])
     )
-    name = f"deltas/upto-{upto:09d}"
+    name = folded_table("deltas", upto)
     store.replace(name, folded)
     return name
 
@@ -277,7 +265,7 @@ OVERRIDE_SCHEMA = T.StructType(
 
 def _current_overrides(store: TableStore) -> DataFrame:
     """For every overridden month, the rows and marker of its newest override."""
-    names = _live_tables(store, "upsert-overrides")
+    names = live_tables(store, "upsert-overrides")
     if not names:
         return store.spark.createDataFrame([], OVERRIDE_SCHEMA)
     overrides = store.spark.read.schema(OVERRIDE_SCHEMA).parquet(
@@ -301,10 +289,10 @@ def compact_overrides(store: TableStore) -> str | None:
     The folded table is named after the last batch it covers; later batches
     keep their own tables.  Nothing is deleted.
     """
-    batches = [n for n in _live_tables(store, "upsert-overrides") if n.split("/")[-1].startswith("batch-")]
+    batches = [n for n in live_tables(store, "upsert-overrides") if n.split("/")[-1].startswith("batch-")]
     if not batches:
         return None
-    name = f"upsert-overrides/upto-{max(_batch_number(n) for n in batches):09d}"
+    name = folded_table("upsert-overrides", max(batch_number(n) for n in batches))
     store.replace(name, _current_overrides(store))
     return name
 

@@ -152,3 +152,13 @@ def test_compacted_deltas_give_the_same_totals(spark, shuffled_files):
     streams.state_with_totals(_source(spark, folder), FeedState(spark, fresh_root, 4), fresh_store, fresh_root + "/ck",
                               grains=("daily_province",))
     assert _rows(streams.totals_result(store, "daily_province")) == _rows(streams.totals_result(fresh_store, "daily_province"))
+
+
+def test_state_compaction_keeps_the_state(spark, shuffled_files):
+    folder, payloads = shuffled_files
+    root = tempfile.mkdtemp(prefix="tallyhouse-state-compact-")
+    state = FeedState(spark, root, buckets=4)
+    streams.state_with_totals(_source(spark, folder), state, TableStore(spark, root), root + "/ck", grains=())
+    before = _rows(state.records())
+    assert state.compact() is not None
+    assert _rows(state.records()) == before == _rows(feed.staged_records(payloads))
