@@ -84,14 +84,34 @@ def fetch_health_to_log(source: DataFrame, store: TableStore, checkpoint: str) -
     _run(source.writeStream.foreachBatch(write), checkpoint)
 
 
+def _read_health(store: TableStore) -> DataFrame:
+    paths = [s.path for n in live_tables(store, "health") for s in store.live_segments(n)]
+    if not paths:
+        return store.spark.createDataFrame([], HEALTH_SCHEMA)
+    return store.spark.read.schema(HEALTH_SCHEMA).parquet(*paths)
+
+
 def fetch_health_result(store: TableStore) -> DataFrame:
     return (
-        store.read_all("health", HEALTH_SCHEMA)
+        _read_health(store)
         .groupBy("endpoint_id", "outcome")
         .agg(F.sum("fetches").alias("fetches"), F.count_distinct("request_url").alias("urls"))
     )
 
 
+def compact_health(store: TableStore) -> str | None:
+    """Fold the per-batch fetch counts into one table per (endpoint, outcome, URL)."""
+    batches = [n for n in live_tables(store, "health") if n.split("/")[-1].startswith("batch-")]
+    if not batches:
+        return None
+    name = folded_table("health", max(batch_number(n) for n in batches))
+    folded = _read_health(store).groupBy("endpoint_id", "outcome", "request_url").agg(
+        F.sum("fetches").alias("fetches")
+    )
+    store.replace(name, folded)
+    return name
+
+
 # -- staged table and running totals ---------------------------------------------------------
 DELTA_SCHEMA = "grain string, place bigint, period string, case_id int, total bigint, records bigint"
 

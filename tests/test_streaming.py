@@ -162,3 +162,14 @@ def test_state_compaction_keeps_the_state(spark, shuffled_files):
     before = _rows(state.records())
     assert state.compact() is not None
     assert _rows(state.records()) == before == _rows(feed.staged_records(payloads))
+
+
+def test_fetch_health_survives_compaction(spark, shuffled_files):
+    folder, payloads = shuffled_files
+    root = tempfile.mkdtemp(prefix="tallyhouse-health-")
+    store = TableStore(spark, root)
+    streams.fetch_health_to_log(_source(spark, folder), store, root + "/ck")
+    want = _rows(feed_reports.payload_errors(payloads))
+    assert _rows(streams.fetch_health_result(store)) == want
+    assert streams.compact_health(store) is not None
+    assert _rows(streams.fetch_health_result(store)) == want
