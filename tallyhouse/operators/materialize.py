@@ -24,3 +24,33 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark)}/tallyhouse-materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Materialised intermediates of one job, removed when the job is done with them.
+
+    Use as a context manager around a job whose result is read from its own
+    written output: every folder created through :meth:`materialize` is
+    deleted on exit, and nothing else is touched.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        self._paths: list[str] = []
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        path = f"{shared_dir(self.spark)}/tallyhouse-materialized/{uuid.uuid4().hex}"
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self._paths.clear()

@@ -21,7 +21,7 @@ Semantics kept from the warehouse's definition:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -151,11 +151,19 @@ def fact_table(recap: DataFrame, grain: Grain, measures: Sequence[str] | None =
 
 
 def facts_from_one_scan(
-    recap: DataFrame, grains: Sequence[Grain] = tuple(GRAINS.values()), measures: Sequence[str] | None = None
+    recap: DataFrame,
+    grains: Sequence[Grain] = tuple(GRAINS.values()),
+    measures: Sequence[str] | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> dict[str, DataFrame]:
-    """Several facts from a single scan and shuffle of the staged table, keyed by table name."""
+    """Several facts from a single scan and shuffle of the staged table, keyed by table name.
+
+    ``keep`` stores the aggregated totals (by default in the shared folder; a
+    job's :class:`~tallyhouse.operators.materialize.Scratch` removes them when
+    the job is done).
+    """
     ms = _measures(recap, measures)
-    wide = materialize(all_grains_wide(recap, grains, ms))
+    wide = keep(all_grains_wide(recap, grains, ms))
     out = {}
     for g in grains:
         one = wide.where(F.col("grain") == g.table).select(

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import Scratch, materialize
 from tallyhouse.operators.merge import insert_ignore
 from tallyhouse.plans import dimensions as dim_sql
 from tallyhouse.plans import facts as fx
@@ -109,9 +109,10 @@ def insert_ignore_dimension(store: TableStore, name: str, incoming: DataFrame, k
 # -- facts --------------------------------------------------------------------------------
 def load_facts(recap: DataFrame, store: TableStore, grains) -> DataFrame:
     """Write the facts of ``grains`` (one scan of the staged table) and report rows and grand totals."""
-    facts = fx.facts_from_one_scan(recap, grains)
-    for name, df in facts.items():
-        store.replace(name, conform_to_spec(df, name))
+    with Scratch(recap.sparkSession) as scratch:
+        facts = fx.facts_from_one_scan(recap, grains, keep=scratch.materialize)
+        for name, df in facts.items():
+            store.replace(name, conform_to_spec(df, name))
     parts = [
         store.read(name).agg(
             F.lit(name).alias("table_name"),
@@ -180,14 +181,14 @@ def check(tables: Mapping[str, DataFrame]) -> None:
 
 
 # -- full refresh -------------------------------------------------------------------------
-def warehouse_tables(recap: DataFrame) -> dict[str, DataFrame]:
+def warehouse_tables(recap: DataFrame, keep=materialize) -> dict[str, DataFrame]:
     """All eight warehouse tables from valid staged rows; the facts share one scan.
 
     ``recap`` should already be materialised (the refresh stages it once): the
     dimensions are small aggregations of it and are recomputed by each reader.
     """
     tables = dict(dimension_tables(recap))
-    for name, df in fx.facts_from_one_scan(recap).items():
+    for name, df in fx.facts_from_one_scan(recap, keep=keep).items():
         tables[name] = conform_to_spec(df, name)
     return {spec.name: tables[spec.name] for spec in WAREHOUSE_SPECS}
 
@@ -202,18 +203,21 @@ def refresh_warehouse(payloads: DataFrame, store: TableStore, run_id: str | None
     the tables already written and redoes the rest; tables are replaced
     atomically, so a stop in the middle of a write leaves no partial table.
     """
-    staged = materialize(feed.staged_records(payloads).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA]))
-    usable, rejected = split_valid_days(staged)
-    tables = warehouse_tables(usable)
-    check(tables)
-    outputs = {STAGED_RECAP: staged, REJECTED_RECORDS: rejected, **tables}
-    for name, df in outputs.items():
-        marker = f"_runs/{run_id}/{name.replace('/', '__')}.done" if run_id else None
-        if marker and store.read_mark(marker) is not None:
-            continue
-        path = store.replace(name, df)
-        if marker:
-            store.mark(marker, json.dumps({"table": name, "segment": path}))
+    with Scratch(payloads.sparkSession) as scratch:
+        staged = scratch.materialize(
+            feed.staged_records(payloads).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
+        )
+        usable, rejected = split_valid_days(staged)
+        tables = warehouse_tables(usable, keep=scratch.materialize)
+        check(tables)
+        outputs = {STAGED_RECAP: staged, REJECTED_RECORDS: rejected, **tables}
+        for name, df in outputs.items():
+            marker = f"_runs/{run_id}/{name.replace('/', '__')}.done" if run_id else None
+            if marker and store.read_mark(marker) is not None:
+                continue
+            path = store.replace(name, df)
+            if marker:
+                store.mark(marker, json.dumps({"table": name, "segment": path}))
     return row_counts(store, [spec.name for spec in WAREHOUSE_SPECS])
 
 

@@ -149,3 +149,15 @@ def test_first_merge_reads_the_initial_table_in_place(spark, store, golden):
     again = sorted(map(str, warehouse.merge_latest_feed(payloads, store).collect()))
     assert first == again and len(first) == 6
     assert any("closecontact_dikarantina=99" in r for r in first)
+
+
+def test_refresh_removes_its_own_intermediates(spark, store):
+    import os
+
+    from tallyhouse.session import shared_dir
+
+    folder = shared_dir(spark).replace("file:", "") + "/tallyhouse-materialized"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    warehouse.refresh_warehouse(_payload_rows(spark, {"u1": [_record()]}), store)
+    after = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert after == before
