@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, line_dedup, mixing, near_duplicates, quality, token_counts, url_trust
+from tallyhouse.llm import decontamination, disclosure, language, line_dedup, mixing, near_duplicates, quality, token_counts, url_trust
 from tallyhouse.sources.tables import open_table
 
 
@@ -56,3 +56,19 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones, and the number of lines taken out."""
     return line_dedup.dedup_lines(open_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds personal data or terms that reveal it."""
+    found = disclosure.find_personal_data(open_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(disclosure.describe(F.col("base")).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), digest, disclosure.describe(F.col("spans")).alias("spans"))
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and where."""
+    return decontamination.contaminated(open_table(spark, source_dir, "documents"), open_table(spark, source_dir, "benchmark"))

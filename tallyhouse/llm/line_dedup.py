@@ -112,7 +112,10 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` without repeated lines; documents of which no word is left are dropped, other columns stay."""
+    """``docs`` without repeated lines, other columns unchanged.
+
+    A document that lost lines and has none of nine characters or more left is dropped: all it said stands elsewhere.
+    """
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
-    left = dedup_lines(rows, **settings).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    left = dedup_lines(rows, **settings).where((F.col("n_removed") == 0) | F.col("text").rlike(rf"[^\n]{{{SHINGLE}}}"))
     return left.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
