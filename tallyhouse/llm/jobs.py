@@ -54,8 +54,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the lines that repeat earlier ones, and the number of lines taken out."""
-    return line_dedup.dedup_lines(open_table(spark, source_dir, "documents").select("doc_id", "text"))
+    """For every document, how many and which of its lines (from 0) repeat earlier ones and are taken out."""
+    return line_dedup.dedup_lines(open_table(spark, source_dir, "documents")).select("doc_id", "n_removed", "removed")
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

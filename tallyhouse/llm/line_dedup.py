@@ -14,13 +14,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.llm.components import components
-from tallyhouse.llm.linking import confirmed_links, hub_pairs
-from tallyhouse.llm.words import chunks, line_shingles, mix, signatures
+from tallyhouse.llm.linking import confirmed_links
+from tallyhouse.llm.words import chunks, let, line_shingles, mix, signatures
 from tallyhouse.operators.materialize import materialize
 
 SHINGLE = 9
@@ -52,17 +52,13 @@ def line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def line_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct shingles of the wanted lines of each text."""
-    for batch in batches:
-        wanted = [dict(zip(lines, ids)) for lines, ids in zip(batch["lines"], batch["ids"])]
-        found = []
-        for first, _, data, offsets in chunks(batch["text"]):
-            hashes, starts, document, line = line_shingles(data, offsets, SHINGLE)
-            for d, number, a, b in zip(document, line, starts[:-1], starts[1:]):
-                if number in wanted[first + d] and b > a:
-                    found.append((wanted[first + d][number], np.unique(hashes[a:b]).view(np.int64)))
-        yield pd.DataFrame(found, columns=["id", "items"])
+def line_sets(lines: pd.Series) -> Iterator[np.ndarray]:
+    """The distinct shingles of each line."""
+    for first, last, data, offsets in chunks(lines):
+        hashes, starts, text, _ = line_shingles(data, offsets, SHINGLE)
+        found = {t: np.unique(hashes[a:b]) for t, a, b in zip(text, starts[:-1], starts[1:])}
+        for i in range(last - first):
+            yield found.get(i, hashes[:0])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -70,14 +66,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     kind = dict(docs.dtypes)["doc_id"]
     lines = materialize(named.mapInArrow(line_keys, f"doc_id {kind}, line int, id long, keys array<long>"))
-    pairs = materialize(hub_pairs(lines.select("id", F.explode("keys").alias("key"), F.lit(0).alias("rank"))))
+    # Equal lines are merged before their keys spread, so that a very common line weighs as much as a rare one.
+    postings = lines.select("id", "keys").dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
+    hub = F.first("id").over(Window.partitionBy("key").orderBy("id"))
+    pairs = materialize(postings.select("id", hub.alias("hub")).where("id != hub").distinct())
 
     wanted = pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
     places = lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("p"))
-    by_document = places.groupBy("p.doc_id").agg(F.collect_list("p.line").alias("lines"), F.collect_list("id").alias("ids"))
-    sets = materialize(named.join(by_document, "doc_id").select("text", "lines", "ids").mapInPandas(line_sets, "id long, items array<long>").dropDuplicates(["id"]))
+    by_document = places.groupBy("p.doc_id").agg(F.collect_list(F.struct("id", "p.line")).alias("wanted"))
+    parts = let(F.split("text", "\n"), lambda t: F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.get(t, w["line"]).alias("text"))))
+    texts = materialize(named.join(by_document, "doc_id").select(F.inline(parts)))
 
-    groups = components(confirmed_links(pairs, sets, percent))
+    groups = components(confirmed_links(pairs, texts, line_sets, percent))
     grouped = lines.select("doc_id", "line", "id").join(groups, "id", "left").select("doc_id", "line", F.coalesce("component", "id").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = grouped.join(first, "group").where(F.struct("doc_id", "line") != F.col("first"))
@@ -95,7 +95,7 @@ def without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and ``n_removed``, their number.
+    """``docs`` with repeated lines taken out of ``text``, their numbers in ``removed`` and how many in ``n_removed``.
 
     Of each group of lines linked by similarity ``percent`` / 100 or more, the first by ``doc_id`` and place stays.
     Lines of fewer than nine characters, blank ones among them, carry structure rather than content and always stay.
@@ -106,7 +106,8 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     joined = docs.join(lines, F.col("doc_id") == F.col("_id"), "left")
     return (
         joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(without_lines("text", "_lines")))
-        .withColumn("n_removed", F.coalesce(F.size("_lines"), F.lit(0)))
+        .withColumn("removed", F.coalesce(F.sort_array("_lines"), F.array().cast("array<int>")))
+        .withColumn("n_removed", F.size("removed"))
         .drop("_id", "_lines")
     )
 

@@ -11,9 +11,11 @@ listed.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.materialize import materialize
@@ -29,34 +31,44 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     return postings.join(hubs, "key").where("id != hub").select("hub", "id").distinct()
 
 
-def similar(x: str, y: str, percent: int):
-    """Jaccard similarity of two array columns without repeated items, at least ``percent`` in a hundred."""
-    common = F.size(F.array_intersect(x, y))
-    return 100 * common >= percent * (F.size(x) + F.size(y) - common)
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets, as arrays without repeated items, have at least ``percent`` in a hundred of all items in common."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return bool(100 * common >= percent * (len(a) + len(b) - common))
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int, tile: int = 500) -> DataFrame:
+def confirmed_links(pairs: DataFrame, texts: DataFrame, sets: Callable[[pd.Series], Iterable[np.ndarray]], percent: int, tile: int = 500) -> DataFrame:
     """Links (``a``, ``b``) that connect what similar pairs connect.
 
-    ``pairs`` comes from :func:`hub_pairs`; ``sets`` has each ``id`` with its distinct ``items``.
+    ``pairs`` comes from :func:`hub_pairs`; ``texts`` has the ``text`` of each ``id``, which ``sets`` turns into its
+    distinct items where a comparison needs them: texts are much smaller on their way through a shuffle.
     """
-    hubs = sets.select(F.col("id").alias("hub"), F.col("items").alias("hub_items"))
-    tested = materialize(pairs.join(sets, "id").join(hubs, "hub").select("hub", "id", similar("items", "hub_items", percent).alias("linked")))
+
+    @F.pandas_udf("boolean")
+    def linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for ours, theirs in batches:
+            yield pd.Series([similar(a, b, percent) for a, b in zip(sets(ours), sets(theirs))], dtype=bool)
+
+    hubs = texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
+    tested = materialize(pairs.join(texts, "id").join(hubs, "hub").select("hub", "id", linked("text", "hub_text").alias("linked")))
     stars = tested.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
-    apart = F.count_if(~F.col("linked"))
-    groups = tested.groupBy("hub").agg(F.ceil(apart / tile).cast("int").alias("_rows"), F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("_columns"), F.count(F.lit(1)).alias("_n"))
-    members = tested.join(groups.where("_rows > 0 and _n > 1"), "hub")
+    groups = tested.groupBy("hub").agg(F.count_if(~F.col("linked")).alias("_apart"), F.count(F.lit(1)).alias("_n")).where("_apart > 0 and _n > 1")
+    members = tested.join(groups, "hub").withColumn("_rows", F.ceil(F.col("_apart") / tile)).withColumn("_columns", F.ceil(F.col("_n") / tile))
     place = F.xxhash64("id")
 
-    def every(n: str):
-        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    left = members.where("not linked").select("hub", "id", "linked", F.lit(True).alias("left"), F.pmod(place, "_rows").alias("i"), every("_columns").alias("j"))
+    right = members.select("hub", "id", "linked", F.lit(False).alias("left"), every("_rows").alias("i"), F.pmod(place, "_columns").alias("j"))
+    kind = dict(pairs.dtypes)["id"]
+
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        return tile_links(part.assign(items=list(sets(part["text"]))), percent)
 
-    left = members.where("not linked").select("hub", "id", "linked", F.lit(True).alias("left"), F.pmod(place, "_rows").cast("int").alias("i"), every("_columns").alias("j"))
-    right = members.select("hub", "id", "linked", F.lit(False).alias("left"), every("_rows").alias("i"), F.pmod(place, "_columns").cast("int").alias("j"))
-    tiles = left.unionByName(right).join(sets, "id")
-    rest = tiles.groupBy("hub", "i", "j").applyInPandas(lambda t: tile_links(t, percent), f"a {dict(pairs.dtypes)['id']}, b {dict(pairs.dtypes)['id']}")
-    return stars.unionByName(rest)
+    tiles = left.unionByName(right).join(texts, "id")
+    return stars.unionByName(tiles.groupBy("hub", "i", "j").applyInPandas(search, f"a {kind}, b {kind}"))
 
 
 def tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:

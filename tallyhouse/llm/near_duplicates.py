@@ -54,15 +54,6 @@ def signature_column(size: int, coordinates: int):
     return sign
 
 
-def set_column(size: int):
-    @F.pandas_udf("array<long>")
-    def items(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([s.view(np.int64) for s in shingle_sets(texts, size)], dtype=object)
-
-    return items
-
-
 def rare_postings(signed: DataFrame, coordinates: int, matches: int) -> DataFrame:
     """Rows (``key``, ``id``, ``rank``) for the signature pairs under which a document has to be looked up.
 
@@ -92,14 +83,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, coordinat
     signed = materialize(
         docs.select(F.col("doc_id").alias("id"), signature_column(size, coordinates)("text").alias("s")).select("id", "s.*")
     )
-    classes = signed.where("n > 0 and id is not null").groupBy("d1", "d2").agg(F.min("id").alias("first"))
-    copies = signed.join(classes, ["d1", "d2"]).select("id", "first", F.when(F.col("id") == F.col("first"), F.col("tokens")).alias("tokens"))
-    distinct = copies.where("tokens is not null").select("id", "tokens").distinct()
-    pairs = materialize(hub_pairs(materialize(rare_postings(distinct, coordinates, matches))))
+    filled = signed.where("n > 0 and id is not null")
+    distinct = materialize(filled.groupBy("d1", "d2").agg(F.min(F.struct("id", "tokens")).alias("s")).select("d1", "d2", "s.*"))
+    copies = filled.select("id", "d1", "d2").join(distinct.select("d1", "d2", F.col("id").alias("first")), ["d1", "d2"]).where("id != first")
+    pairs = materialize(hub_pairs(materialize(rare_postings(distinct.select("id", "tokens"), coordinates, matches))))
     wanted = pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
-    sets = materialize(texts.select("id", set_column(size)("text").alias("items")))
-    links = confirmed_links(pairs, sets, percent).unionByName(copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    texts = materialize(docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi"))
+    similar = confirmed_links(pairs, texts, lambda t: shingle_sets(t, size), percent)
+    links = similar.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = components(links).withColumnRenamed("id", "doc_id")
     sizes = signed.groupBy(F.col("id").alias("doc_id")).agg(F.max("n").alias("n_shingles"))
     known = sizes.join(found, "doc_id", "left").select(F.col("doc_id").alias("_id"), "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

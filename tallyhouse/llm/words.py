@@ -19,7 +19,7 @@ WHITE = " \t\n\x0b\x0c\r"
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the splitmix64 generator
 _BASE = 0x5851F42D4C957F2D  # odd base of the polynomial hash
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 1 << 18
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,10 +44,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+_known_powers: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """The first ``n`` powers of ``base`` modulo 2^64; kept for the next call."""
+    if len(_known_powers.get(base, ())) < n:
+        out = np.full(n, base, np.uint64)
+        out[:1] = 1
+        _known_powers[base] = np.cumprod(out, dtype=np.uint64)
+    return _known_powers[base][:n]
 
 
 class _Bytes:
@@ -125,19 +131,15 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int) -> np.n
     out = np.zeros((len(starts) - 1, coordinates), np.uint32)
     full = np.flatnonzero(np.diff(starts))
     if len(full):
-        low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
-        for k, (a, b) in enumerate(_multipliers(coordinates)):
-            scrambled = low * a ^ high * b
-            scrambled ^= scrambled >> np.uint32(15)
-            scrambled *= np.uint32(0x85EBCA6B)
+        # The hashes are random already, so an odd factor each is enough to order them anew.
+        short, scrambled = hashes.astype(np.uint32), np.empty(len(hashes), np.uint32)
+        factors = np.random.default_rng(20).integers(0, 1 << 32, coordinates, dtype=np.uint32) | np.uint32(1)
+        for k, factor in enumerate(factors):
+            np.multiply(short, factor, out=scrambled)
             out[full, k] = np.minimum.reduceat(scrambled, starts[full])
     return out
 
 
-def _multipliers(n: int) -> np.ndarray:
-    return np.random.default_rng(20).integers(0, 1 << 32, (n, 2), dtype=np.uint32) | np.uint32(1)
-
-
 def line_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """Hashes of every run of ``size`` characters (A-Z lower-cased) inside each line of joined texts.
 
