@@ -76,31 +76,29 @@ def tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
 
     Rows marked ``linked`` count as connected from the start.
     """
-    left, right = tile[tile["left"]], tile[~tile["left"]]
-    sizes = right["items"].map(len).to_numpy()
-    right, sizes = right[sizes > 0], sizes[sizes > 0]
+    ids, items, is_left, linked = (tile[c].to_numpy() for c in ("id", "items", "left", "linked"))
+    right = [k for k in np.flatnonzero(~is_left.astype(bool)) if len(items[k])]
     found: list[tuple] = []
-    if len(left) and len(right):
-        vocabulary, items = np.unique(np.concatenate(right["items"].to_list()), return_inverse=True)
+    if right:
+        sizes = np.array([len(items[k]) for k in right])
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        ids = right["id"].to_numpy()
-        group = {i: i for i in ids}
-        hub = next(iter(ids[right["linked"].to_numpy(bool)]), None)
-        group.update({i: hub for i in ids[right["linked"].to_numpy(bool)]})
+        everything, others = np.concatenate([items[k] for k in right]), ids[right]
+        connected = others[linked[right].astype(bool)]
+        group = {i: connected[0] for i in connected}
 
         def root(i):
             while group.setdefault(i, i) != i:
-                group[i] = i = group[group[i]]
+                i = group[i]
             return i
 
-        for i, own in zip(left["id"], left["items"]):
-            at = np.searchsorted(vocabulary, own)
-            at = at[(at < len(vocabulary)) & (vocabulary[np.minimum(at, len(vocabulary) - 1)] == own)]
-            mark = np.zeros(len(vocabulary), np.int32)
-            mark[at] = 1
-            common = np.add.reduceat(mark[items], starts)
-            for j in ids[100 * common >= percent * (len(own) + sizes - common)]:
-                if root(i) != root(j):
-                    group[root(i)] = root(j)
-                    found.append((i, j))
+        for k in np.flatnonzero(is_left.astype(bool)):
+            own = items[k]
+            if not len(own):
+                continue
+            at = np.minimum(np.searchsorted(own, everything), len(own) - 1)
+            common = np.add.reduceat((own[at] == everything).astype(np.int32), starts)
+            for j in others[100 * common >= percent * (len(own) + sizes - common)]:
+                if root(ids[k]) != root(j):
+                    group[root(ids[k])] = root(j)
+                    found.append((ids[k], j))
     return pd.DataFrame(found, columns=["a", "b"], dtype=tile["id"].dtype)
