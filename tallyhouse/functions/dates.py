@@ -22,12 +22,12 @@ def try_report_day(c: Column | str) -> Column:
 
     Spark's string-to-date cast is lenient (it trims spaces and accepts one-digit
     months, signs and longer years), so a text counts only when the parsed date
-    prints back as exactly the same text.  That test is as strict as a pattern
-    match plus a calendar check, and cheaper per row than either.
+    prints back as exactly the same ten characters.  That test is as strict as a
+    pattern match plus a calendar check, and cheaper per row than either.
     """
     c = _col(c)
     parsed = c.try_cast("date")
-    return F.when(parsed.cast("string") == c, parsed)
+    return F.when((F.length(c) == 10) & (parsed.cast("string") == c), parsed)
 
 
 def is_valid_day(c: Column | str) -> Column:

@@ -18,7 +18,7 @@ from tallyhouse.session import fresh_dir
 from tallyhouse.sinks.files import read_csv, write_csv
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed, http
-from tallyhouse.sources.tables import open_table, read_payloads, read_recap, table_path
+from tallyhouse.sources.tables import open_table, read_payloads, read_recap, read_staged, table_path
 from tallyhouse.streaming import jobs as streams
 from tallyhouse.streaming.feed_state import FeedState
 
@@ -30,7 +30,7 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
 # -- staged table, dimensions and facts ---------------------------------------------------
 def read_staged_recap(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged wide table with its declared 20-column schema."""
-    return read_recap(spark, source_dir)
+    return read_staged(spark, table_path(source_dir, "recap_daily"))
 
 
 def case_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def fetch_endpoints(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_staging_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the staged table as CSV with a header row and read it back with the declared schema."""
     path = fresh_dir(spark, "export") + "/recap_daily.csv"
-    write_csv(read_recap(spark, source_dir), path)
+    write_csv(read_staged(spark, table_path(source_dir, "recap_daily")), path)
     return read_csv(spark, path, RECAP_SCHEMA)
 
 
@@ -316,7 +316,7 @@ def stream_daily_province(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_upsert_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     """A copy of the staged table merged with the streamed responses, month by month as batches touch them."""
     root, store = _stream_dirs(spark, "stream-upsert")
-    streams.start_staged_copy(read_recap(spark, source_dir), root + "/base")
+    streams.start_staged_copy(read_staged(spark, table_path(source_dir, "recap_daily")), root + "/base")
     source = streams.stream_source(spark, table_path(source_dir, "recap_payloads"))
     streams.upsert_stream(source, FeedState(spark, root), root + "/base", store, root + "/checkpoint")
     return streams.staged_copy_result(spark, root + "/base", store)

@@ -109,15 +109,15 @@ def flag_anomalous_reports(
     """
     ms = measure_columns(recap.columns)
     has_negative = F.greatest(*[F.coalesce(F.col(m) < 0, F.lit(False)) for m in ms])
-    daily = (
+    reports = (
         recap.where(F.col("kode_kab").isNotNull() & is_valid_day("tanggal"))
-        .select("kode_kab", try_report_day("tanggal").alias("report_date"), _row_total(ms).alias("_t"), has_negative.alias("_neg"))
-        .groupBy("kode_kab", "report_date")
-        .agg(F.sum("_t").alias("total"), F.count(F.lit(1)).alias("reports"), F.max("_neg").alias("has_negative"))
+        .select("kode_kab", try_report_day("tanggal").alias("report_date"), _row_total(ms).alias("total"), has_negative.alias("has_negative"))
+        .groupBy("kode_kab", "report_date", "total", "has_negative")
+        .agg(F.count(F.lit(1)).alias("reports"))
     )
-    w = Window.partitionBy("kode_kab").orderBy("report_date").rowsBetween(-history_days, -1)
+    w = Window.partitionBy("kode_kab").orderBy(F.unix_date("report_date")).rangeBetween(-history_days, -1)
     scored = (
-        daily.withColumn("baseline_mean", F.avg("total").over(w))
+        reports.withColumn("baseline_mean", F.avg("total").over(w))
         .withColumn("baseline_std", F.stddev_samp("total").over(w))
         .withColumn("history", F.count("total").over(w))
     )

@@ -68,7 +68,7 @@ def write_handoff(df: DataFrame, name: str, handoff_dir: str) -> str:
     """Write one dimension as a CSV hand-off file with the staged column names."""
     renamed = df.select(*[F.col(c).alias(HANDOFF_COLUMNS[name][c]) for c in df.columns])
     path = f"{handoff_dir.rstrip('/')}/{name}.csv"
-    write_csv(renamed.coalesce(1), path)
+    write_csv(renamed, path)
     return path
 
 
@@ -210,7 +210,7 @@ def refresh_warehouse(payloads: DataFrame, store: TableStore, run_id: str | None
         usable, rejected = split_valid_days(staged)
         tables = warehouse_tables(usable, keep=scratch.materialize)
         check(tables)
-        outputs = {STAGED_RECAP: staged, REJECTED_RECORDS: rejected, **tables}
+        outputs = {STAGED_RECAP: usable, REJECTED_RECORDS: rejected, **tables}
         for name, df in outputs.items():
             marker = f"_runs/{run_id}/{name.replace('/', '__')}.done" if run_id else None
             if marker and store.read_mark(marker) is not None:
@@ -221,39 +221,27 @@ def refresh_warehouse(payloads: DataFrame, store: TableStore, run_id: str | None
     return row_counts(store, [spec.name for spec in WAREHOUSE_SPECS])
 
 
-MERGE_LOG = "staging/merge_log"
+UNMERGED_RECAP = "staging/recap_unmerged"
 
 
 def merge_latest_feed(payloads: DataFrame, store: TableStore, initial: DataFrame | None = None) -> DataFrame:
-    """Merge the latest counted response per URL into the staged table, once per response.
-
-    Records with an invalid report day go to the rejected table instead.  The
-    payload ids already merged are kept in a log table, so rerunning the merge
-    with the same responses finds nothing new and leaves the staged table as it
-    is (records without a district or day would otherwise be appended again).
-    When the store has no staged table yet, ``initial`` is the table merged
-    into, read in place rather than copied first.
+    """Merge the latest counted response per URL into the staged table.
+
+    ``payloads`` holds all responses so far.  The table as it was before any merge is kept, and every run merges into
+    that one: a rerun changes nothing, merging in two runs gives the same rows as merging once, and a run that stops
+    between two writes is put right by the next.  Records with an invalid report day replace the rejected table.
+    ``initial`` is the table to merge into when the store has none yet.
     """
-    if not store.exists(STAGED_RECAP):
-        if initial is None:
+    if not store.exists(UNMERGED_RECAP):
+        if initial is None and not store.exists(STAGED_RECAP):
             raise FileNotFoundError("no staged table to merge into")
-        current = initial.select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
-    else:
-        current = store.read(STAGED_RECAP, RECAP_SCHEMA)
-    store.create_empty(MERGE_LOG, "payload_id bigint")
-    latest = feed.latest_counted(payloads)
-    fresh = latest.join(store.read(MERGE_LOG), "payload_id", "left_anti")
-    fresh = materialize(fresh.select("payload_id", "content"))
-    if fresh.isEmpty():
-        if not store.exists(STAGED_RECAP):
-            store.replace(STAGED_RECAP, current)
-        return store.read(STAGED_RECAP, RECAP_SCHEMA)
-    records = feed.explode_records(fresh).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
-    usable, rejected = split_valid_days(records)
-    merged = upsert_staged(current, usable)
-    store.append(REJECTED_RECORDS, rejected)
-    store.replace(STAGED_RECAP, merged)
-    store.append(MERGE_LOG, fresh.select("payload_id"))
+        before = store.read(STAGED_RECAP, RECAP_SCHEMA) if store.exists(STAGED_RECAP) else initial
+        store.replace(UNMERGED_RECAP, before.select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA]))
+    with Scratch(payloads.sparkSession) as scratch:
+        records = scratch.materialize(feed.staged_records(payloads).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA]))
+        usable, rejected = split_valid_days(records)
+        store.replace(REJECTED_RECORDS, rejected)
+        store.replace(STAGED_RECAP, upsert_staged(store.read(UNMERGED_RECAP, RECAP_SCHEMA), usable))
     return store.read(STAGED_RECAP, RECAP_SCHEMA)
 
 

@@ -1,13 +1,13 @@
 """Parquet tables with atomic replace and append.
 
-A table is a folder of *segments*.  Every write (replace or append) goes to a new
-segment folder ``seg-<sequence>-<token>``; Spark's file commit protocol writes
-``_SUCCESS`` into it only after every task's files are in place, and a segment
-without ``_SUCCESS`` is never read.  A replace additionally drops a ``_BASE``
-marker into its committed segment: readers take the newest base segment and the
-appends committed after it.  So a reader never sees a half-written table, a
-failed or killed write leaves the table as it was, and rerunning a write is
-safe.
+A table is a folder of *segments*.  Every write goes to a new segment folder,
+``base-<sequence>-<token>`` for a replace and ``more-<sequence>-<token>`` for an
+append; Spark's file commit protocol writes ``_SUCCESS`` into it only after every
+task's files are in place, and a segment without ``_SUCCESS`` is never read.
+Readers take the newest base segment and the appends after it, so that one file
+commits a write as what it is: a reader never sees a half-written table or a
+replacement beside what it replaces, a failed or killed write leaves the table as
+it was, and rerunning a write is safe.
 
 Superseded segments are left in place (nothing here deletes data it did not
 create in the same call); removing them is a retention decision for the
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_SEGMENT = re.compile(r"^seg-(\d{9})-([0-9a-f]+)$")
+_SEGMENT = re.compile(r"^(base|more)-(\d{9})-[0-9a-f]+$")
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class TableStore:
             path = status.getPath().toString()
             if not self._exists(f"{path}/_SUCCESS"):
                 continue
-            out.append(Segment(int(m.group(1)), path, self._exists(f"{path}/_BASE")))
+            out.append(Segment(int(m.group(2)), path, m.group(1) == "base"))
         return sorted(out, key=lambda s: (s.sequence, s.path))
 
     def live_segments(self, name: str) -> list[Segment]:
@@ -106,22 +106,20 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- writes -------------------------------------------------------------------------
-    def _next_segment(self, name: str) -> str:
+    def _next_segment(self, name: str, kind: str) -> str:
         all_segs = []
         folder = self._Path(self.table_dir(name))
         if self._fs.exists(folder):
             for status in self._fs.listStatus(folder):
                 m = _SEGMENT.match(status.getPath().getName())
                 if m:
-                    all_segs.append(int(m.group(1)))
+                    all_segs.append(int(m.group(2)))
         seq = max(all_segs, default=0) + 1
-        return f"{self.table_dir(name)}/seg-{seq:09d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.table_dir(name)}/{kind}-{seq:09d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, name: str, df: DataFrame, base: bool) -> str:
-        path = self._next_segment(name)
+        path = self._next_segment(name, "base" if base else "more")
         df.write.mode("errorifexists").parquet(path)
-        if base:
-            self._fs.create(self._Path(f"{path}/_BASE"), False).close()
         return path
 
     def replace(self, name: str, df: DataFrame) -> str:

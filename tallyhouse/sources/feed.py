@@ -9,9 +9,9 @@ record with the keys of the staged table.  Values are read strictly by key name:
 * name and day keys must hold JSON strings; other values give null;
 * missing keys give null, extra keys are ignored, Unicode escapes are decoded.
 
-Bodies are parsed with Spark's ``VARIANT`` type (``try_parse_json``), which keeps
-the JSON type of every value, so the checks above are plain column expressions
-evaluated on the executors; no Python runs per record.
+Each record becomes a value of Spark's ``VARIANT`` type, which keeps the JSON type
+of every value, so the checks above are plain column expressions evaluated on the
+executors; no Python runs per record.
 """
 
 from __future__ import annotations
@@ -27,8 +27,18 @@ OUTCOMES = ("ok", "empty", "invalid_body", "http_error", "timeout")
 
 
 def content_array(body: Column) -> Column:
-    """``data.content`` of a JSON object body as ``array<variant>``; null when absent or not an array."""
-    return F.try_variant_get(F.try_parse_json(body), "$.data.content", "array<variant>")
+    """``data.content`` of a JSON object body as ``array<variant>``; null when absent or not an array.
+
+    The body is read as the only element of an array: text behind the object, or a second object, makes it invalid.
+    Only records become variants, so a body may be larger than one variant can be.  A record that repeats a key has
+    no variant and turns null by itself; the other records of its response stay.
+    """
+
+    def content(record_type: str) -> Column:
+        envelopes = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<data:struct<content:array<{record_type}>>>>")
+        return F.when(F.size(envelopes) == 1, F.get(envelopes, F.lit(0))["data"]["content"])
+
+    return F.coalesce(content("variant"), F.transform(content("string"), F.try_parse_json))
 
 
 def with_content(payloads: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_recap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_staged(spark, table_path(source_dir, "recap_daily"))
+    """Scan the staged table with the columns its files have, so that a new status reaches every table built from it."""
+    return open_table(spark, source_dir, "recap_daily")
 
 
 def read_payloads(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -130,3 +130,31 @@ def test_fetch_days_are_utc_whatever_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row.utc.isoformat(), row.local.isoformat()) == ("2022-10-01", "2022-10-02")
+
+
+def test_envelopes_are_read_strictly_and_whole(spark):
+    from tallyhouse.sources.feed import content_array
+
+    one = '{"data": {"content": [{"kode_kab": 1}]}}'
+    bodies = {
+        one: 1,
+        one + " xyz": None,
+        one + one: None,
+        one + "," + one: None,
+        '{"data": {"content": [{"kode_kab": 1}, {"kode_kab": 1, "kode_kab": 2}]}}': 2,
+        '{"data": {"content": [1, "{}", null]}}': 3,
+        '{"data": {"content": {"kode_kab": 1}}}': None,
+        '{"data": null}': None,
+        "": None,
+    }
+    df = spark.createDataFrame(list(bodies.items()), "body string, n int")
+    got = df.select("body", "n", content_array(df.body).alias("c")).selectExpr("body", "n", "size(c) AS found").collect()
+    assert [(r.body, r.found) for r in got] == [(r.body, r.n) for r in got]
+
+
+def test_only_ten_character_days_are_valid(spark):
+    from tallyhouse.functions.dates import is_valid_day
+
+    days = ["2022-10-05", "+12345-01-01", "-0001-01-01", "12345-01-01", "2022-10-5", " 2022-10-05", None]
+    df = spark.createDataFrame([(d,) for d in days], "d string")
+    assert [r[0] for r in df.select(is_valid_day("d")).collect()] == [True] + [False] * 6

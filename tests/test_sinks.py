@@ -143,7 +143,7 @@ def test_merge_rerun_changes_nothing(spark, store, golden):
     assert first == second and len(first) == 6 + 2
 
 
-def test_first_merge_reads_the_initial_table_in_place(spark, store, golden):
+def test_first_merge_starts_from_the_initial_table(spark, store, golden):
     payloads = _payload_rows(spark, {"u1": [_record(kode_kab=3204, tanggal="2020-08-05", closecontact_dikarantina=99)]})
     first = sorted(map(str, warehouse.merge_latest_feed(payloads, store, initial=golden).collect()))
     again = sorted(map(str, warehouse.merge_latest_feed(payloads, store).collect()))
@@ -161,3 +161,65 @@ def test_refresh_removes_its_own_intermediates(spark, store):
     warehouse.refresh_warehouse(_payload_rows(spark, {"u1": [_record()]}), store)
     after = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     assert after == before
+
+
+def test_merging_in_two_runs_equals_merging_once(spark, store, golden):
+    urls = {"u1": [_record(), _record(kode_kab=None)], "u2": [_record(closecontact_dikarantina=7)]}
+    warehouse.merge_latest_feed(_payload_rows(spark, {"u1": urls["u1"]}), store, initial=golden)
+    twice = warehouse.merge_latest_feed(_payload_rows(spark, urls), store)
+    other = TableStore(spark, tempfile.mkdtemp(prefix="tallyhouse-store-"))
+    once = warehouse.merge_latest_feed(_payload_rows(spark, urls), other, initial=golden)
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
+
+
+def test_stopped_merge_is_put_right_by_the_next(spark, store, golden, monkeypatch):
+    payloads = _payload_rows(spark, {"u1": [_record(), _record(kode_kab=None), _record(tanggal="2022-04-31")]})
+    real_replace = TableStore.replace
+    for stop in (warehouse.UNMERGED_RECAP, warehouse.REJECTED_RECORDS, warehouse.STAGED_RECAP):
+
+        def crash(self, name, df, stop=stop):
+            if name == stop:
+                raise RuntimeError("stopped")
+            return real_replace(self, name, df)
+
+        monkeypatch.setattr(TableStore, "replace", crash)
+        with pytest.raises(RuntimeError):
+            warehouse.merge_latest_feed(payloads, store, initial=golden)
+    monkeypatch.setattr(TableStore, "replace", real_replace)
+    assert warehouse.merge_latest_feed(payloads, store, initial=golden).count() == 6 + 2
+    assert store.read(warehouse.REJECTED_RECORDS).count() == 1
+
+
+def test_replacement_is_committed_by_one_file(spark, store):
+    import os
+
+    store.replace("t", spark.range(4))
+    path = store.replace("t", spark.range(3)).replace("file:", "")
+    os.rename(f"{path}/_SUCCESS", f"{path}/_later")
+    assert store.read("t").count() == 4
+    os.rename(f"{path}/_later", f"{path}/_SUCCESS")
+    assert store.read("t").count() == 3
+
+
+def test_facts_can_be_built_from_the_refreshed_staging_table(spark, store):
+    from tallyhouse.plans import facts
+
+    warehouse.refresh_warehouse(_payload_rows(spark, {"u1": [_record(), _record(tanggal="2022-04-31")]}), store)
+    assert facts.daily_province(store.read(warehouse.STAGED_RECAP)).count() == 9
+
+
+def test_second_hand_off_is_what_readers_get(spark, store, golden):
+    folder = tempfile.mkdtemp(prefix="tallyhouse-csv-")
+    warehouse.build_dimensions(golden, store, folder)
+    warehouse.build_dimensions(golden.where("kode_prov = 32"), store, folder)
+    assert read_csv(spark, f"{folder}/province_table.csv", "kode_prov int, nama_prov string").count() == 1
+    assert store.read("province_table").count() == 1
+
+
+def test_a_new_status_column_reaches_the_dimension_and_the_facts(spark, golden):
+    from tallyhouse import jobs
+
+    folder = tempfile.mkdtemp(prefix="tallyhouse-recap-")
+    golden.withColumn("suspect_dirujuk", F.lit(1).cast("bigint")).write.parquet(f"{folder}/recap_daily.parquet")
+    assert jobs.case_table(spark, folder).count() == 10
+    assert jobs.yearly_province(spark, folder).select("case_id").distinct().count() == 10
