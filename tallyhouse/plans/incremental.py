@@ -2,9 +2,9 @@
 
 A merge of feed records into the staged table only changes the months those
 records fall in: every replaced staged row shares its (district, day) with a
-delivered record.  The monthly totals of all other months are taken from the
-fact as it was; only touched months are recomputed from the merged table, and
-ids are renumbered over the whole (small) fact afterwards.
+delivered record.  The totals of those months come from the merged table and
+those of all other months from the table before the merge; ids are numbered over
+the whole (small) fact afterwards.
 """
 
 from __future__ import annotations
