@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import analytics, dimensions, facts, feed_reports, incremental, quality, reports, warehouse
+from tallyhouse.operators.materialize import Scratch, materialize
+from tallyhouse.plans import analytics, dimensions, facts, feed_reports, incremental, place_codes, quality, reports, warehouse
 from tallyhouse.schema import RECAP_SCHEMA
 from tallyhouse.session import fresh_dir
 from tallyhouse.sinks.files import read_csv, write_csv
@@ -146,6 +147,10 @@ def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.constraint_check(read_recap(spark, source_dir))
 
 
+def repair_place_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return place_codes.repair_place_codes(read_staged(spark, table_path(source_dir, "recap_daily")))
+
+
 def reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.reporting_gaps(read_recap(spark, source_dir))
 
@@ -195,9 +200,20 @@ def upsert_staged_recap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_touched_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly district fact after a merge of the latest feed, with new totals for the touched months only."""
+    recap, store = read_recap(spark, source_dir), _store(spark, "monthly")
+    incremental.store_monthly_totals(store, recap)
+    with Scratch(spark) as scratch:
+        usable, _ = feed_reports.split_valid_days(scratch.materialize(feed.staged_records(read_payloads(spark, source_dir))))
+        incremental.refresh_touched_months(store, recap, usable)
+    return incremental.monthly_district(store)
+
+
+def fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows that a merge of the latest feed adds, changes or removes."""
     recap = read_recap(spark, source_dir)
-    usable, _ = feed_reports.split_valid_days(feed.staged_records(read_payloads(spark, source_dir)))
-    return incremental.refresh_touched_months(recap, usable)
+    usable, _ = feed_reports.split_valid_days(materialize(feed.staged_records(read_payloads(spark, source_dir))))
+    return incremental.fact_changes(recap, feed_reports.upsert_staged(recap, usable))
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

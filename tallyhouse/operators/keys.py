@@ -1,52 +1,30 @@
-"""Gapless surrogate keys.
+"""Gapless numbering of rows that are grouped by an integer key.
 
-``row_number`` over an unpartitioned window would pull every row into one task.
-Instead rows are numbered inside their group (a partitioned window, so the work is
-spread over the cluster) and each group is shifted by the number of rows in the
-groups before it.  Only the per-group counts, one row per group, are ordered
-globally.
+Rows are numbered inside their group, and each group is shifted by the number of
+rows in the groups before it.  A running sum over all groups in one task would grow
+with the number of groups, so it is taken in two steps: over blocks of 65,536 keys,
+of which 32-bit keys have 65,536 at most, and over the keys inside each block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _asc(c: str | Column) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
-
-
-def gapless_ids(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    id_col: str = "id",
-) -> DataFrame:
-    """Add ``id_col`` numbering the rows 1..N in ascending (group_cols, order_cols) order, nulls last.
+def rows_before(counts: DataFrame, key: str, rows: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``rows`` over all smaller keys, 0 for the smallest.
 
-    Each group must be small enough for one task to sort (for facts a group is one
-    place and status, so it holds at most one row per period).
+    ``counts`` has one row per 32-bit integer ``key``; rows with a null key are dropped.
     """
-    group_cols = list(group_cols)
-    in_group = Window.partitionBy(*group_cols).orderBy(*[_asc(c) for c in order_cols])
-    numbered = df.withColumn("_rn", F.row_number().over(in_group)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*group_cols))
-    )
-    renamed = [f"_g{i}" for i in range(len(group_cols))]
-    before = Window.orderBy(*[_asc(c) for c in renamed]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.where(F.col("_rn") == 1)
-        .select(*[F.col(c).alias(r) for c, r in zip(group_cols, renamed)], "_n")
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .drop("_n")
-    )
-    cond = [numbered[c].eqNullSafe(offsets[f"_g{i}"]) for i, c in enumerate(group_cols)]
-    out_cols = [id_col] + [c for c in df.columns if c != id_col]
+    placed = counts.where(F.col(key).isNotNull()).withColumn("_block", F.shiftright(F.col(key).cast("int"), 16))
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_keys = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("_block").agg(F.sum(rows).alias("_rows"))
+    shifts = blocks.select("_block", F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias("_shift"))
     return (
-        numbered.join(offsets, cond, "inner")
-        .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .select(*out_cols)
+        placed.withColumn("_inside", F.coalesce(F.sum(rows).over(earlier_keys), F.lit(0)))
+        .join(shifts, "_block")
+        .withColumn(out, F.col("_shift") + F.col("_inside"))
+        .drop("_block", "_shift", "_inside")
     )

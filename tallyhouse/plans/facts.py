@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import checked_day_text, month_of_day_text, year_of_day_text
 from tallyhouse.functions.measures import measure_columns
+from tallyhouse.operators.keys import rows_before
 from tallyhouse.operators.materialize import materialize
 from tallyhouse.operators.reshape import stack_measures
 
@@ -110,28 +111,20 @@ def number_fact(wide: DataFrame, grain: Grain, measures: Sequence[str]) -> DataF
     place form ``len(measures)`` blocks (one per case_id) of ``n`` periods each.
     The wide rows are numbered by period inside their place (a window
     partitioned by place, bounded by the calendar) and each place is shifted by
-    the rows of the places before it (one row per place, ordered globally); the
-    id of (place, case_id, period) then follows arithmetically, so the sort
-    handles one row per (place, period) instead of one per fact row.
+    the rows of the places before it; the id of (place, case_id, period) then
+    follows arithmetically, so the sort handles one row per (place, period)
+    instead of one per fact row.
     """
-    k = len(measures)
     place, period = grain.place_out, grain.period
     by_period = Window.partitionBy(place).orderBy(F.col(period).asc_nulls_last())
-    numbered = wide.withColumn("_rn", F.row_number().over(by_period)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(place))
-    )
-    before = Window.orderBy(F.col("_p")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.where(F.col("_rn") == 1)
-        .select(F.col(place).alias("_p"), "_n")
-        .withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)) * F.lit(k))
-        .drop("_n")
-    )
-    long = numbered.join(offsets, numbered[place] == offsets["_p"]).select(
-        place, period, "_rn", "_n", "_base", stack_measures(measures)
+    numbered = wide.withColumn("_rn", F.row_number().over(by_period))
+    periods = wide.groupBy(place).agg(F.count(F.lit(1)).alias("_n"))
+    long = numbered.join(rows_before(periods, place, "_n", "_before"), place).select(
+        place, period, "_rn", "_n", "_before", stack_measures(measures)
     )
+    first = F.col("_before") * len(measures) + (F.col("case_id") - 1) * F.col("_n")
     return long.select(
-        (F.col("_base") + (F.col("case_id") - 1) * F.col("_n") + F.col("_rn")).cast("bigint").alias("id"),
+        (first + F.col("_rn")).cast("bigint").alias("id"),
         place,
         "case_id",
         period,

@@ -1,10 +1,12 @@
-"""Incremental refresh of the monthly district fact after a merge.
+"""Following a merge of feed records into the staged table without rebuilding every fact.
 
-A merge of feed records into the staged table only changes the months those
-records fall in: every replaced staged row shares its (district, day) with a
-delivered record.  The totals of those months come from the merged table and
-those of all other months from the table before the merge; ids are numbered over
-the whole (small) fact afterwards.
+A merge only changes the months its records fall in: every replaced staged row
+shares its (district, day) with a delivered record.  Monthly district totals are
+stored once; after a merge the totals of the touched months are computed and added
+as a new version, and readers take the newest version of each month.  Ids are
+numbered over the whole (small) fact when it is read.
+
+Databases that hold copies of the facts can follow with the list of changed rows.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of_day_text
 from tallyhouse.functions.measures import measure_columns
-from tallyhouse.operators.materialize import materialize
 from tallyhouse.plans import facts as fx
 from tallyhouse.plans import feed_reports
 from tallyhouse.plans.feed_reports import upsert_staged
+from tallyhouse.sinks.store import TableStore
+
+MONTHLY_TOTALS = "totals/monthly_district"
 
 
 def touched_months(records: DataFrame) -> DataFrame:
@@ -29,20 +33,54 @@ def touched_months(records: DataFrame) -> DataFrame:
     )
 
 
-def refresh_touched_months(recap: DataFrame, records: DataFrame) -> DataFrame:
-    """The monthly district fact of the merged table, recomputing only months the merge touched."""
-    ms = measure_columns(recap.columns)
-    grain = fx.MONTHLY_DISTRICT
-    months = touched_months(records)
-    before = fx.wide_totals(recap, grain, ms).join(months, "month", "left_anti")
-    merged = upsert_staged(recap, records)
-    changed_rows = merged.join(months, month_of_day_text("tanggal") == months["month"], "left_semi")
-    after = fx.wide_totals(changed_rows, grain, ms)
-    return fx.number_fact(materialize(before.unionByName(after)), grain, ms)
+def store_monthly_totals(store: TableStore, recap: DataFrame) -> None:
+    """Store the district totals of all months of the staged table."""
+    store.replace(MONTHLY_TOTALS, fx.wide_totals(recap, fx.MONTHLY_DISTRICT).withColumn("version", F.lit(0)))
+
+
+def refresh_touched_months(store: TableStore, recap: DataFrame, records: DataFrame) -> None:
+    """Store new totals for the months that merging ``records`` into ``recap`` touches, and for no others.
+
+    The calendar bounds the list of months, so it is broadcast and the staged table is not shuffled by month.
+    """
+    months = F.broadcast(touched_months(records))
+    touched = recap.join(months, month_of_day_text("tanggal") == months["month"], "left_semi")
+    totals = fx.wide_totals(upsert_staged(touched, records), fx.MONTHLY_DISTRICT, measure_columns(recap.columns))
+    store.append(MONTHLY_TOTALS, totals.withColumn("version", F.lit(len(store.live_segments(MONTHLY_TOTALS)))))
+
+
+def monthly_district(store: TableStore) -> DataFrame:
+    """The monthly district fact from the newest stored totals of each month."""
+    totals = store.read(MONTHLY_TOTALS)
+    newest = totals.groupBy("month").agg(F.max("version").alias("version"))
+    current = totals.join(F.broadcast(newest), ["month", "version"]).drop("version")
+    return fx.number_fact(current, fx.MONTHLY_DISTRICT, measure_columns(current.columns))
 
 
-# Reference SQL (DuckDB): the monthly district fact over the merged staged table.
-REFRESH_TOUCHED_MONTHS_SQL = fx.MONTHLY_DISTRICT_SQL.replace(
-    "FROM recap_daily WHERE tanggal IS NOT NULL",
-    f"FROM ({feed_reports.UPSERT_STAGED_RECAP_SQL}) merged WHERE tanggal IS NOT NULL",
-)
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the five facts that differ between two staged tables, matched by place, status and period.
+
+    ``change`` is insert, delete or update; a side without the row has a null total.
+    """
+    keys = ["table_name", "place_id", "case_id", "period"]
+    old = fx.all_grains(before).withColumnsRenamed({"grain": "table_name", "total": "old_total"})
+    new = fx.all_grains(after).withColumnsRenamed({"grain": "table_name", "total": "new_total"})
+    change = F.when(F.col("old_total").isNull(), "insert").when(F.col("new_total").isNull(), "delete").otherwise("update")
+    differs = ~F.col("old_total").eqNullSafe(F.col("new_total"))
+    return old.join(new, keys, "full").where(differs).select(*keys, change.alias("change"), "old_total", "new_total")
+
+
+# Reference SQL (DuckDB): facts over the merged staged table, and how all facts differ from those before the merge.
+_STAGED = "FROM recap_daily WHERE tanggal IS NOT NULL"
+_MERGED = f"FROM ({feed_reports.UPSERT_STAGED_RECAP_SQL}) merged WHERE tanggal IS NOT NULL"
+
+REFRESH_TOUCHED_MONTHS_SQL = fx.MONTHLY_DISTRICT_SQL.replace(_STAGED, _MERGED)
+
+FACT_CHANGES_SQL = f"""
+SELECT grain AS table_name, place_id, case_id, period,
+       CASE WHEN o.total IS NULL THEN 'insert' WHEN n.total IS NULL THEN 'delete' ELSE 'update' END AS change,
+       o.total AS old_total, n.total AS new_total
+FROM ({fx.ALL_FACTS_ONE_PASS_SQL}) o
+FULL JOIN ({fx.ALL_FACTS_ONE_PASS_SQL.replace(_STAGED, _MERGED)}) n USING (grain, place_id, case_id, period)
+WHERE o.total IS DISTINCT FROM n.total
+"""

@@ -7,13 +7,15 @@ shuffles; none of them collects data on the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import checked_day_text, is_valid_day, month_of_day_text, parse_report_day
 from tallyhouse.functions.measures import measure_columns, status_rows
-from tallyhouse.operators.reshape import unpivot_measures
+from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.reshape import stack_measures, unpivot_measures
 from tallyhouse.plans import facts as fx
 
 
@@ -39,28 +41,21 @@ def date_labels(recap: DataFrame) -> DataFrame:
     )
 
 
-def _period_text(g: fx.Grain):
-    return F.date_format(F.col(g.period), "yyyy-MM-dd") if g.period == "date" else F.col(g.period)
-
-
 def fact_preview(recap: DataFrame, rows: int = 5) -> DataFrame:
-    """The first ``rows`` rows by id of each fact, in one long table."""
-    facts = fx.facts_from_one_scan(recap)
-    parts = [
-        df.where(F.col("id") <= rows).select(
-            F.lit(name).alias("table_name"),
-            "id",
-            F.col(fx.GRAINS[name].place_out).alias("place_id"),
-            "case_id",
-            _period_text(fx.GRAINS[name]).alias("period"),
-            "total",
-        )
-        for name, df in facts.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The first ``rows`` rows by id of each fact, in one long table.
+
+    Ids follow (place, case_id, period), so the first rows in that order are found
+    as a top-k of each fact and only they are numbered.
+    """
+    order = ["place_id", "case_id", "period"]
+    totals = materialize(fx.all_grains_wide(recap))
+    ms = measure_columns(recap.columns)
+    parts = []
+    for name in fx.GRAINS:
+        long = totals.where(F.col("grain") == name).select("place_id", "period", stack_measures(ms))
+        number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        parts.append(long.orderBy(*order).limit(rows).select(F.lit(name).alias("table_name"), number.alias("id"), *order, "total"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def distinct_totals(recap: DataFrame) -> DataFrame:

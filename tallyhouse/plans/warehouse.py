@@ -129,39 +129,28 @@ def load_facts(recap: DataFrame, store: TableStore, grains) -> DataFrame:
 
 # -- validation ---------------------------------------------------------------------------
 def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, rule, column_name, violations) for null or repeated keys and null or overlong names."""
+    """(table_name, rule, column_name, violations) for null or repeated keys and null or overlong names.
+
+    All rules of a table are counted in one pass over it.
+    """
     parts = []
     for name, df in tables.items():
         spec = SPECS[name]
         key = spec.key[0]
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(
-            per_key.agg(
-                F.lit(name).alias("table_name"),
-                F.lit("primary_key").alias("rule"),
-                F.lit(key).alias("column_name"),
-                F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias(
-                    "violations"
-                ),
-            )
+        rules = [("not_null", c, F.col(c).isNull()) for c in spec.names]
+        rules += [("max_length", c, F.char_length(c) > MAX_NAME_LENGTH) for c in spec.names]
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(broken).alias(f"_{i}") for i, (_, _, broken) in enumerate(rules)]
+        )
+        in_bad_keys = F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))
+        counts = [("primary_key", key, in_bad_keys)] + [(rule, c, F.col(f"_{i}")) for i, (rule, c, _) in enumerate(rules)]
+        report = F.array(
+            *[
+                F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.coalesce(F.sum(n), F.lit(0)).alias("violations"))
+                for rule, c, n in counts
+            ]
         )
-        for col in spec.names:
-            parts.append(
-                df.agg(
-                    F.lit(name).alias("table_name"),
-                    F.lit("not_null").alias("rule"),
-                    F.lit(col).alias("column_name"),
-                    F.count_if(F.col(col).isNull()).alias("violations"),
-                )
-            )
-            parts.append(
-                df.agg(
-                    F.lit(name).alias("table_name"),
-                    F.lit("max_length").alias("rule"),
-                    F.lit(col).alias("column_name"),
-                    F.count_if(F.char_length(col) > MAX_NAME_LENGTH).alias("violations"),
-                )
-            )
+        parts.append(per_key.agg(report.alias("_report")).select(F.lit(name).alias("table_name"), F.inline("_report")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

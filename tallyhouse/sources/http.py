@@ -39,13 +39,16 @@ def urllib_transport(url: str, timeout: float) -> tuple:
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
+BODIES_HELD = 8  # responses that a task holds before it hands them on
+
+
 def fetch_urls(urls: DataFrame, url_col: str = "request_url", timeout: float = 10.0, transport: Transport | None = None) -> DataFrame:
     """One row per input row: the URL, when it was fetched, status, body and error."""
     send = transport or urllib_transport
     keep = [c for c in urls.columns if c != url_col]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[i : i + BODIES_HELD] for b in batches for i in range(0, len(b), BODIES_HELD)):
             rows = []
             for url in batch[url_col]:
                 status, body, error = send(url, timeout) if url is not None else (None, None, "no url")
@@ -70,7 +73,10 @@ def endpoint_urls(endpoints: DataFrame) -> DataFrame:
     return endpoints.select("endpoint_id", normalized.alias("request_url"))
 
 
-def fetch_endpoints(endpoints: DataFrame, timeout: float = 10.0, transport: Transport | None = None) -> DataFrame:
-    """Fetch every endpoint URL once; returns endpoint_id, request_url, fetched_at, http_status, body, error."""
-    fetched = fetch_urls(endpoint_urls(endpoints).repartition(F.col("endpoint_id")), timeout=timeout, transport=transport)
+def fetch_endpoints(endpoints: DataFrame, timeout: float = 10.0, transport: Transport | None = None, tasks: int = 32) -> DataFrame:
+    """Fetch every endpoint URL once; returns endpoint_id, request_url, fetched_at, http_status, body, error.
+
+    The URLs are dealt over ``tasks`` tasks, so at most that many requests run at a time.
+    """
+    fetched = fetch_urls(endpoint_urls(endpoints).repartition(tasks), timeout=timeout, transport=transport)
     return fetched.select("endpoint_id", "request_url", "fetched_at", "http_status", "body", "error")

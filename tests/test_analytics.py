@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import duckdb
 
 from tallyhouse.plans import analytics
-from tallyhouse.sources.http import fetch_urls
+from tallyhouse.sources.http import fetch_endpoints, fetch_urls
 from tallyhouse.sources.tables import read_recap
 from tests.conftest import recap_rows
 
@@ -82,3 +82,16 @@ def test_fetch_keeps_one_row_per_request_with_status_body_and_error(spark):
                                  "request_url string, endpoint_id bigint")
     got = {r.endpoint_id: (r.http_status, r.error) for r in fetch_urls(urls, transport=transport).collect()}
     assert got == {1: (200, None), 2: (503, "HTTP 503"), 3: (None, "timeout")}
+
+
+def test_endpoints_are_fetched_by_several_tasks_at_normalized_urls(spark):
+    # The transport answers with the number of its task; no request leaves the process.
+    def transport(url, timeout):
+        from pyspark import TaskContext
+
+        return 200, str(TaskContext.get().partitionId()), None
+
+    endpoints = spark.createDataFrame([(i, f"  HTTP://Feed.TEST/Path/{i} ") for i in range(40)], "endpoint_id long, base_url string").coalesce(1)
+    got = fetch_endpoints(endpoints, transport=transport, tasks=8).collect()
+    assert {(r.endpoint_id, r.request_url) for r in got} == {(i, f"http://feed.test/Path/{i}") for i in range(40)} and len(got) == 40
+    assert len({r.body for r in got}) == 8

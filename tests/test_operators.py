@@ -1,12 +1,10 @@
-"""Small operators: status join, melt, gapless ids, string helpers."""
+"""Small operators: status join, melt, rows before a key, string helpers."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tallyhouse.functions.strings import concat_strings, split_once
 from tallyhouse.operators.joins import join_status
-from tallyhouse.operators.keys import gapless_ids
+from tallyhouse.operators.keys import rows_before
 from tallyhouse.operators.reshape import conform, melt
 from tallyhouse.plans.dimensions import case_table
 
@@ -25,10 +23,11 @@ def test_status_join_is_case_sensitive(spark):
     assert [r.total for r in join_status(long, dim).collect()] == [2]
 
 
-def test_gapless_ids_follow_group_then_order_with_nulls_last(spark):
-    df = spark.createDataFrame([(2, "b"), (1, None), (1, "a"), (2, "a"), (None, "z")], "g int, p string")
-    got = [(r.id, r.g, r.p) for r in gapless_ids(df, ["g"], ["p"]).orderBy("id").collect()]
-    assert got == [(1, 1, "a"), (2, 1, None), (3, 2, "a"), (4, 2, "b"), (5, None, "z")]
+def test_rows_before_counts_smaller_keys_inside_and_across_blocks(spark):
+    keys = [-(2**31), -70000, -1, 0, 5, 65535, 65536, 65540, 2**31 - 1]
+    df = spark.createDataFrame([(k, i + 1) for i, k in enumerate(keys)] + [(None, 50)], "place int, n long").repartition(3)
+    got = {r.place: r.before for r in rows_before(df, "place", "n", "before").collect()}
+    assert got == {k: sum(range(1, i + 1)) for i, k in enumerate(keys)}
 
 
 def test_split_once_and_concat(spark):
@@ -43,12 +42,6 @@ def test_split_once_and_concat(spark):
     ]
 
 
-def test_gapless_ids_on_many_partitions_are_exactly_one_to_n(spark):
-    df = spark.range(0, 5000).select((F.col("id") % 37).alias("g"), F.col("id").alias("p")).repartition(13)
-    ids = sorted(r.id for r in gapless_ids(df, ["g"], ["p"]).collect())
-    assert ids == list(range(1, 5001))
-
-
 def test_conform_binds_by_name_and_casts(spark):
     df = spark.createDataFrame([("2020-08-05", 32, 7)], "tanggal string, kode_prov long, total long")
     out = conform(df, {"province_id": "kode_prov", "date": "tanggal"}, "province_id int, date date, total bigint")

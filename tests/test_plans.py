@@ -49,3 +49,10 @@ def test_feed_parsing_reads_only_the_columns_it_needs(spark, data_root):
     plan = _plan(feed.json_records(read_payloads(spark, f"{data_root}/sf0.001")))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "request_url" not in read_schema and "error" not in read_schema and "body" in read_schema
+
+
+def test_numbering_gathers_only_block_totals_in_one_task(spark, data_root):
+    recap = read_recap(spark, f"{data_root}/sf0.001")
+    lines = _plan(facts.monthly_district(recap)).splitlines()
+    gathered = [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert len(gathered) == 1 and "HashAggregate(keys=[_block" in gathered[0]
