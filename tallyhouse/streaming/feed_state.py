@@ -5,13 +5,15 @@ every request URL, the records of its counted response with the latest
 (fetched_at, payload_id); an older response arriving after a newer one changes
 nothing, a newer one replaces the URL's records (an empty one removes them).
 
-URLs are grouped into hash buckets.  A micro-batch reads the current rows of
-only the buckets its URLs fall in, decides the winner per URL with a grouped
-max, and writes one new table holding the new rows of those buckets plus a
-marker row per bucket (so a bucket can also become empty).  The current state
-of a bucket is its newest table.  Nothing earlier is rewritten or deleted, a
-batch's table is written once (a replayed batch finds it and skips), and
-:meth:`FeedState.compact` folds the tables when they pile up.
+A micro-batch writes one table with the records of the responses that became
+their URL's latest, and nothing else: what it writes follows the size of the
+batch, not of the state.  The current state of a URL is its newest response in
+all tables.  Nothing earlier is rewritten or deleted, a batch's table is written
+once (a replayed batch finds it and skips), and :meth:`FeedState.compact` folds
+the tables when they pile up.
+
+Rows are stored in the order of their URL's hash bucket, so that a batch with few
+URLs skips most of the state when it looks up what it replaces.
 
 Consumers that maintain aggregates get the rows a batch removed and added
 (``on_change``) before the state moves on, so totals of replaced responses are
@@ -26,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import Scratch
 from tallyhouse.schema import RECAP_COLUMNS, RECAP_SCHEMA
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed
-from tallyhouse.streaming.logs import batch_table, folded_table, live_paths, live_tables, batch_number
+from tallyhouse.streaming.logs import batch_number, batch_table, folded_table, live_paths, live_tables
 
 STATE_SCHEMA = T.StructType(
     [
@@ -42,9 +44,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("bucket", T.IntegerType()),
     ]
 )
-STORED_SCHEMA = T.StructType(
-    [*STATE_SCHEMA.fields, T.StructField("_marker", T.BooleanType()), T.StructField("_batch", T.LongType())]
-)
 PREFIX = "state"
 
 ChangeHandler = Callable[[DataFrame, DataFrame, int], None]
@@ -65,85 +64,70 @@ def response_rows(counted: DataFrame, buckets: int) -> DataFrame:
     )
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """``request_url`` and ``version`` (fetched_at, payload_id) of each URL's latest response."""
+    return rows.groupBy("request_url").agg(F.max(F.struct("fetched_at", "payload_id")).alias("version"))
+
+
 def best_per_url(rows: DataFrame) -> DataFrame:
     """Keep the rows of each URL's latest response (fetched_at, then payload_id)."""
-    winners = (
-        rows.groupBy("request_url")
-        .agg(F.max(F.struct("fetched_at", "payload_id")).alias("_v"))
-        .select("request_url", F.col("_v.payload_id").alias("payload_id"))
-    )
+    winners = latest_versions(rows).select("request_url", F.col("version.payload_id").alias("payload_id"))
     return rows.join(winners, ["request_url", "payload_id"], "left_semi")
 
 
 class FeedState:
-    """Latest counted response per URL, kept under ``root`` in ``buckets`` hash buckets.
-
-    A micro-batch writes the new rows of every bucket one of its URLs falls in,
-    so size ``buckets`` so that one bucket is a comfortable task (state size /
-    ~128 MB) and a typical batch touches a small share of them.
-    """
+    """Latest counted response per URL, kept under ``root``; its rows are ordered by ``buckets`` hash buckets."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.buckets = buckets
         self.store = TableStore(spark, root)
 
-    def _stored(self) -> DataFrame:
-        paths = live_paths(self.store, PREFIX)
-        if not paths:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths)
-
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """Current state rows (one response per URL), optionally of some buckets only."""
-        stored = self._stored()
-        if buckets is not None:
-            stored = stored.where(F.col("bucket").isin(buckets))
-        newest = stored.where(F.col("_marker")).groupBy("bucket").agg(F.max("_batch").alias("_batch"))
-        return stored.where(~F.col("_marker")).join(newest, ["bucket", "_batch"], "left_semi").select(
-            *STATE_SCHEMA.fieldNames()
-        )
+        paths = live_paths(self.store, PREFIX)
+        if not paths:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        stored = self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
+        return best_per_url(stored if buckets is None else stored.where(F.col("bucket").isin(buckets)))
 
     def records(self) -> DataFrame:
         """The staged records of the state, in the 20 staged columns."""
         return self.read().where(F.col("record_index").isNotNull()).select(*RECAP_COLUMNS)
 
-    def _write(self, name: str, rows: DataFrame, buckets: list[int], batch_id: int) -> None:
-        markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields if f.name != "bucket"], "bucket"
-        )
-        out = rows.withColumn("_marker", F.lit(False)).unionByName(markers.withColumn("_marker", F.lit(True)))
-        self.store.replace(name, out.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+    def _write(self, name: str, rows: DataFrame) -> None:
+        self.store.replace(name, rows.select(*STATE_SCHEMA.fieldNames()).sortWithinPartitions("bucket"))
 
     def apply(self, batch: DataFrame, batch_id: int, on_change: ChangeHandler | None = None) -> None:
         """Fold one micro-batch of stored responses into the state (once per batch id)."""
         name = batch_table(PREFIX, batch_id)
         if self.store.exists(name):
             return
-        incoming = materialize(response_rows(feed.counted(batch), self.buckets))
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = materialize(self.read(touched))
-        held = current.select("request_url", "payload_id").distinct()
-        # a response the state already holds must not be counted twice
-        fresh = incoming.join(held, ["request_url", "payload_id"], "left_anti")
-        merged = materialize(best_per_url(current.unionByName(fresh)))
-        if on_change is not None:
-            kept = merged.select("request_url", "payload_id").distinct()
-            removed = current.join(kept, ["request_url", "payload_id"], "left_anti")
-            added = fresh.join(kept, ["request_url", "payload_id"], "left_semi")
-            on_change(removed, added, batch_id)
-        self._write(name, merged, touched, batch_id)
+        with Scratch(self.spark) as scratch:
+            incoming = scratch.materialize(response_rows(feed.counted(batch), self.buckets))
+            touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = self.read(touched)
+            held = latest_versions(current).withColumnRenamed("version", "held")
+            # an older response, or one that the state already holds, changes nothing
+            newer = (
+                latest_versions(incoming)
+                .join(held, "request_url", "left")
+                .where(F.col("held").isNull() | (F.col("version") > F.col("held")))
+                .select("request_url", F.col("version.payload_id").alias("payload_id"))
+            )
+            added = scratch.materialize(incoming.join(newer, ["request_url", "payload_id"], "left_semi"))
+            if on_change is not None:
+                replaced = added.select("request_url").distinct()
+                on_change(scratch.materialize(current.join(replaced, "request_url", "left_semi")), added, batch_id)
+            self._write(name, added)
 
     def compact(self) -> str | None:
         """Fold the state's batch tables into one table; later batches keep their own tables."""
         batches = [n for n in live_tables(self.store, PREFIX) if n.split("/")[-1].startswith("batch-")]
         if not batches:
             return None
-        upto = max(batch_number(n) for n in batches)
-        current = materialize(self.read())
-        present = [r.bucket for r in current.select("bucket").distinct().collect()]
-        name = folded_table(PREFIX, upto)
-        self._write(name, current, present, upto)
+        name = folded_table(PREFIX, max(batch_number(n) for n in batches))
+        self._write(name, self.read().repartition("bucket"))
         return name

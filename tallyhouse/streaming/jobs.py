@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.dates import is_valid_day, month_of_day_text, try_report_day
 from tallyhouse.functions.measures import measure_columns
 from tallyhouse.operators.reshape import stack_measures
-from tallyhouse.plans.feed_reports import split_valid_days, upsert_staged
+from tallyhouse.plans.feed_reports import split_valid_days
 from tallyhouse.schema import PAYLOAD_SCHEMA, RECAP_COLUMNS, RECAP_SCHEMA
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed
@@ -211,10 +211,9 @@ def totals_result(store: TableStore, grain: str) -> DataFrame:
     )
 
 
-def upserted_result(recap: DataFrame, state: FeedState) -> tuple[DataFrame, DataFrame]:
-    """(staged table merged with the state's records, rejected records with an invalid day)."""
-    usable, rejected = split_valid_days(state.records())
-    return upsert_staged(recap, usable), rejected
+def rejected_result(state: FeedState) -> DataFrame:
+    """Records of the latest responses whose report day is invalid; the merged copy leaves them out."""
+    return split_valid_days(state.records())[1]
 
 
 # -- merging the stream into a copy of the staged table ---------------------------------------

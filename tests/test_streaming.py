@@ -91,6 +91,20 @@ def test_replayed_batch_changes_nothing(spark, shuffled_files):
     assert len(store.tables_under("deltas")) == 1
 
 
+def test_batch_writes_only_responses_that_became_the_latest(spark, shuffled_files):
+    _, payloads = shuffled_files
+    root = tempfile.mkdtemp(prefix="tallyhouse-small-batch-")
+    state, store = FeedState(spark, root, buckets=4), TableStore(spark, root)
+    latest = feed.latest_counted(payloads).select("payload_id").orderBy("payload_id").limit(3)
+    few = payloads.join(latest, "payload_id", "left_semi")
+    state.apply(payloads.join(latest, "payload_id", "left_anti"), 0)
+    state.apply(few, 1)
+    state.apply(payloads, 2)
+    assert store.read("state/batch-000000001").select("payload_id").distinct().count() == 3
+    assert store.read("state/batch-000000002").count() == 0
+    assert _rows(state.records()) == _rows(feed.staged_records(payloads))
+
+
 def test_stream_upsert_equals_batch_upsert(spark, data_root, shuffled_files):
     folder, payloads = shuffled_files
     root = tempfile.mkdtemp(prefix="tallyhouse-upsert-")
@@ -98,8 +112,9 @@ def test_stream_upsert_equals_batch_upsert(spark, data_root, shuffled_files):
     recap = read_recap(spark, f"{data_root}/sf0.001")
     streams.start_staged_copy(recap, root + "/base")
     streams.upsert_stream(_source(spark, folder, 2), FeedState(spark, root, 4), root + "/base", store, root + "/ck")
-    merged, _ = feed_reports.merged_recap(recap, payloads)
+    merged, rejected = feed_reports.merged_recap(recap, payloads)
     assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(merged)
+    assert _rows(streams.rejected_result(FeedState(spark, root, 4))) == _rows(rejected)
     assert streams.compact_overrides(store) is not None
     assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(merged)
 
