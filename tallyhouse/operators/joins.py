@@ -10,17 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on status rows that may be broadcast: a staged table has far fewer columns.
-MAX_STATUS_ROWS = 10_000
-
 
 def join_status(long: DataFrame, statuses: DataFrame, on: str = "status_detail") -> DataFrame:
-    """Inner, case-sensitive equi-join of ``long`` to the status dimension, adding its ``id`` as ``case_id``.
+    """Inner, case-sensitive equi-join of ``long`` to the status dimension, adding ``case_id`` and ``status_name``.
 
-    Rows whose ``on`` value is not a status are dropped.  The dimension is
-    broadcast to every task after checking it holds at most ``MAX_STATUS_ROWS``
-    rows; a larger one is joined with an ordinary shuffle join instead.
+    Rows whose ``on`` value is not a status are dropped.
     """
-    dim = statuses.select(F.col(on), F.col("id").cast("int").alias("case_id"))
-    small = dim.limit(MAX_STATUS_ROWS + 1).count() <= MAX_STATUS_ROWS
-    return long.join(F.broadcast(dim) if small else dim, on, "inner")
+    return long.join(F.broadcast(statuses.select(on, F.col("id").cast("int").alias("case_id"), "status_name")), on, "inner")

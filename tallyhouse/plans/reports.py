@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import checked_day_text, is_valid_day, month_of_day_text, parse_report_day
 from tallyhouse.functions.measures import measure_columns, status_rows
+from tallyhouse.operators.joins import join_status
 from tallyhouse.operators.materialize import materialize
-from tallyhouse.operators.reshape import stack_measures, unpivot_measures
+from tallyhouse.operators.reshape import melt, stack_measures, unpivot_measures
 from tallyhouse.plans import facts as fx
+from tallyhouse.plans.dimensions import case_table
 
 
 def unpivot_staged(recap: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
@@ -171,21 +173,13 @@ def rollup_reconciliation(recap: DataFrame) -> DataFrame:
 
 def yearly_family_totals(recap: DataFrame) -> DataFrame:
     """Yearly province totals rolled up from status details to their family (the status name)."""
-    statuses = status_rows(recap.columns)
-    ms = [detail for _, _, detail in statuses]
-    families: dict[str, list[str]] = {}
-    for _, name, detail in statuses:
-        families.setdefault(name, []).append(detail)
-    wide = fx.wide_totals(recap, fx.YEARLY_PROVINCE, ms)
-    args = []
-    for name, details in families.items():
-        total = F.lit(0).cast("bigint")
-        for d in details:
-            total = total + F.col(d)
-        args += [F.lit(name), total]
-    return wide.select(
-        "province_id", "year", F.stack(F.lit(len(families)), *args).alias("status_name", "total")
-    ).select("province_id", "status_name", "year", "total")
+    ms = measure_columns(recap.columns)
+    long = melt(fx.wide_totals(recap, fx.YEARLY_PROVINCE, ms), ["province_id", "year"], ms)
+    return (
+        join_status(long, case_table(recap))
+        .groupBy("province_id", "status_name", "year")
+        .agg(F.sum("total").alias("total"))
+    )
 
 
 def negative_corrections(recap: DataFrame) -> DataFrame:
