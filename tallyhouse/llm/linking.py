@@ -74,31 +74,32 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, sets: Callable[[pd.Serie
 def tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Similar pairs of a row marked ``left`` and one that is not, less those that earlier pairs imply.
 
-    Rows marked ``linked`` count as connected from the start.
+    Rows marked ``linked`` count as connected from the start.  Only sets that can be similar are compared: those of
+    about the same size, which lie next to each other, and not yet connected.
     """
-    ids, items, is_left, linked = (tile[c].to_numpy() for c in ("id", "items", "left", "linked"))
-    right = [k for k in np.flatnonzero(~is_left.astype(bool)) if len(items[k])]
+    ids, node = np.unique(tile["id"].to_numpy(), return_inverse=True)
+    items, is_left, linked = tile["items"].to_numpy(), tile["left"].to_numpy(bool), tile["linked"].to_numpy(bool)
+    sizes = np.array([len(x) for x in items], np.int64)
+    group = np.arange(len(ids))
+    group[node[linked]] = node[linked][:1]
+    right = np.flatnonzero(~is_left & (sizes > 0))
+    right = right[np.argsort(sizes[right], kind="stable")]
+    lengths, others = sizes[right], node[right]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    everything = np.concatenate([items[k] for k in right]) if len(right) else np.empty(0)
     found: list[tuple] = []
-    if right:
-        sizes = np.array([len(items[k]) for k in right])
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        everything, others = np.concatenate([items[k] for k in right]), ids[right]
-        connected = others[linked[right].astype(bool)]
-        group = {i: connected[0] for i in connected}
-
-        def root(i):
-            while group.setdefault(i, i) != i:
-                i = group[i]
-            return i
-
-        for k in np.flatnonzero(is_left.astype(bool)):
-            own = items[k]
-            if not len(own):
-                continue
-            at = np.minimum(np.searchsorted(own, everything), len(own) - 1)
-            common = np.add.reduceat((own[at] == everything).astype(np.int32), starts)
-            for j in others[100 * common >= percent * (len(own) + sizes - common)]:
-                if root(ids[k]) != root(j):
-                    group[root(ids[k])] = root(j)
-                    found.append((ids[k], j))
+    for k in np.flatnonzero(is_left & (sizes > 0)):
+        own, size, me = items[k], sizes[k], node[k]
+        low, high = np.searchsorted(lengths, -(-size * percent // 100)), np.searchsorted(lengths, size * 100 // percent, side="right")
+        apart = group[others[low:high]] != group[me]
+        if not apart.any():
+            continue
+        near, n = others[low:high][apart], lengths[low:high][apart]
+        theirs = everything[ends[low] : ends[high]][np.repeat(apart, lengths[low:high])]
+        at = np.minimum(np.searchsorted(own, theirs), size - 1)
+        common = np.add.reduceat((own[at] == theirs).astype(np.int32), np.cumsum(n) - n)
+        for other in near[100 * common >= percent * (size + n - common)]:
+            if group[other] != group[me]:
+                group[group == group[other]] = group[me]
+                found.append((ids[me], ids[other]))
     return pd.DataFrame(found, columns=["a", "b"], dtype=tile["id"].dtype)
