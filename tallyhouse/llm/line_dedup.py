@@ -1,9 +1,9 @@
 """Removing lines that repeat, exactly or nearly, across documents.
 
-A line is the set of its runs of nine characters, A-Z lower-cased.  MinHash signatures of
-40 values in bands of 4 bring similar lines together: of pairs at Jaccard
-similarity 0.8 a band in ten agrees in 99.5 of 100 cases, at 0.9 practically
-always.  Candidates are confirmed on their full sets, and one line of each group of
+A line is the set of its runs of five characters, A-Z lower-cased; a shorter line is
+one run.  MinHash signatures of 40 values in bands of 4 bring similar lines together:
+of pairs at Jaccard similarity 0.8 a band in ten agrees in 99.5 of 100 cases, at 0.9
+practically always.  Candidates are confirmed on their full sets, and one line of each group of
 linked lines stays: the first by document and place.
 """
 
@@ -20,15 +20,15 @@ from pyspark.sql.types import StringType
 
 from tallyhouse.llm.components import components
 from tallyhouse.llm.linking import confirmed_links
-from tallyhouse.llm.words import chunks, let, line_shingles, mix, signatures
+from tallyhouse.llm.words import WORD, chunks, let, line_shingles, mix, signatures
 from tallyhouse.operators.materialize import materialize
 
-SHINGLE = 9
+SHINGLE = 5
 BANDS, ROWS = 10, 4
 
 
 def line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every line with a shingle: its document and number, a hash of its text, and its band keys."""
+    """For every line that is not blank: its document and number, a hash of its text, and its band keys."""
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1).to_pandas()
         for first, last, data, offsets in chunks(texts):
@@ -98,7 +98,7 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, their numbers in ``removed`` and how many in ``n_removed``.
 
     Of each group of lines linked by similarity ``percent`` / 100 or more, the first by ``doc_id`` and place stays.
-    Lines of fewer than nine characters, blank ones among them, carry structure rather than content and always stay.
+    Blank lines carry structure rather than content and always stay.
     A null text stays null, and so does everything in a row without ``doc_id``.  Rows with one ``doc_id`` are one
     document and lose the same lines.
     """
@@ -115,8 +115,8 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` without repeated lines, other columns unchanged.
 
-    A document that lost lines and has none of nine characters or more left is dropped: all it said stands elsewhere.
+    A document that lost lines and has only blank ones left is dropped: all it said stands elsewhere.
     """
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
-    left = dedup_lines(rows, **settings).where((F.col("n_removed") == 0) | F.col("text").rlike(rf"[^\n]{{{SHINGLE}}}"))
+    left = dedup_lines(rows, **settings).where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return left.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])

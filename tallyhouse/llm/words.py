@@ -49,7 +49,7 @@ _known_powers: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2^64; kept for the next call."""
-    if len(_known_powers.get(base, ())) < n:
+    if len(_known_powers.get(base, ())) < max(n, 1):
         out = np.full(n, base, np.uint64)
         out[:1] = 1
         _known_powers[base] = np.cumprod(out, dtype=np.uint64)
@@ -143,6 +143,8 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int) -> np.n
 def line_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """Hashes of every run of ``size`` characters (A-Z lower-cased) inside each line of joined texts.
 
+    A line with fewer characters is one run; a line of white space only has none.
+
     Returns the hashes, the index of each line's first run (and the end), each line's text and its number there.
     """
     newline = np.flatnonzero(data == 10)
@@ -151,15 +153,16 @@ def line_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
     document = np.searchsorted(offsets, starts, side="right") - 1
     line = np.arange(len(starts)) - np.searchsorted(starts, offsets[document])
     letters = np.flatnonzero((data & 0xC0) != 0x80)  # where characters begin
-    ends = np.append(starts[1:], len(data))
+    ends = np.append(starts[1:], len(data))[: len(starts)]
     ends = ends - ((ends > 0) & (data[ends - 1] == 10)) if len(data) else ends
     first, last = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
-    runs = np.maximum(last - first - size + 1, 0)
+    words = np.concatenate([[0], np.cumsum(~_Bytes.white[data])])
+    runs = np.where(words[ends] > words[starts], np.maximum(last - first - size + 1, 1), 0)
     at = np.concatenate([[0], np.cumsum(runs)]).astype(np.int64)
     begin = np.repeat(first - at[:-1], runs) + np.arange(at[-1])
     letters = np.append(letters, len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_Bytes.weight[_Bytes.lower[data]] * _powers(_BASE, len(data)), out=sums[1:])
     back = _powers(pow(_BASE, -1, 1 << 64), len(data))
-    here = letters[begin]
-    return mix((sums[letters[begin + size]] - sums[here]) * back[here]), at, document, line
+    here, end = letters[begin], letters[np.minimum(begin + size, np.repeat(last, runs))]
+    return mix((sums[end] - sums[here]) * back[here]), at, document, line

@@ -78,16 +78,24 @@ def test_repeated_lines_equal_brute_force(spark):
     where, sets = defaultdict(list), {}
     for d, t in enumerate(texts):
         for n, line in enumerate((t or "").split("\n")):
-            if len(line) >= 9:
+            if line.strip():
                 where[d, n] = line
-                sets[d, n] = {line[k : k + 9] for k in range(len(line) - 8)}
+                sets[d, n] = {line[k : k + 5] for k in range(max(1, len(line) - 4))}
     dropped = {k for k, first in groups(sets, 80).items() if k != first}
     got = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
     assert {(d, n) for d, r in got.items() for n in r.removed} == dropped
-    assert got[0].text == "\n".join([lines[0], lines[1], "}"]) and got[3].text is None and got[None].text == lines[0]
+    assert got[0].text == "\n".join([lines[0], lines[1], "}"]) and got[1].removed == [0, 2] and got[3].text is None and got[None].text == lines[0]
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
 
 
+def test_short_lines_and_lines_with_a_changed_word_repeat(spark):
+    line = "the grey heron waits beside the old mill pond at dawn"
+    texts = [f"Les.\n{line}\n  \n      ", f"les.\n{line.replace('grey', 'gray')}\n  \n      \nLe", "Les."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.dedup_lines(docs).collect()} == {0: [], 1: [0, 1], 2: [0]}
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).collect()} == {0, 1}
+
+
 def test_token_counts_equal_the_library(docs):
     from tokenizers import Tokenizer
 
