@@ -2,10 +2,9 @@
 
 An item can start anywhere in a document, so documents are compared in windows as
 long as the item.  Only windows that share a run of five words with some item are
-looked at; each gets a 64-bit SimHash of its words.  Fingerprints are cut into one
-block more than the search radius, so any two within the radius agree in a whole
-block, and a join on blocks finds them all.  What it finds is confirmed by the
-similarity of the five-word shingles, each weighted by its number of occurrences.
+looked at.  A window similar to an item shares most of its runs, and so at least one of
+its few rarest, whichever words were changed: windows and items that share one of those
+are compared by their five-word shingles, each weighted by its number of occurrences.
 
 Words are runs of letters and digits in lower case: changed punctuation or capitals
 hide nothing.
@@ -13,14 +12,13 @@ hide nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.words import let
 from tallyhouse.operators.materialize import materialize
 
 SHINGLE = 5
-RADIUS = 11  # of 64 bits; windows with one word in forty changed differ by 5 bits, by over 11 once in a thousand times
 
 
 def plain_words(text: Column) -> Column:
@@ -37,27 +35,6 @@ def shingles(words: Column) -> Column:
     return let(words, runs)
 
 
-def fingerprint(words: Column) -> Column:
-    """SimHash: a bit is set when it is set in the hashes of more than half of the words."""
-
-    def bits(hashes: Column) -> Column:
-        def bit(i: Column) -> Column:
-            ones = F.filter(hashes, lambda h: F.call_function("getbit", h, i) == 1)
-            return F.when(2 * F.size(ones) > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))
-
-        return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(63)), bit), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
-
-    return let(F.transform(words, lambda w: F.xxhash64(w)), bits)
-
-
-def blocks(print_: Column, radius: int) -> Column:
-    """The fingerprint cut into ``radius`` + 1 blocks, each with its number."""
-    n = radius + 1
-    edges = [64 * i // n for i in range(n + 1)]
-    cut = [F.shiftrightunsigned(print_, a).bitwiseAND(F.lit((1 << b - a) - 1)) for a, b in zip(edges, edges[1:])]
-    return F.array(*[F.struct(F.lit(i).alias("block"), c.alias("bits")) for i, c in enumerate(cut)])
-
-
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity of two arrays in which an item weighs as much as it occurs."""
 
@@ -68,7 +45,20 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = RADIUS) -> DataFrame:
+def rare_runs(items: DataFrame, similarity: float) -> DataFrame:
+    """The runs (``run``) of each ``item`` of which every window at ``similarity`` or more has at least one.
+
+    Such a window shares at least that part of the item's runs, so all but the rest can be left out, and one more has
+    to stay.  Those that the fewest items have stay.
+    """
+    runs = items.select("item", "n_words", F.explode("item").alias("run"))
+    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    needed = F.ceil(F.size("item") * F.lit(similarity) - 1e-9)
+    place = F.row_number().over(Window.partitionBy("item", "n_words").orderBy("n", "run"))
+    return runs.join(common, "run").withColumn("place", place).where(F.col("place") <= F.size("item") - needed + 1).select("item", "n_words", "run").distinct()
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row for each document and benchmark item that it holds: the most similar window, the first on a tie.
 
     Columns: ``doc_id``, ``item_id``, ``start`` (words before the window), ``n_words`` and ``similarity``.  Texts that
@@ -76,7 +66,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     are searched each for itself and reported together.
     """
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    items = materialize(items.select("item_id", F.size("words").alias("n_words"), shingles(F.col("words")).alias("item"), fingerprint(F.col("words")).alias("print")))
+    items = materialize(items.select("item_id", F.size("words").alias("n_words"), shingles(F.col("words")).alias("item")).distinct())
     runs = materialize(items.select("n_words", F.posexplode("item").alias("offset", "run")).distinct())
 
     seen = docs.select("doc_id", F.posexplode(shingles(plain_words(F.col("text")))).alias("at", "run"))
@@ -85,14 +75,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     texts = docs.select("doc_id", "text").join(starts.select("doc_id").distinct(), "doc_id", "left_semi")
     listed = texts.select("doc_id", plain_words(F.col("text")).alias("words")).join(starts, "doc_id")
     cut = listed.select("doc_id", "start", "n_words", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("words")).where(F.size("words") > 0)
-    windows = materialize(cut.select("doc_id", "start", "n_words", shingles(F.col("words")).alias("window"), fingerprint(F.col("words")).alias("seen")))
-
-    left = windows.select("seen", "n_words").distinct().select("seen", "n_words", F.explode(blocks(F.col("seen"), radius)).alias("b"))
-    right = items.select("item_id", "n_words", "item", "print", F.explode(blocks(F.col("print"), radius)).alias("b"))
-    near = left.join(right, ["n_words", "b"]).where(F.bit_count(F.col("seen").bitwiseXOR(F.col("print"))) <= radius)
-    near = near.select("seen", "n_words", "item_id", "item").distinct()
-    scored = windows.join(near, ["seen", "n_words"]).withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
-    best = scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("s"), "n_words")).alias("w"))
+    windows = materialize(cut.select("doc_id", "start", "n_words", shingles(F.col("words")).alias("window")))
+
+    rare = rare_runs(items.select("item", "n_words").distinct(), similarity)
+    known = windows.select("window", "n_words").distinct().select("window", "n_words", F.explode(F.array_distinct("window")).alias("run"))
+    near = known.join(rare, ["n_words", "run"]).select("window", "n_words", "item").distinct()
+    near = near.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= similarity)
+    scored = windows.join(near, ["window", "n_words"]).join(items, ["item", "n_words"])
+    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("s"), "n_words")).alias("w"))
     return best.select("doc_id", "item_id", (-F.col("w.s")).alias("start"), "w.n_words", "w.similarity")
 
 

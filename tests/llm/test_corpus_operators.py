@@ -156,6 +156,25 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_cut_or_changed_at_either_end_are_found(spark):
+    def weighted(a, b):
+        a, b = (Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in (a, b))
+        return (a & b).total() / (a | b).total()
+
+    items = {i: prose(100 + i, 15 + i % 45).split() for i in range(90)}
+    texts, wanted = [], set()
+    for i, words in items.items():
+        for k in range(1, 8):
+            other = prose(1000 + 10 * i + k, k).split()
+            for window in (words[:-k] + other, other + words[k:], words[:-k]):
+                if weighted(window, words) >= 0.8:
+                    wanted.add((len(texts), i))
+                texts.append(" ".join(window))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()} == wanted
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     r = random.Random(3)
     rows = [(i, " ".join(["w"] * r.randint(0, 90)), r.choice(["a", "b", "c", None]), 1) for i in range(1500)]
