@@ -89,12 +89,15 @@ def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def revealing_terms(found: DataFrame, threshold: float = 0.9, support: int = 5, reach: int = 80) -> DataFrame:
+def revealing_terms(found: DataFrame, threshold: float = 0.9, chance: float = 0.05, reach: int = 80) -> DataFrame:
     """The ``term`` of every term that discloses at least ``threshold`` of some entity's information.
 
     ``found`` has each ``text`` with its ``base`` spans.  A term goes with an entity when it stands within ``reach``
-    characters of it.  Mentions with the same surroundings, as copies of a text have them, count once, and a pair
-    needs ``support`` mentions, below which a coincidence looks like a disclosure.
+    characters of it.  Mentions with the same surroundings, as copies of a text have them, count once.
+
+    Few joint mentions can be a coincidence.  A pair counts when terms as frequent as this one, spread at random, would
+    be expected to stand as often beside the entity in fewer than ``chance`` cases.  Two joint mentions are enough for
+    a rare term in all but tiny corpora; one never is, since some rare term stands beside every address.
     """
     mentions = found.where(F.size("base") > 0).select("text", F.explode("base").alias("s"))
     before = F.substring("text", F.greatest(F.col("s.start") - reach, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(reach)))
@@ -104,26 +107,40 @@ def revealing_terms(found: DataFrame, threshold: float = 0.9, support: int = 5,
         F.xxhash64(F.right(before, F.lit(30)), F.left(after, F.lit(30))).alias("place"),
         F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", before, after), F.lit(TERM), F.lit(0))).alias("terms"),
     )
-    places = near.select("entity", "place").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= support)
-    pairs = near.select("entity", "place", F.explode("terms").alias("term")).distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    pairs = materialize(pairs.where(F.col("n_both") >= support).join(places, "entity"))
+    near = materialize(near.groupBy("entity", "place").agg(F.max("terms").alias("terms")))
+    places = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.sum(F.size("terms")).alias("n_near"))
+    pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
+    pairs = materialize(pairs.where("n_both > 1").join(places, "entity"))
 
-    words = found.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
-    uses = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    uses = found.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
     total = found.agg(F.sum(F.regexp_count("text", F.lit(TERM))).alias("n_all"))
+    counts = uses.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_uses"))
+    scored = pairs.join(counts, "term").join(F.broadcast(total)).withColumn("n_term", F.greatest("n_uses", "n_both"))
     information = F.log(F.col("n_all") / F.col("n_entity"))
     shared = F.log(F.col("n_all") * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
-    return pairs.join(uses, "term").join(F.broadcast(total)).where(shared >= threshold * information).select("term").distinct()
+    return scored.where((shared >= threshold * information) & (coincidences() < chance)).select("term").distinct()
+
+
+def coincidences() -> Column:
+    """How many terms used ``n_term`` times would stand ``n_both`` times or more beside the entity by chance, at most.
+
+    There are at most ``n_all`` / ``n_term`` such terms; Chernoff's bound limits the probability for each.
+    """
+    k, n = F.col("n_both"), F.col("n_term")
+    q = F.least(F.col("n_near") / F.col("n_all"), F.lit(0.999))
+    rest = F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - q)))).otherwise(0.0)
+    probability = F.when(k > n * q, F.exp(-(k * F.log(k / (n * q)) + rest))).otherwise(1.0)
+    return F.col("n_all") / n * probability
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 5) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.9, chance: float = 0.05) -> DataFrame:
     """``docs`` with ``base`` (spans found by pattern) and ``spans`` (with those of revealing terms, kind ``term``).
 
     Columns of these names are replaced.  A null text counts as empty.  Rows with one ``doc_id`` look for the terms of
     all of them.
     """
     found = docs.withColumn("base", personal_spans(F.coalesce("text", F.lit(""))))
-    terms = materialize(revealing_terms(found.select(F.coalesce("text", F.lit("")).alias("text"), "base"), threshold, support))
+    terms = materialize(revealing_terms(found.select(F.coalesce("text", F.lit("")).alias("text"), "base"), threshold, chance))
     words = docs.select(F.col("doc_id").alias("_id"), F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
     own = words.join(terms, "term", "left_semi").groupBy("_id").agg(F.array_join(F.collect_set("term"), "|").alias("_terms"))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("_terms"), F.lit(r")(?![\p{L}\p{N}])"))

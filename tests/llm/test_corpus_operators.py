@@ -144,6 +144,20 @@ def test_terms_that_reveal_an_address_are_masked(spark):
     assert got[20] == "[term] was here" and "[email]" in got[0] and "Zorbleth" not in got[0] and got[21] == rows[-1][1]
 
 
+def test_terms_beside_an_address_used_twice_are_masked(spark):
+    # made-up people; the words around them are drawn from many, as in a large corpus
+    r = random.Random(8)
+    words = ["".join(r.choice("abcdeilmnorst") for _ in range(3)) for _ in range(400)]
+
+    def text(n):
+        return " ".join(r.choice(words) for _ in range(n))
+
+    rows = [(i, f"{text(30)} Zorbleth writes from z@mail.test to {text(30)}") for i in range(2)]
+    rows += [(2, "Zorbleth was here"), *((i, text(20_000) + " writes from" * 5) for i in range(3, 23))]
+    got = {r.doc_id: r.text for r in disclosure.remove_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got[2] == "[term] was here" and got[0] == rows[0][1].replace("Zorbleth", "[term]").replace("z@mail.test", "[email]") and got[3] == rows[3][1]
+
+
 def test_benchmark_items_are_found_inside_documents(spark):
     item = prose(9, 40)
     edited = item.split()
