@@ -89,11 +89,20 @@ def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def term_uses(found: DataFrame) -> DataFrame:
+    """Every use of a ``term``, with a hash of its ``place``: itself and up to four terms on either side."""
+
+    def uses(terms: Column) -> Column:
+        return F.transform(terms, lambda x, i: F.struct(x.alias("term"), F.xxhash64(x, F.slice(terms, F.greatest(i - 3, F.lit(1)), F.lit(9))).alias("place")))
+
+    return found.select(F.inline(let(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), uses)))
+
+
 def revealing_terms(found: DataFrame, threshold: float = 0.9, chance: float = 0.05, reach: int = 80) -> DataFrame:
     """The ``term`` of every term that discloses at least ``threshold`` of some entity's information.
 
     ``found`` has each ``text`` with its ``base`` spans.  A term goes with an entity when it stands within ``reach``
-    characters of it.  Mentions with the same surroundings, as copies of a text have them, count once.
+    characters of it.  Mentions and uses with the same surroundings, as copies of a text have them, count once.
 
     Few joint mentions can be a coincidence.  A pair counts when terms as frequent as this one, spread at random, would
     be expected to stand as often beside the entity in fewer than ``chance`` cases.  Two joint mentions are enough for
@@ -112,9 +121,9 @@ def revealing_terms(found: DataFrame, threshold: float = 0.9, chance: float = 0.
     pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
     pairs = materialize(pairs.where("n_both > 1").join(places, "entity"))
 
-    uses = found.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
-    total = found.agg(F.sum(F.regexp_count("text", F.lit(TERM))).alias("n_all"))
-    counts = uses.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_uses"))
+    uses = term_uses(found)
+    total = uses.agg(F.approx_count_distinct("place", 0.02).alias("n_all"))
+    counts = uses.join(pairs.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_uses"))
     scored = pairs.join(counts, "term").join(F.broadcast(total)).withColumn("n_term", F.greatest("n_uses", "n_both"))
     information = F.log(F.col("n_all") / F.col("n_entity"))
     shared = F.log(F.col("n_all") * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))

@@ -158,6 +158,16 @@ def test_terms_beside_an_address_used_twice_are_masked(spark):
     assert got[2] == "[term] was here" and got[0] == rows[0][1].replace("Zorbleth", "[term]").replace("z@mail.test", "[email]") and got[3] == rows[3][1]
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_term(spark):
+    # made-up people
+    r = random.Random(9)
+    words = ["".join(r.choice("abcdeilmnorst") for _ in range(3)) for _ in range(400)]
+    texts = [" ".join(r.choice(words) for _ in range(30)) + f" Zorbleth z@mail.test {r.choice(words)} {r.choice(words)} {i}" for i in range(6)]
+    rows = [(i, t) for i, t in enumerate(texts * 300)] + [(9999, " ".join(r.choice(words) for _ in range(40_000)))]
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).where("doc_id < 6").collect()
+    assert all("Zorbleth" in [s.value for s in x.spans] for x in found)
+
+
 def test_benchmark_items_are_found_inside_documents(spark):
     item = prose(9, 40)
     edited = item.split()
