@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, disclosure, language, line_dedup, mixing, near_duplicates, quality, token_counts, url_trust
+from tallyhouse.llm import (
+    alignment,
+    decontamination,
+    disclosure,
+    language,
+    line_dedup,
+    manifest,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    token_counts,
+    url_trust,
+)
 from tallyhouse.sources.tables import open_table
 
 
@@ -72,3 +85,27 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, and where."""
     return decontamination.contaminated(open_table(spark, source_dir, "documents"), open_table(spark, source_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level encoding and of a piece model correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = open_table(spark, source_dir, "documents")
+    return alignment.align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A manifest of the documents, checked against a copy in which a seventh of them has one character more."""
+    docs = open_table(spark, source_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed = {"n_chars": F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    proofs = manifest.prove_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], "lang", "doc_id", claimed)
+    return proofs.withColumn("proof_sha256", F.sha2("siblings", 256)).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"
+    )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of up to 2048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(open_table(spark, source_dir, "documents"), vocabulary, 2048)
