@@ -11,27 +11,38 @@ steps, and is stored once per 65,536 leaves below it, so no key of the climb's j
 
 from __future__ import annotations
 
+import functools
 from hashlib import sha256
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import Scratch, materialize
 
 STEP = 8  # levels that one stored row covers
 SPREAD = 16  # a stored row serves at most 2^16 leaves
 
-CLIMB_SQL = """
+PATH = "array<struct<before:string,after:string>>"
+
+
+def fold_sql(path: str, digest: str) -> str:
+    """The digest that ``digest`` and its siblings on ``path`` lead to."""
+    return f"aggregate({path}, {digest}, (d, s) -> sha2(concat(s.before, d, s.after), 256))"
+
+
+def siblings_sql(path: str) -> str:
+    return f"unhex(array_join(transform({path}, s -> concat(s.before, s.after)), ''))"
+
+
+CLIMB_SQL = f"""
 WITH RECURSIVE climb (run, step, place, key, leaf, folded, siblings) AS (
-  SELECT run, 0, place, key, leaf, claimed, '' FROM {leaves}
+  SELECT run, 1, parent, key, digest, {fold_sql("path", "claimed")}, {siblings_sql("path")} FROM {{leaves}}
   UNION ALL
-  SELECT /*+ MERGE(n) */ c.run, c.step + 1, n.parent, c.key, c.leaf,
-         aggregate(n.path, c.folded, (d, s) -> sha2(concat(s.before, d, s.after), 256)),
-         concat(c.siblings, array_join(transform(n.path, s -> concat(s.before, s.after)), ''))
-  FROM climb c JOIN {nodes} n ON n.run = c.run AND n.step = c.step AND n.place = c.place
+  SELECT /*+ MERGE(n) */ c.run, c.step + 1, n.parent, c.key, c.leaf, {fold_sql("n.path", "c.folded")}, concat(c.siblings, {siblings_sql("n.path")})
+  FROM climb c JOIN {{nodes}} n ON n.run = c.run AND n.step = c.step AND n.place = c.place
 )
-SELECT run, key, leaf, folded, siblings FROM climb WHERE place = -1 LIMIT ALL
+SELECT run, key, leaf, folded, lower(hex(siblings)) AS siblings FROM climb WHERE place = -1 LIMIT ALL
 """
 
 
@@ -50,30 +61,27 @@ def climb_block(block: pd.DataFrame, levels: int) -> pd.DataFrame:
             j = i >> k
             path.append({"before": level[j - 1] if j % 2 else "", "after": "" if j % 2 else "".join(level[j + 1 : j + 2])})
         level = [sha256("".join(level[j : j + 2]).encode()).hexdigest() for j in range(0, len(level), 2)]
-    return pd.DataFrame({"run": block["run"], "place": block["place"], "n": block["n"], "path": paths, "top": level[0]})
+    return block.assign(path=paths, top=level[0])
 
 
 def climb_step(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For ``nodes`` (run, place, n nodes in the run, digest): their paths, and the nodes these lead to."""
-    levels = STEP
-    paths = materialize(
-        nodes.groupBy("run", F.shiftright("place", levels).alias("_block")).applyInPandas(
-            lambda block: climb_block(block, levels), "run long, place long, n long, path array<struct<before:string,after:string>>, top string"
-        )
-    )
+    """``nodes`` (run, place, n nodes in the run, digest, any others) with their paths, and the nodes these lead to."""
+    levels, kinds = STEP, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema)
+    blocks = nodes.groupBy("run", F.shiftright("place", levels).alias("_block"))
+    paths = materialize(blocks.applyInPandas(lambda block: climb_block(block, levels), f"{kinds}, path {PATH}, top string"))
     above = paths.where(F.col("place") % (1 << STEP) == 0).select(
         "run", F.shiftright("place", STEP).alias("place"), F.ceil(F.col("n") / (1 << STEP)).alias("n"), F.col("top").alias("digest")
     )
     return paths, above
 
 
-def number_leaves(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``leaves`` with ``run`` (their group's number) and ``place`` in it, and one row (run, group, n) per group.
+def number_leaves(leaves: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """``leaves`` (group, key, digest, any others) with ``run`` (their group's number) and ``place`` in it, and one row (run, group, n) per group.
 
     Leaves are stored in ranges of (group, key), so only the number of leaves per group and range is summed up.
     """
-    in_order = leaves.repartitionByRange("group", "key", "leaf").sortWithinPartitions("group", "key", "leaf")
-    stored = materialize(in_order.withColumn("_at", F.monotonically_increasing_id()))
+    in_order = leaves.repartitionByRange("group", "key", "digest").sortWithinPartitions("group", "key", "digest")
+    stored = scratch.materialize(in_order.withColumn("_at", F.monotonically_increasing_id()))
     part = F.shiftright("_at", 33)
     parts = stored.groupBy("group", part.alias("_part")).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = F.sum("_n").over(Window.partitionBy("group").orderBy("_part")) - F.col("_n")
@@ -82,17 +90,17 @@ def number_leaves(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = parts.select("group", "_part", (earlier - F.col("_first")).alias("_shift")).alias("p")
     parts = parts.join(groups.alias("g"), F.col("p.group").eqNullSafe(F.col("g.group"))).select("p.*", "run", "n")
     located = stored.alias("s").join(parts.alias("q"), F.col("s.group").eqNullSafe(F.col("q.group")) & (part == F.col("_part")))
-    return located.select("run", (F.col("_at") + F.col("_shift")).alias("place"), "n", "key", "leaf", "claimed"), groups
+    return located.select("run", (F.col("_at") + F.col("_shift")).alias("place"), "n", *[f"s.{c}" for c in leaves.columns if c != "group"]), groups
 
 
-def build_levels(leaves: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of a climb from any leaf to the root, and the groups with ``subroot`` and ``root``."""
+def upper_levels(nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that lead from ``nodes``, one step above the leaves, to the root; ``groups`` with their roots."""
     blocks = F.shiftright(F.col("n") - 1, SPREAD)  # the last block of leaves in a run
     sizes = groups.select("run", blocks.alias("last_block"))
-    stored, tops, nodes, step = [], [], leaves.select("run", "place", "n", F.col("leaf").alias("digest")), 0
-    largest = groups.agg(F.max("n")).head()[0] or 0
-    while largest:
-        tops.append(nodes.where("n = 1").select("run", F.lit(step).alias("step"), F.col("digest").alias("subroot")))
+    stored, subroots, step = [], [], 1
+    largest = -(-groups.agg(F.max("n")).head()[0] >> STEP)
+    while True:
+        subroots.append(nodes.where("n = 1").select("run", F.lit(step).alias("step"), F.col("digest").alias("subroot")))
         if largest == 1:
             break
         paths, above = climb_step(nodes.where("n > 1"))
@@ -103,30 +111,22 @@ def build_levels(leaves: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataF
             rows = rows.join(sizes, "run").withColumn("place", F.explode(F.sequence(F.shiftleft("place", over), end))).drop("last_block")
         stored.append(rows.withColumn("parent", F.shiftright("place", STEP if over <= -STEP else 0)))
         nodes, largest, step = above, -(-largest >> STEP), step + 1
-    if not tops:
-        return None, groups.select("*", F.lit("").alias("subroot"), F.lit("").alias("root"))
+    groups = materialize(groups.join(functools.reduce(DataFrame.unionByName, subroots), "run"))
 
-    subroots = tops[0]
-    for t in tops[1:]:
-        subroots = subroots.unionByName(t)
-    groups = materialize(groups.join(subroots, "run"))
     # the groups' roots are the leaves of one more run, whose paths are joined into one per group
-    ways = groups.select("run", F.col("run").alias("place"), F.array().cast("array<struct<before:string,after:string>>").alias("path"))
-    n = groups.count()
-    nodes = groups.select(F.lit(0).cast("long").alias("run"), F.col("run").alias("place"), F.lit(n).cast("long").alias("n"), F.col("subroot").alias("digest"))
+    n, zero = groups.count(), F.lit(0).cast("long")
+    ways = groups.select("run", F.col("run").alias("place"), F.array().cast(PATH).alias("path"))
+    nodes = groups.select(zero.alias("run"), F.col("run").alias("place"), F.lit(n).cast("long").alias("n"), F.col("subroot").alias("digest"))
     while n > 1:
         paths, nodes = climb_step(nodes)
         ways = ways.join(paths.select("place", F.col("path").alias("_next")), "place").select(
             "run", F.shiftright("place", STEP).alias("place"), F.concat("path", "_next").alias("path")
         )
         n = -(-n >> STEP)
-    root = nodes.select("digest").head()[0]
     last = groups.join(ways.select("run", "path"), "run").select(
-        "run", "step", F.explode(F.sequence(F.lit(0).cast("long"), blocks)).alias("place"), "path", F.lit(-1).cast("long").alias("parent")
+        "run", "step", F.explode(F.sequence(zero, blocks)).alias("place"), "path", F.lit(-1).cast("long").alias("parent")
     )
-    for rows in stored:
-        last = last.unionByName(rows)
-    return materialize(last), groups.withColumn("root", F.lit(root))
+    return materialize(functools.reduce(DataFrame.unionByName, stored, last)), groups.withColumn("root", F.lit(nodes.select("digest").head()[0]))
 
 
 def prove_rows(docs: DataFrame, columns: list[str], group: str, key: str, claimed: dict[str, Column] | None = None) -> DataFrame:
@@ -139,15 +139,19 @@ def prove_rows(docs: DataFrame, columns: list[str], group: str, key: str, claime
     A null group is a group, before all others; null keys come first in their group.  Rows with one key are ordered by
     their digests, and equal rows are leaves each for itself.  Without rows there is nothing to prove.
     """
+    spark = docs.sparkSession
     now = [(claimed or {}).get(c, F.col(c)) for c in columns]
-    leaves = docs.select(F.col(group).alias("group"), F.col(key).alias("key"), digest([F.col(c) for c in columns]).alias("leaf"), digest(now).alias("claimed"))
-    numbered, groups = number_leaves(materialize(leaves))
-    numbered = materialize(numbered)
-    nodes, groups = build_levels(numbered, groups)
-    if nodes is None:
-        names = ("leaf", "subroot", "root", "siblings", "folded_root")
-        return leaves.select(F.col("key").alias(key), *[F.lit("").alias(n) for n in names], F.lit(True).alias("verified"))
-    climbed = docs.sparkSession.sql(CLIMB_SQL, leaves=numbered, nodes=nodes)
+    with Scratch(spark) as scratch:
+        leaves = docs.select(
+            F.col(group).alias("group"), F.col(key).alias("key"), digest([F.col(c) for c in columns]).alias("digest"), digest(now).alias("claimed")
+        )
+        numbered, groups = number_leaves(scratch.materialize(leaves), scratch)
+        paths, above = climb_step(numbered)
+    if groups.isEmpty():
+        outputs = "leaf string, subroot string, root string, siblings string, folded_root string, verified boolean"
+        return spark.createDataFrame([], f"`{key}` {leaves.schema['key'].dataType.simpleString()}, {outputs}")
+    nodes, groups = upper_levels(above, groups)
+    climbed = spark.sql(CLIMB_SQL, leaves=paths.withColumn("parent", F.shiftright("place", STEP)), nodes=nodes)
     return climbed.join(groups.select("run", "subroot", "root"), "run").select(
         F.col("key").alias(key), "leaf", "subroot", "root", "siblings", F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified")
     )
