@@ -22,6 +22,7 @@ from tallyhouse.operators.materialize import Scratch, materialize
 
 STEP = 8  # levels that one stored row covers
 SPREAD = 16  # a stored row serves at most 2^16 leaves
+BROADCAST_ROWS = 1 << 16  # a stored row takes about a kilobyte, so up to 64 MB are sent to every executor
 
 PATH = "array<struct<before:string,after:string>>"
 
@@ -35,11 +36,12 @@ def siblings_sql(path: str) -> str:
     return f"unhex(array_join(transform({path}, s -> concat(s.before, s.after)), ''))"
 
 
+# {leaves} and {nodes} are tables; JOIN is the way to join the nodes.
 CLIMB_SQL = f"""
 WITH RECURSIVE climb (run, step, place, key, leaf, folded, siblings) AS (
   SELECT run, 1, parent, key, digest, {fold_sql("path", "claimed")}, {siblings_sql("path")} FROM {{leaves}}
   UNION ALL
-  SELECT /*+ MERGE(n) */ c.run, c.step + 1, n.parent, c.key, c.leaf, {fold_sql("n.path", "c.folded")}, concat(c.siblings, {siblings_sql("n.path")})
+  SELECT /*+ JOIN(n) */ c.run, c.step + 1, n.parent, c.key, c.leaf, {fold_sql("n.path", "c.folded")}, concat(c.siblings, {siblings_sql("n.path")})
   FROM climb c JOIN {{nodes}} n ON n.run = c.run AND n.step = c.step AND n.place = c.place
 )
 SELECT run, key, leaf, folded, lower(hex(siblings)) AS siblings FROM climb WHERE place = -1 LIMIT ALL
@@ -151,7 +153,8 @@ def prove_rows(docs: DataFrame, columns: list[str], group: str, key: str, claime
         outputs = "leaf string, subroot string, root string, siblings string, folded_root string, verified boolean"
         return spark.createDataFrame([], f"`{key}` {leaves.schema['key'].dataType.simpleString()}, {outputs}")
     nodes, groups = upper_levels(above, groups)
-    climbed = spark.sql(CLIMB_SQL, leaves=paths.withColumn("parent", F.shiftright("place", STEP)), nodes=nodes)
+    sql = CLIMB_SQL.replace("JOIN(n)", "BROADCAST(n)" if nodes.count() <= BROADCAST_ROWS else "MERGE(n)")
+    climbed = spark.sql(sql, leaves=paths.withColumn("parent", F.shiftright("place", STEP)), nodes=nodes)
     return climbed.join(groups.select("run", "subroot", "root"), "run").select(
         F.col("key").alias(key), "leaf", "subroot", "root", "siblings", F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified")
     )

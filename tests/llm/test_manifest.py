@@ -62,6 +62,7 @@ def test_proofs_equal_a_plain_tree(spark, sizes):
 def test_high_trees_store_one_row_per_block_of_leaves(spark, monkeypatch):
     monkeypatch.setattr(manifest, "STEP", 2)
     monkeypatch.setattr(manifest, "SPREAD", 4)
+    monkeypatch.setattr(manifest, "BROADCAST_ROWS", 0)
     rows = rows_of({"a": 700, "b": 65, "c": 64, "d": 17, "e": 3})
     docs = spark.createDataFrame(rows, "id long, kind string, text string")
     got = manifest.prove_rows(docs, COLUMNS, "kind", "id").collect()
