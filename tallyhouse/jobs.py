@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.materialize import Scratch, materialize
-from tallyhouse.plans import analytics, dimensions, facts, feed_reports, incremental, place_codes, quality, reports, warehouse
+from tallyhouse.plans import analytics, dimensions, facts, feed_reports, history, incremental, place_codes, quality, reports, warehouse
 from tallyhouse.schema import RECAP_SCHEMA
 from tallyhouse.session import fresh_dir
 from tallyhouse.sinks.files import read_csv, write_csv
@@ -21,6 +21,7 @@ from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed, http
 from tallyhouse.sources.tables import open_table, read_payloads, read_recap, read_staged, table_path
 from tallyhouse.streaming import jobs as streams
+from tallyhouse.streaming import outages
 from tallyhouse.streaming.feed_state import FeedState
 
 
@@ -180,6 +181,16 @@ def replay_fetch_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_reports.replay_fetch_batches(read_payloads(spark, source_dir))
 
 
+def report_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every polled report with the time it was valid."""
+    return history.report_history(open_table(spark, source_dir, "recap_polls"))
+
+
+def nowcast_recent_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final totals of the polled reports of recent days, estimated from how earlier ones grew."""
+    return history.nowcast(materialize(report_history(spark, source_dir)))
+
+
 def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write clean and quarantined feed records to two tables; return the quarantine."""
     store = _store(spark, "quarantine")
@@ -338,6 +349,13 @@ def stream_upsert_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.staged_copy_result(spark, root + "/base", store)
 
 
+def stream_feed_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each polled endpoint stopped delivering usable responses and when it recovered."""
+    root, store = _stream_dirs(spark, "stream-outages")
+    outages.track_outages(streams.stream_source(spark, table_path(source_dir, "recap_polls")), store, root + "/checkpoint")
+    return outages.outages_result(store)
+
+
 # -- further reports --------------------------------------------------------------------------
 def district_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.district_name_history(read_recap(spark, source_dir))

@@ -38,7 +38,7 @@ def payload_errors(payloads: DataFrame) -> DataFrame:
 
 def schema_drift_report(payloads: DataFrame) -> DataFrame:
     """Every key found in the records of counted responses: how many records and responses hold it."""
-    recs = feed.counted(payloads).select("payload_id", F.explode("content").alias("_rec"))
+    recs = feed.counted(payloads, feed.content_values).select("payload_id", F.explode("content").alias("_rec"))
     keys = recs.select(
         "payload_id", F.explode(F.map_keys(F.try_variant_get("_rec", "$", "map<string,variant>"))).alias("key_name")
     )

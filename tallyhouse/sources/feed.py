@@ -9,9 +9,8 @@ record with the keys of the staged table.  Values are read strictly by key name:
 * name and day keys must hold JSON strings; other values give null;
 * missing keys give null, extra keys are ignored, Unicode escapes are decoded.
 
-Each record becomes a value of Spark's ``VARIANT`` type, which keeps the JSON type
-of every value, so the checks above are plain column expressions evaluated on the
-executors; no Python runs per record.
+A body is parsed once, straight into typed records.  Integers need no further check, because the parser takes nothing
+else for them; texts stay ``VARIANT`` values, which keep their JSON type, until they are read.  No Python runs per record.
 """
 
 from __future__ import annotations
@@ -26,26 +25,43 @@ from tallyhouse.schema import RECAP_COLUMNS, RECAP_TEXT_COLUMNS
 OUTCOMES = ("ok", "empty", "invalid_body", "http_error", "timeout")
 
 
-def content_array(body: Column) -> Column:
-    """``data.content`` of a JSON object body as ``array<variant>``; null when absent or not an array.
+# One record as parsed.
+RECORD = "struct<" + ", ".join(f"{c}: {'variant' if c in RECAP_TEXT_COLUMNS else 'bigint'}" for c in RECAP_COLUMNS) + ">"
+
+
+def envelope_content(body: Column, record_type: str) -> Column:
+    """``data.content`` of a JSON object body as an array of ``record_type``; null when absent or not such an array.
 
     The body is read as the only element of an array: text behind the object, or a second object, makes it invalid.
-    Only records become variants, so a body may be larger than one variant can be.  A record that repeats a key has
-    no variant and turns null by itself; the other records of its response stay.
     """
+    envelopes = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<data:struct<content:array<{record_type}>>>>")
+    return F.when(F.size(envelopes) == 1, F.get(envelopes, F.lit(0))["data"]["content"])
 
-    def content(record_type: str) -> Column:
-        envelopes = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<data:struct<content:array<{record_type}>>>>")
-        return F.when(F.size(envelopes) == 1, F.get(envelopes, F.lit(0))["data"]["content"])
 
-    return F.coalesce(content("variant"), F.transform(content("string"), F.try_parse_json))
+def content_array(body: Column) -> Column:
+    """``data.content`` as typed records; of a key that a record repeats, the last value counts.
 
+    An array that also holds something other than objects is read again value by value, which makes those elements
+    records without values; there, a record that repeats a key has none either.
+    """
+    return F.coalesce(envelope_content(body, RECORD), F.transform(envelope_content(body, "variant"), lambda v: F.struct(
+        *[F.try_variant_get(v, f"$.{c}", "variant").alias(c) if c in RECAP_TEXT_COLUMNS else integer_value(v, c).alias(c) for c in RECAP_COLUMNS]
+    )))
 
-def with_content(payloads: DataFrame) -> DataFrame:
-    """Add ``content``: the record array of a status-200 response, else null."""
-    return spread(payloads, "payload_id").withColumn(
-        "content", F.when(F.col("http_status") == 200, content_array(F.col("body")))
-    )
+
+def content_values(body: Column) -> Column:
+    """``data.content`` as an array of ``VARIANT`` values with all their keys, known or not."""
+    return F.coalesce(envelope_content(body, "variant"), F.transform(envelope_content(body, "string"), F.try_parse_json))
+
+
+def with_content(payloads: DataFrame, parse=content_array) -> DataFrame:
+    """Add ``content``: the record array of a status-200 response, else null.
+
+    The array is handed on by ``explode``: the optimizer copies plain expressions into every filter and column that
+    uses them, and each copy would parse the body again.
+    """
+    content = F.when(F.col("http_status") == 200, parse(F.col("body")))
+    return spread(payloads, "payload_id").select("*", F.explode(F.array(content)).alias("content"))
 
 
 def outcome(http_status: Column, content: Column) -> Column:
@@ -65,9 +81,9 @@ def classify(payloads: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", outcome(F.col("http_status"), F.col("content")))
 
 
-def counted(payloads: DataFrame) -> DataFrame:
+def counted(payloads: DataFrame, parse=content_array) -> DataFrame:
     """Counted responses (status 200 with a record array), with ``content``."""
-    return with_content(payloads).where(F.col("content").isNotNull())
+    return with_content(payloads, parse).where(F.col("content").isNotNull())
 
 
 def latest_ids(responses: DataFrame, earliest: bool = False) -> DataFrame:
@@ -89,18 +105,19 @@ def latest_counted(payloads: DataFrame, earliest: bool = False) -> DataFrame:
     return c.join(ids, "payload_id", "left_semi")
 
 
-def record_value(rec: Column, key: str, text: bool) -> Column:
-    """One key of a record, null unless it holds a JSON integer (codes, counts) or a JSON string (text)."""
-    value = F.variant_get(rec, f"$.{key}", "variant")
-    kind = F.schema_of_variant(value)
-    if text:
-        return F.when(kind == "STRING", F.variant_get(rec, f"$.{key}", "string"))
-    return F.when(kind == "BIGINT", F.variant_get(rec, f"$.{key}", "bigint"))
+def integer_value(value: Column, key: str) -> Column:
+    """One key of a ``VARIANT`` object, null unless it holds a JSON integer."""
+    found = F.try_variant_get(value, f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(found) == "BIGINT", F.try_variant_get(found, "$", "bigint"))
 
 
 def record_columns(rec: Column) -> list[Column]:
-    """The 20 staged columns read from one record, in staged-table order."""
-    return [record_value(rec, c, c in RECAP_TEXT_COLUMNS).alias(c) for c in RECAP_COLUMNS]
+    """The 20 staged columns of one parsed record, in staged-table order; a text that is not a JSON string is null."""
+
+    def text(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    return [(text(rec[c]) if c in RECAP_TEXT_COLUMNS else rec[c]).alias(c) for c in RECAP_COLUMNS]
 
 
 def explode_records(responses: DataFrame, keep: tuple[str, ...] = ("payload_id",)) -> DataFrame:

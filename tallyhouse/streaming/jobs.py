@@ -48,7 +48,8 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_to_end(stream_writer, checkpoint: str) -> None:
+    """Process everything that has arrived, then stop; the next call goes on from ``checkpoint``."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -56,7 +57,7 @@ def _run(stream_writer, checkpoint: str) -> None:
 # -- parsed records into an exactly-once file sink ------------------------------------------
 def records_to_sink(source: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Stream every record of every counted response into a Parquet file sink."""
-    _run(feed.json_records(source).writeStream.format("parquet").option("path", out_dir), checkpoint)
+    run_to_end(feed.json_records(source).writeStream.format("parquet").option("path", out_dir), checkpoint)
 
 
 def records_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def fetch_health_to_log(source: DataFrame, store: TableStore, checkpoint: str) -
         )
         store.replace(name, counts)
 
-    _run(source.writeStream.foreachBatch(write), checkpoint)
+    run_to_end(source.writeStream.foreachBatch(write), checkpoint)
 
 
 def _read_health(store: TableStore) -> DataFrame:
@@ -157,7 +158,7 @@ def state_with_totals(source: DataFrame, state: FeedState, store: TableStore, ch
 
         state.apply(batch, batch_id, on_change=log if grains else None)
 
-    _run(source.writeStream.foreachBatch(apply), checkpoint)
+    run_to_end(source.writeStream.foreachBatch(apply), checkpoint)
 
 
 def _live_delta_tables(store: TableStore) -> list[str]:
@@ -273,7 +274,7 @@ def upsert_stream(source: DataFrame, state: FeedState, base_path: str, store: Ta
         )
         store.replace(override_name, rebuilt.unionByName(markers).withColumn("_batch", F.lit(batch_id)))
 
-    _run(source.writeStream.foreachBatch(apply), checkpoint)
+    run_to_end(source.writeStream.foreachBatch(apply), checkpoint)
 
 
 OVERRIDE_SCHEMA = T.StructType(

@@ -46,6 +46,24 @@ def test_values_are_read_strictly_by_key(spark):
     assert second.record_index == 1 and second.kode_kab is None  # not an object
 
 
+def test_repeated_keys_and_elements_that_are_no_records(spark):
+    record = json.dumps(RECORD)
+    repeated = record.replace('"kode_prov"', '"kode_kab": 3299, "kode_prov"')
+    bodies = [_body([]).replace("[]", "[" + ", ".join(x) + "]") for x in ([repeated, record], [record, json.dumps(record), "[1]", "null"])]
+    rows = feed.json_records(_payloads(spark, [(i, 10, "u", 1, 200, b) for i, b in enumerate(bodies)])).collect()
+    assert [(r.payload_id, r.record_index, r.kode_kab, r.nama_prov) for r in rows] == [
+        (0, 0, 3299, "North"), (0, 1, 3201, "North"), (1, 0, 3201, "North"), (1, 1, None, None), (1, 2, None, None), (1, 3, None, None)
+    ]
+
+
+def test_a_body_is_parsed_once(spark, data_root):
+    from tallyhouse.sources.tables import read_payloads
+
+    plan = feed.json_records(read_payloads(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    typed = [line for line in plan.splitlines() if "from_json" in line]
+    assert len(typed) == 1 and "Generate" in typed[0]
+
+
 @pytest.mark.parametrize(
     "status,body,outcome",
     [
