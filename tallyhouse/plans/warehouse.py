@@ -2,16 +2,17 @@
 
 Tables are written through :class:`~tallyhouse.sinks.store.TableStore`, so each
 table is replaced or appended atomically.  The full refresh computes and
-validates every table before it writes any of them, and can record its progress
-so that a restarted run skips the tables it already wrote.
+validates every table before it writes any of them, and shows readers all of
+them at once.
 """
 
 from __future__ import annotations
 
-import json
+import functools
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.materialize import Scratch, materialize
@@ -21,7 +22,7 @@ from tallyhouse.plans import facts as fx
 from tallyhouse.plans import reports as report_sql
 from tallyhouse.plans.dimensions import case_table, district_table, province_table
 from tallyhouse.plans.feed_reports import split_valid_days, upsert_staged
-from tallyhouse.schema import CASE_TABLE_SCHEMA, MAX_NAME_LENGTH, RECAP_SCHEMA, SPECS, WAREHOUSE_SPECS
+from tallyhouse.schema import CASE_TABLE_SCHEMA, FACT_SPECS, MAX_NAME_LENGTH, RECAP_SCHEMA, SPECS, WAREHOUSE_SPECS
 from tallyhouse.sinks.files import write_csv
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources import feed
@@ -161,12 +162,41 @@ class ValidationError(RuntimeError):
     """The warehouse tables would break a key, not-null or length rule; nothing was written."""
 
 
+def without_gapless_ids(tables: Mapping[str, DataFrame]) -> list[str]:
+    """Names of the tables whose ``id`` is not exactly 1 to the number of rows, each once.
+
+    Grouping a fact by its id would shuffle all its rows.  Instead the number of ids, a sum and an exclusive or of
+    their hashes are compared with those of the wanted numbers, which takes one pass over each.
+    """
+
+    def summed(wanted: Column) -> list[Column]:
+        hashed = F.when(wanted, F.xxhash64("id"))
+        return [F.count(hashed), F.coalesce(F.sum(hashed.bitwiseAND(0x7FFFFFFF)), F.lit(0)), F.coalesce(F.bit_xor(hashed), F.lit(0))]
+
+    if not tables:
+        return []
+    sums = F.array(F.count(F.lit(1)), *summed(F.col("id").isNotNull())).alias("s")
+    parts = [df.select(F.col("id").cast("long")).agg(sums).select(F.lit(n).alias("n"), "s") for n, df in tables.items()]
+    found = {r.n: r.s for r in functools.reduce(DataFrame.unionByName, parts).collect()}
+    spark = next(iter(tables.values())).sparkSession
+    numbers = spark.range(1, max(s[0] for s in found.values()) + 1)
+    wanted = numbers.agg(*[F.array(*summed(F.col("id") <= s[0])) for s in found.values()]).head()
+    return [n for (n, s), w in zip(found.items(), wanted) if s[1:] != w]
+
+
 def check(tables: Mapping[str, DataFrame]) -> None:
-    """Raise :class:`ValidationError` when any rule is broken (the report has one row per rule)."""
-    broken = [r for r in violations(tables).where(F.col("violations") > 0).collect()]
-    if broken:
-        detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in broken)
-        raise ValidationError(f"warehouse validation failed, nothing written ({detail})")
+    """Raise :class:`ValidationError` when any rule is broken (the report has one row per rule).
+
+    Facts have no rule but their key, so a fact with gapless ids needs no report.
+    """
+    suspects = without_gapless_ids({n: df for n, df in tables.items() if SPECS[n] in FACT_SPECS})
+    reported = {n: df for n, df in tables.items() if SPECS[n] not in FACT_SPECS or n in suspects}
+    broken = violations(reported).where(F.col("violations") > 0).collect()
+    detail = [f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in broken]
+    # ids can also be all different and still leave gaps
+    detail += [f"{n}.id has gaps" for n in suspects if n not in {r.table_name for r in broken}]
+    if detail:
+        raise ValidationError(f"warehouse validation failed, nothing written ({', '.join(detail)})")
 
 
 # -- full refresh -------------------------------------------------------------------------
@@ -185,29 +215,28 @@ def warehouse_tables(recap: DataFrame, keep=materialize) -> dict[str, DataFrame]
 def refresh_warehouse(payloads: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Stage the latest counted response per URL and rebuild all eight warehouse tables.
 
-    Staged rows with an invalid report day are set aside.  Every table is
-    computed and validated before anything is written; a broken rule raises
-    :class:`ValidationError` and leaves all tables untouched.  With ``run_id``
-    progress is recorded per table, so a restarted run with the same id skips
-    the tables already written and redoes the rest; tables are replaced
-    atomically, so a stop in the middle of a write leaves no partial table.
+    Staged rows with an invalid report day are set aside.  Every table is computed and validated before any is
+    written; a broken rule raises :class:`ValidationError`.  Readers get all new tables at once when the last is
+    written, and until then, or if the run stops, the earlier ones.
+
+    A run that stopped can be started again with its ``run_id``: it keeps the rows it has staged, also when new
+    responses have arrived since, and the tables it has written, and does the rest.  A finished run changes nothing.
     """
+    run = store.for_run(run_id or uuid.uuid4().hex)
     with Scratch(payloads.sparkSession) as scratch:
-        staged = scratch.materialize(
-            feed.staged_records(payloads).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA])
-        )
-        usable, rejected = split_valid_days(staged)
-        tables = warehouse_tables(usable, keep=scratch.materialize)
-        check(tables)
-        outputs = {STAGED_RECAP: usable, REJECTED_RECORDS: rejected, **tables}
-        for name, df in outputs.items():
-            marker = f"_runs/{run_id}/{name.replace('/', '__')}.done" if run_id else None
-            if marker and store.read_mark(marker) is not None:
-                continue
-            path = store.replace(name, df)
-            if marker:
-                store.mark(marker, json.dumps({"table": name, "segment": path}))
-    return row_counts(store, [spec.name for spec in WAREHOUSE_SPECS])
+        if not run.wrote(STAGED_RECAP):
+            staged = scratch.materialize(feed.staged_records(payloads).select(*[F.col(f.name).cast(f.dataType) for f in RECAP_SCHEMA]))
+            usable, rejected = split_valid_days(staged)
+            run.replace(REJECTED_RECORDS, rejected)
+            run.replace(STAGED_RECAP, usable)
+        missing = [spec.name for spec in WAREHOUSE_SPECS if not run.wrote(spec.name)]
+        if missing:
+            tables = warehouse_tables(run.read(STAGED_RECAP, RECAP_SCHEMA), keep=scratch.materialize)
+            check(tables)
+            for name in missing:
+                run.replace(name, tables[name])
+        run.release([REJECTED_RECORDS, STAGED_RECAP, *[spec.name for spec in WAREHOUSE_SPECS]])
+    return row_counts(run, [spec.name for spec in WAREHOUSE_SPECS])
 
 
 UNMERGED_RECAP = "staging/recap_unmerged"

@@ -9,6 +9,10 @@ commits a write as what it is: a reader never sees a half-written table or a
 replacement beside what it replaces, a failed or killed write leaves the table as
 it was, and rerunning a write is safe.
 
+Tables that belong together are written by one run (:meth:`TableStore.for_run`).  Its segments carry the run's name and
+stay invisible until one marker file releases them all at once, so readers see either the earlier set of tables or the
+new one, wherever a run stops.
+
 Superseded segments are left in place (nothing here deletes data it did not
 create in the same call); removing them is a retention decision for the
 operator, like vacuuming a table format.
@@ -19,6 +23,7 @@ works on a local disk, HDFS or an object store mounted as a Hadoop file system.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
@@ -26,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_SEGMENT = re.compile(r"^(base|more)-(\d{9})-[0-9a-f]+$")
+_SEGMENT = re.compile(r"^(base|more)-(\d{9})-[0-9a-f]+(?:-run-(\w+))?$")
 
 
 @dataclass(frozen=True)
@@ -34,13 +39,19 @@ class Segment:
     sequence: int
     path: str
     base: bool
+    run: str | None = None
+
+
+class OvertakenRun(RuntimeError):
+    """Another load has replaced a table since the run wrote it, so releasing the run would mix the two."""
 
 
 class TableStore:
-    """Named Parquet tables below ``root``."""
+    """Named Parquet tables below ``root``; with ``run``, as that run writes and sees them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
         self.spark = spark
+        self.run = run
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -53,8 +64,29 @@ class TableStore:
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def for_run(self, run_id: str) -> TableStore:
+        """The same tables as seen by one run, whose writes others see after :meth:`release`."""
+        return TableStore(self.spark, self.root, hashlib.sha256(run_id.encode()).hexdigest()[:16])
+
+    def wrote(self, name: str) -> bool:
+        """Whether this run has committed the table."""
+        return any(s.run == self.run for s in self.segments(name))
+
+    def release(self, names: list[str]) -> None:
+        """Show all that this run wrote to every reader, by creating one file; ``names`` are the tables it wrote."""
+        if self._released(self.run):
+            return
+        for name in names:
+            last = self.segments(name)[-1]
+            if last.run != self.run:
+                raise OvertakenRun(f"table {name!r} was replaced after the run wrote it; start a new run")
+        self.mark(f"_released/{self.run}")
+
+    def _released(self, run: str) -> bool:
+        return self._exists(f"{self.root}/_released/{run}")
+
     def segments(self, name: str) -> list[Segment]:
-        """Committed segments of a table, oldest first."""
+        """Committed and visible segments of a table, oldest first."""
         folder = self._Path(self.table_dir(name))
         if not self._fs.exists(folder):
             return []
@@ -68,7 +100,9 @@ class TableStore:
             path = status.getPath().toString()
             if not self._exists(f"{path}/_SUCCESS"):
                 continue
-            out.append(Segment(int(m.group(2)), path, m.group(1) == "base"))
+            run = m.group(3)
+            if run is None or run == self.run or self._released(run):
+                out.append(Segment(int(m.group(2)), path, m.group(1) == "base", run))
         return sorted(out, key=lambda s: (s.sequence, s.path))
 
     def live_segments(self, name: str) -> list[Segment]:
@@ -115,7 +149,8 @@ class TableStore:
                 if m:
                     all_segs.append(int(m.group(2)))
         seq = max(all_segs, default=0) + 1
-        return f"{self.table_dir(name)}/{kind}-{seq:09d}-{uuid.uuid4().hex[:12]}"
+        owner = f"-run-{self.run}" if self.run else ""
+        return f"{self.table_dir(name)}/{kind}-{seq:09d}-{uuid.uuid4().hex[:12]}{owner}"
 
     def _write(self, name: str, df: DataFrame, base: bool) -> str:
         path = self._next_segment(name, "base" if base else "more")

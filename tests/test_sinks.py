@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import first_per_key
 from tallyhouse.plans import warehouse
-from tallyhouse.schema import PAYLOAD_SCHEMA, RECAP_SCHEMA
+from tallyhouse.schema import PAYLOAD_SCHEMA, RECAP_SCHEMA, WAREHOUSE_SPECS
 from tallyhouse.sinks.files import read_csv, write_csv
-from tallyhouse.sinks.store import TableStore
+from tallyhouse.sinks.store import OvertakenRun, TableStore
 from tests.conftest import golden_rows, recap_rows
 
 
@@ -135,6 +135,53 @@ def test_resumed_refresh_finishes_like_one_run(spark, store, monkeypatch):
     assert len(store.segments(warehouse.STAGED_RECAP)) == 1
 
 
+def test_readers_never_see_tables_of_two_runs(spark, store, monkeypatch):
+    names = [warehouse.STAGED_RECAP, warehouse.REJECTED_RECORDS, *[s.name for s in WAREHOUSE_SPECS]]
+
+    def seen():
+        return {n: sorted(map(str, store.read(n).collect())) for n in names}
+
+    old = _payload_rows(spark, {"u1": [_record()]})
+    new = _payload_rows(spark, {"u1": [_record(closecontact_dikarantina=5)], "u2": [_record(kode_kab=3202, kode_prov=33)]})
+    newest = _payload_rows(spark, {"u3": [_record(kode_kab=3203)]})
+    warehouse.refresh_warehouse(old, store)
+    before, real_replace = seen(), TableStore.replace
+    for stop in names[1], names[0], "province_table", "yearly_district":
+
+        def crash(self, name, df, stop=stop):
+            if name == stop:
+                raise RuntimeError("stopped")
+            return real_replace(self, name, df)
+
+        monkeypatch.setattr(TableStore, "replace", crash)
+        with pytest.raises(RuntimeError):
+            warehouse.refresh_warehouse(new, store, run_id="second")
+        assert seen() == before
+    monkeypatch.setattr(TableStore, "replace", real_replace)
+    warehouse.refresh_warehouse(newest, store, run_id="second")  # responses that came after the run had staged its rows
+    other = TableStore(spark, tempfile.mkdtemp(prefix="tallyhouse-store-"))
+    warehouse.refresh_warehouse(new, other)
+    assert seen() == {n: sorted(map(str, other.read(n).collect())) for n in names}
+
+
+def test_a_run_overtaken_by_another_is_not_released(spark, store):
+    run = store.for_run("slow")
+    run.replace("t", spark.range(2))
+    store.replace("t", spark.range(3))
+    with pytest.raises(OvertakenRun):
+        run.release(["t"])
+    assert store.read("t").count() == 3
+
+
+@pytest.mark.parametrize("ids,good", [([1, 2, 3], True), ([], True), ([1, 1, 3], False), ([1, 2, 4], False), ([1, 2, None], False), ([0, 1, 2], False), ([1, 2, 2, 3], False)])
+def test_facts_with_repeated_or_missing_ids_are_refused(spark, ids, good):
+    fact = spark.createDataFrame([(i, 1, 1, "2020", 0) for i in ids], "id long, province_id int, case_id int, year string, total long")
+    assert warehouse.without_gapless_ids({"yearly_province": fact}) == ([] if good else ["yearly_province"])
+    if not good:
+        with pytest.raises(warehouse.ValidationError):
+            warehouse.check({"yearly_province": fact, "case_table": spark.createDataFrame([(1, "a", "b")], "id int, status_name string, status_detail string")})
+
+
 def test_merge_rerun_changes_nothing(spark, store, golden):
     store.replace(warehouse.STAGED_RECAP, golden)
     payloads = _payload_rows(spark, {"u1": [_record(), _record(kode_kab=None)]})
