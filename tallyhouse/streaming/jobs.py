@@ -218,93 +218,84 @@ def rejected_result(state: FeedState) -> DataFrame:
 
 
 # -- merging the stream into a copy of the staged table ---------------------------------------
-def _month_key(tanggal) -> F.Column:
-    return F.when(is_valid_day(tanggal), month_of_day_text(tanggal)).otherwise(F.lit("none"))
+PLACE_DAY = ["_month", "_place_day"]
+PLACE_DAY_SCHEMA = "_month string, _place_day string"
 
 
-MONTHS_SCHEMA = "_month string"
+def _with_place_day(rows: DataFrame) -> DataFrame:
+    """``rows`` with their district-day as one text, null parts included, and its month, which decides where it is stored."""
+    month = F.when(is_valid_day("tanggal"), month_of_day_text("tanggal")).otherwise(F.lit("none"))
+    district_day = F.concat_ws("/", F.coalesce(F.col("kode_kab").cast("string"), F.lit("-")), F.coalesce("tanggal", F.lit("-")))
+    return rows.select(*RECAP_COLUMNS, month.alias("_month"), district_day.alias("_place_day"))
 
 
 def start_staged_copy(recap: DataFrame, base_path: str) -> None:
     """Write the staged table once, partitioned by report month, as the base of the merged copy."""
-    keyed = recap.select(*RECAP_COLUMNS, _month_key(F.col("tanggal")).alias("_month"))
-    keyed.write.mode("errorifexists").partitionBy("_month").parquet(base_path)
+    _with_place_day(recap).write.mode("errorifexists").partitionBy("_month").parquet(base_path)
 
 
 def upsert_stream(source: DataFrame, state: FeedState, base_path: str, store: TableStore, checkpoint: str) -> None:
-    """Merge streamed records into the staged copy, rewriting only the report months a batch touches.
-
-    A batch changes the state of some URLs; the months of the records it
-    removed and added are the only months whose merged rows can change.  Those
-    months are recorded under the batch id before the state moves on, then each
-    is rebuilt from its base partition and the state's records of that month
-    and written as the batch's override (with one marker row per month, so a
-    month can also become empty).  Both writes happen once per batch id, so a
-    batch replayed after a failure completes the same work.
+    """Merge streamed records into the staged copy, rewriting only the district-days a batch touches.
+
+    A batch changes the state of some URLs; only the district-days of records that it really changed can have other
+    merged rows.  These are recorded under the batch id before the state moves on.  Then their rows are taken from the
+    base and the state and written as the batch's override, with one marker row each, so a district-day can also
+    become empty.  Both writes happen once per batch id, so a batch replayed after a failure completes the same work.
     """
     spark = source.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        months_name = f"upsert-months/batch-{batch_id:09d}"
-        override_name = f"upsert-overrides/batch-{batch_id:09d}"
+        touched_name, override_name = f"upsert-touched/batch-{batch_id:09d}", f"upsert-overrides/batch-{batch_id:09d}"
 
-        def record_months(removed: DataFrame, added: DataFrame, bid: int) -> None:
-            if not store.exists(months_name):
-                rows = removed.unionByName(added).where(F.col("record_index").isNotNull())
-                store.replace(months_name, rows.select(_month_key(F.col("tanggal")).alias("_month")).distinct())
+        def record_touched(removed: DataFrame, added: DataFrame, bid: int) -> None:
+            if not store.exists(touched_name):
+                # a refetch mostly repeats what was there; only records that came or went count
+                rows = _signed(removed, -1).unionByName(_signed(added, 1)).groupBy(*RECAP_COLUMNS).agg(F.sum("_sign").alias("_n")).where("_n != 0")
+                store.replace(touched_name, _with_place_day(rows).select(*PLACE_DAY).distinct())
 
-        state.apply(batch, batch_id, on_change=record_months)
-        if store.exists(override_name) or not store.exists(months_name):
+        state.apply(batch, batch_id, on_change=record_touched)
+        if store.exists(override_name) or not store.exists(touched_name):
             return
-        months = store.read(months_name, MONTHS_SCHEMA)
-        usable, _ = split_valid_days(state.records())
-        usable = usable.withColumn("_month", _month_key(F.col("tanggal"))).join(months, "_month", "left_semi")
-        base = spark.read.parquet(base_path).join(months, "_month", "left_semi")
-        pairs = usable.where(F.col("kode_kab").isNotNull() & F.col("tanggal").isNotNull()).select(
-            "kode_kab", "tanggal"
-        ).distinct()
-        rebuilt = (
-            base.join(pairs, ["kode_kab", "tanggal"], "left_anti")
-            .select(*RECAP_COLUMNS, "_month")
-            .unionByName(usable.select(*RECAP_COLUMNS, "_month"))
-            .withColumn("_marker", F.lit(False))
-        )
-        markers = months.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RECAP_SCHEMA], "_month").withColumn(
-            "_marker", F.lit(True)
-        )
-        store.replace(override_name, rebuilt.unionByName(markers).withColumn("_batch", F.lit(batch_id)))
+        touched = store.read(touched_name, PLACE_DAY_SCHEMA)
+        usable = _with_place_day(split_valid_days(state.records())[0]).join(touched, PLACE_DAY, "left_semi")
+        base = spark.read.parquet(base_path).join(touched, PLACE_DAY, "left_semi")
+        # a record without district or day replaces nothing
+        pairs = usable.where("kode_kab is not null and tanggal is not null").select("kode_kab", "tanggal").distinct()
+        rebuilt = base.join(pairs, ["kode_kab", "tanggal"], "left_anti").select(*RECAP_COLUMNS, *PLACE_DAY).unionByName(usable)
+        markers = touched.withColumn("_marker", F.lit(True))
+        rows = rebuilt.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        store.replace(override_name, rows.withColumn("_batch", F.lit(batch_id).cast("long")))
 
     run_to_end(source.writeStream.foreachBatch(apply), checkpoint)
 
 
 OVERRIDE_SCHEMA = T.StructType(
-    [*RECAP_SCHEMA.fields, T.StructField("_month", T.StringType()), T.StructField("_marker", T.BooleanType()),
-     T.StructField("_batch", T.LongType())]
+    [*RECAP_SCHEMA.fields, *[T.StructField(c, T.StringType()) for c in PLACE_DAY], T.StructField("_marker", T.BooleanType()), T.StructField("_batch", T.LongType())]
 )
 
 
 def _current_overrides(store: TableStore) -> DataFrame:
-    """For every overridden month, the rows and marker of its newest override."""
+    """For every overridden district-day, the rows and marker of its newest override."""
     names = live_tables(store, "upsert-overrides")
     if not names:
         return store.spark.createDataFrame([], OVERRIDE_SCHEMA)
     overrides = store.spark.read.schema(OVERRIDE_SCHEMA).parquet(
         *[s.path for n in names for s in store.live_segments(n)]
     )
-    newest = overrides.where(F.col("_marker")).groupBy("_month").agg(F.max("_batch").alias("_batch"))
-    return overrides.join(newest, ["_month", "_batch"], "left_semi")
+    newest = overrides.where(F.col("_marker")).groupBy(*PLACE_DAY).agg(F.max("_batch").alias("_batch"))
+    return overrides.join(newest, [*PLACE_DAY, "_batch"], "left_semi")
 
 
 def staged_copy_result(spark: SparkSession, base_path: str, store: TableStore) -> DataFrame:
-    """The merged copy: for each month the newest override, else the base partition."""
+    """The merged copy: for each district-day the newest override, else the base's rows."""
     current = _current_overrides(store)
-    months = current.where(F.col("_marker")).select("_month")
-    base = spark.read.parquet(base_path).join(months, "_month", "left_anti")
+    touched = current.where(F.col("_marker")).select(*PLACE_DAY)
+    base = spark.read.parquet(base_path).join(touched, PLACE_DAY, "left_anti")
     return base.select(*RECAP_COLUMNS).unionByName(current.where(~F.col("_marker")).select(*RECAP_COLUMNS))
 
 
 def compact_overrides(store: TableStore) -> str | None:
-    """Fold the per-batch month overrides into one table holding each month's newest override.
+    """Fold the batches' overrides into one table holding each district-day's newest override.
 
     The folded table is named after the last batch it covers; later batches
     keep their own tables.  Nothing is deleted.

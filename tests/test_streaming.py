@@ -145,6 +145,30 @@ def test_stream_upsert_empties_a_month_whose_only_rows_were_replaced(spark):
     assert _rows(streams.staged_copy_result(spark, root + "/base", store)) == _rows(recap)
 
 
+def test_stream_upsert_writes_only_changed_district_days(spark):
+    import json
+    from datetime import datetime
+
+    from tallyhouse.schema import PAYLOAD_SCHEMA
+    from tests.conftest import recap_rows
+
+    root = tempfile.mkdtemp(prefix="tallyhouse-upsert-small-")
+    store, days = TableStore(spark, root), [f"2022-10-{d:02d}" for d in range(1, 31)]
+    recap = recap_rows(spark, [{"kode_kab": k, "kode_prov": 32, "tanggal": d} for k in range(3201, 3221) for d in days])
+    streams.start_staged_copy(recap, root + "/base")
+    # Made-up responses: one district's month, then the same month with one day revised and one withdrawn.
+    records = [{"kode_kab": 3201, "kode_prov": 32, "tanggal": d, "suspect_meninggal": 1} for d in days]
+    revised = [{**records[0], "suspect_meninggal": 2}, *records[1:-1]]
+    for i, content in enumerate((records, revised)):
+        body = json.dumps({"data": {"content": content}})
+        row = (i, 10, "u1", datetime(2022, 11, 1 + i), 200, body, None)
+        spark.createDataFrame([row], PAYLOAD_SCHEMA).write.parquet(f"{root}/arrivals/part-{i}")
+        streams.upsert_stream(_source(spark, root + "/arrivals"), FeedState(spark, root, 4), root + "/base", store, root + "/ck")
+    written = [store.read(n).where("not _marker").select("kode_kab", "tanggal", "suspect_meninggal").collect() for n in store.tables_under("upsert-overrides")]
+    assert len(written[0]) == 30 and {tuple(r) for r in written[1]} == {(3201, days[0], 2), (3201, days[-1], 0)}
+    assert streams.staged_copy_result(spark, root + "/base", store).count() == recap.count()
+
+
 def test_compacted_deltas_give_the_same_totals(spark, shuffled_files):
     folder, _ = shuffled_files
     root = tempfile.mkdtemp(prefix="tallyhouse-compact-")
