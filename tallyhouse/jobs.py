@@ -212,11 +212,11 @@ def upsert_staged_recap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_touched_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly district fact after a merge of the latest feed, with new totals for the touched months only."""
-    recap, store = read_recap(spark, source_dir), _store(spark, "monthly")
-    incremental.store_monthly_totals(store, recap)
+    store = _store(spark, "monthly")
+    incremental.store_by_month(store, read_recap(spark, source_dir))
     with Scratch(spark) as scratch:
         usable, _ = feed_reports.split_valid_days(scratch.materialize(feed.staged_records(read_payloads(spark, source_dir))))
-        incremental.refresh_touched_months(store, recap, usable)
+        incremental.refresh_touched_months(store, usable)
     return incremental.monthly_district(store)
 
 

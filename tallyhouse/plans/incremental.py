@@ -1,9 +1,10 @@
 """Following a merge of feed records into the staged table without rebuilding every fact.
 
 A merge only changes the months its records fall in: every replaced staged row
-shares its (district, day) with a delivered record.  Monthly district totals are
-stored once; after a merge the totals of the touched months are computed and added
-as a new version, and readers take the newest version of each month.  Ids are
+shares its (district, day) with a delivered record.  The staged table is stored with a
+folder for each month, so a merge reads the touched months and no others.  Monthly
+district totals are stored once; after a merge the totals of the touched months are
+computed and added as a new version, and readers take the newest version of each month.  Ids are
 numbered over the whole (small) fact when it is read.
 
 Databases that hold copies of the facts can follow with the list of changed rows.
@@ -21,6 +22,7 @@ from tallyhouse.plans import feed_reports
 from tallyhouse.plans.feed_reports import upsert_staged
 from tallyhouse.sinks.store import TableStore
 
+BY_MONTH = "staging/recap_by_month"
 MONTHLY_TOTALS = "totals/monthly_district"
 
 
@@ -33,19 +35,27 @@ def touched_months(records: DataFrame) -> DataFrame:
     )
 
 
-def store_monthly_totals(store: TableStore, recap: DataFrame) -> None:
-    """Store the district totals of all months of the staged table."""
+def store_by_month(store: TableStore, recap: DataFrame) -> None:
+    """Store the staged table by report month, with the district totals of all months.
+
+    Rows are dealt out by month and district first, so that a task writes to few folders and a busy month is spread.
+    """
+    dated = recap.withColumn("month", month_of_day_text("tanggal"))
+    store.replace(BY_MONTH, dated.repartitionByRange("month", "kode_kab"), partition_by=("month",))
     store.replace(MONTHLY_TOTALS, fx.wide_totals(recap, fx.MONTHLY_DISTRICT).withColumn("version", F.lit(0)))
 
 
-def refresh_touched_months(store: TableStore, recap: DataFrame, records: DataFrame) -> None:
-    """Store new totals for the months that merging ``records`` into ``recap`` touches, and for no others.
+def staged_months(store: TableStore, months: list[str]) -> DataFrame:
+    """Rows of the stored staged table in ``months``; other months' files are not read."""
+    stored = store.read(BY_MONTH)
+    return stored.where(F.col("month").cast("string").isin(months)).drop("month")
 
-    The calendar bounds the list of months, so it is broadcast and the staged table is not shuffled by month.
-    """
-    months = F.broadcast(touched_months(records))
-    touched = recap.join(months, month_of_day_text("tanggal") == months["month"], "left_semi")
-    totals = fx.wide_totals(upsert_staged(touched, records), fx.MONTHLY_DISTRICT, measure_columns(recap.columns))
+
+def refresh_touched_months(store: TableStore, records: DataFrame) -> None:
+    """Store new totals for the months that merging ``records`` into the staged table touches, and for no others."""
+    months = [r.month for r in touched_months(records).collect()]  # the calendar bounds their number
+    touched = staged_months(store, months)
+    totals = fx.wide_totals(upsert_staged(touched, records), fx.MONTHLY_DISTRICT, measure_columns(touched.columns))
     store.append(MONTHLY_TOTALS, totals.withColumn("version", F.lit(len(store.live_segments(MONTHLY_TOTALS)))))
 
 

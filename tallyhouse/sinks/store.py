@@ -152,14 +152,14 @@ class TableStore:
         owner = f"-run-{self.run}" if self.run else ""
         return f"{self.table_dir(name)}/{kind}-{seq:09d}-{uuid.uuid4().hex[:12]}{owner}"
 
-    def _write(self, name: str, df: DataFrame, base: bool) -> str:
+    def _write(self, name: str, df: DataFrame, base: bool, partition_by: tuple[str, ...] = ()) -> str:
         path = self._next_segment(name, "base" if base else "more")
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Make ``df`` the whole content of the table, atomically for readers."""
-        return self._write(name, df, base=True)
+    def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        """Make ``df`` the whole content of the table, atomically for readers; ``partition_by`` gives its values own folders."""
+        return self._write(name, df, True, partition_by)
 
     def append(self, name: str, df: DataFrame) -> str:
         """Add ``df``'s rows to the table (creating it when absent), with no duplicate check."""

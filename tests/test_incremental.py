@@ -17,10 +17,10 @@ DELIVERED = [
 
 def test_a_refresh_writes_touched_months_only_and_equals_a_full_rebuild(spark, golden, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    incremental.store_monthly_totals(store, golden)
+    incremental.store_by_month(store, golden)
     before = store.live_segments(incremental.MONTHLY_TOTALS)
     records = recap_rows(spark, DELIVERED)
-    incremental.refresh_touched_months(store, golden, records)
+    incremental.refresh_touched_months(store, records)
 
     segments = store.live_segments(incremental.MONTHLY_TOTALS)
     assert segments[:-1] == before
@@ -29,6 +29,15 @@ def test_a_refresh_writes_touched_months_only_and_equals_a_full_rebuild(spark, g
     assert sorted(map(tuple, incremental.monthly_district(store).collect())) == sorted(map(tuple, rebuilt.collect()))
 
 
+def test_only_files_of_touched_months_are_read(spark, golden, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    incremental.store_by_month(store, golden)
+    touched = incremental.staged_months(store, ["2020-08", "2021-02"])
+    assert touched.columns == golden.columns and touched.count() == 3
+    scan = next(x for x in touched._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x)
+    assert "PartitionFilters: [month" in scan and "2020-08" in scan and "DataFilters: []" in scan
+
+
 def test_fact_changes_list_inserts_updates_and_deletes(spark):
     before = recap_rows(spark, [{"tanggal": "2021-01-01", "kode_prov": 32, "kode_kab": 1, "suspect_meninggal": 5},
                                 {"tanggal": "2021-01-02", "kode_prov": 32, "kode_kab": 2}])
