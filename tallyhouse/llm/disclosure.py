@@ -151,7 +151,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, chance: float =
     found = docs.withColumn("base", personal_spans(F.coalesce("text", F.lit(""))))
     terms = materialize(revealing_terms(found.select(F.coalesce("text", F.lit("")).alias("text"), "base"), threshold, chance))
     words = docs.select(F.col("doc_id").alias("_id"), F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
-    own = words.join(terms, "term", "left_semi").groupBy("_id").agg(F.array_join(F.collect_set("term"), "|").alias("_terms"))
+    # few documents hold such terms: once stored, their size is known, and Spark need not shuffle all texts to add them
+    own = materialize(words.join(terms, "term", "left_semi").groupBy("_id").agg(F.array_join(F.collect_set("term"), "|").alias("_terms")))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("_terms"), F.lit(r")(?![\p{L}\p{N}])"))
     masked = F.when(F.col("_terms").isNotNull(), find_spans(F.col("text"), len(KINDS), "term", pattern, lambda m: F.lit(True)))
     return (

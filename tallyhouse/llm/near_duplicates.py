@@ -25,6 +25,8 @@ from tallyhouse.llm.linking import confirmed_links, hub_pairs
 from tallyhouse.llm.words import chunks, mix, shingle_hashes, signatures, word_hashes
 from tallyhouse.operators.materialize import materialize
 
+BROADCAST_IDS = 2_000_000  # at most about 80 MB; more ids are joined by a shuffle of the texts
+
 
 def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text."""
@@ -87,7 +89,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, coordinat
     distinct = materialize(filled.groupBy("d1", "d2").agg(F.min(F.struct("id", "tokens")).alias("s")).select("d1", "d2", "s.*"))
     copies = filled.select("id", "d1", "d2").join(distinct.select("d1", "d2", F.col("id").alias("first")), ["d1", "d2"]).where("id != first")
     pairs = materialize(hub_pairs(materialize(rare_postings(distinct.select("id", "tokens"), coordinates, matches))))
-    wanted = pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
+    wanted = materialize(pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct())
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     texts = materialize(docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi"))
     similar = confirmed_links(pairs, texts, lambda t: shingle_sets(t, size), percent)
     links = similar.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
