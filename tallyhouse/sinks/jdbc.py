@@ -2,7 +2,8 @@
 
 Spark's JDBC writer sends batched inserts from every partition in parallel (one
 connection per task), so the number of partitions bounds the load on the
-database; ``max_connections`` coalesces the frame to that many writers.
+database; ``max_connections`` deals the finished rows out to that many writers,
+while everything before the write keeps its own parallelism.
 Values are bound as typed parameters, never pasted into SQL text, so names
 with quotes or apostrophes and null values load unchanged.
 
@@ -23,7 +24,7 @@ from tallyhouse.sources.jdbc import read_jdbc
 
 
 def _writer(df: DataFrame, max_connections: int | None, batch_size: int):
-    out = df.coalesce(max_connections) if max_connections else df
+    out = df.repartition(max_connections) if max_connections else df
     return out.write.option("batchsize", str(batch_size))
 
 
