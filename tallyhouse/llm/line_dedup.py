@@ -1,10 +1,10 @@
 """Removing lines that repeat, exactly or nearly, across documents.
 
 A line is the set of its runs of five characters, A-Z lower-cased; a shorter line is
-one run.  MinHash signatures of 40 values in bands of 4 bring similar lines together:
-of pairs at Jaccard similarity 0.8 a band in ten agrees in 99.5 of 100 cases, at 0.9
-practically always.  Candidates are confirmed on their full sets, and one line of each group of
-linked lines stays: the first by document and place.
+one run.  MinHash signatures of 96 values in bands of 6 bring similar lines together:
+of pairs at Jaccard similarity 0.8 a band agrees in 99.2 of 100 cases, at 0.9
+practically always, while unlike lines hardly ever meet.  Candidates are confirmed on their full
+sets, and one line of each group of linked lines stays: the first by document and place.
 """
 
 from __future__ import annotations
@@ -19,39 +19,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.llm.components import components
-from tallyhouse.llm.linking import confirmed_links
-from tallyhouse.llm.words import WORD, chunks, let, line_shingles, mix, signatures
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.llm.linking import confirmed_links, possible_members
+from tallyhouse.llm.words import WORD, chunks, line_shingles, mix, signatures
+from tallyhouse.operators.materialize import Scratch, materialize
 
 SHINGLE = 5
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 16, 6
+CHUNK_BYTES = 1 << 20
 
 
-def line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every line that is not blank: its document and number, a hash of its text, and its band keys."""
+def text_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash for each line: lines with the same runs, each as often, are equal for this purpose."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
+    return mix(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
+
+
+def line_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (``key``, ``id``, ``hub``): the band keys of every line that is not blank.
+
+    Lines that share a key inside one chunk of texts are paired here, with the first of them as ``hub`` and a key of
+    their own; only the hub is posted under the shared key, so a key that very many lines have stays small.
+    """
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).to_pandas()
-        for first, last, data, offsets in chunks(texts):
-            hashes, starts, document, line = line_shingles(data, offsets, SHINGLE)
-            full = np.diff(starts) > 0
-            values = signatures(hashes, starts, BANDS * ROWS)[full].astype(np.uint64).reshape(-1, BANDS, ROWS)
+        for _, _, data, offsets in chunks(batch.column(0).to_pandas(), CHUNK_BYTES):
+            hashes, starts, _, _ = line_shingles(data, offsets, SHINGLE)
+            ids, lines = np.unique(text_ids(hashes, starts), return_index=True)
+            lines = lines[np.diff(starts)[lines] > 0]
+            if not len(lines):
+                continue
+            ids = text_ids(hashes, starts)[lines]
+            values = signatures(hashes, starts, BANDS * ROWS)[lines].astype(np.uint64).reshape(-1, BANDS, ROWS)
             keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(values), 0)
             for row in range(ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, row])
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
-            # lines with the same runs, each as often, are equal for this purpose
-            text = mix(sums[starts[1:]] - sums[starts[:-1]])[full]
+            keys, owners = keys.reshape(-1), np.repeat(ids, BANDS)
+            _, first, member = np.unique(keys, return_index=True, return_inverse=True)
+            hubs = owners[first][member]
+            posted = np.zeros(len(keys), bool)
+            posted[first] = True
+            pairs = np.unique(np.stack([owners[~posted], hubs[~posted]]), axis=1)
+            own = mix(pairs[0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + pairs[1].view(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [
-                    ids.take(pa.array(document[full] + first)),
-                    pa.array(line[full].astype(np.int32)),
-                    pa.array(text.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * BANDS, keys.reshape(-1).view(np.int64)),
+                    pa.array(np.concatenate([keys[posted], own]).view(np.int64)),
+                    pa.array(np.concatenate([owners[posted], pairs[0]])),
+                    pa.array(np.concatenate([owners[posted], pairs[1]]), mask=np.arange(posted.sum() + len(own)) < posted.sum()),
                 ],
-                names=["doc_id", "line", "id", "keys"],
+                names=["key", "id", "hub"],
             )
 
 
+def line_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (``doc_id``, ``line``, ``id``) for every line that is not blank."""
+    for batch in batches:
+        keys = batch.column(0)
+        for first, _, data, offsets in chunks(batch.column(1).to_pandas(), CHUNK_BYTES):
+            hashes, starts, document, line = line_shingles(data, offsets, SHINGLE)
+            full = np.diff(starts) > 0
+            places = [keys.take(pa.array(document[full] + first)), pa.array(line[full].astype(np.int32)), pa.array(text_ids(hashes, starts)[full])]
+            yield pa.RecordBatch.from_arrays(places, names=["doc_id", "line", "id"])
+
+
+def line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (``id``, ``text``) for the lines that are not blank, once for each chunk of texts that has them."""
+    for batch in batches:
+        texts = batch.column(0).to_pandas()
+        for first, last, data, offsets in chunks(texts, CHUNK_BYTES):
+            hashes, starts, document, line = line_shingles(data, offsets, SHINGLE)
+            ids, at = np.unique(text_ids(hashes, starts), return_index=True)
+            full = np.diff(starts)[at] > 0
+            split = [t.split("\n") for t in texts.iloc[first:last]]
+            found = [split[d][n] for d, n in zip(document[at[full]], line[at[full]])]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[full]), pa.array(found, pa.string())], names=["id", "text"])
+
+
 def line_sets(lines: pd.Series) -> Iterator[np.ndarray]:
     """The distinct shingles of each line."""
     for first, last, data, offsets in chunks(lines):
@@ -65,20 +106,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``lines``, the numbers (from 0) of lines that repeat an earlier document's or line's text."""
     named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     kind = dict(docs.dtypes)["doc_id"]
-    lines = materialize(named.mapInArrow(line_keys, f"doc_id {kind}, line int, id long, keys array<long>"))
-    # Equal lines are merged before their keys spread, so that a very common line weighs as much as a rare one.
-    postings = lines.select("id", "keys").dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
-    hub = F.first("id").over(Window.partitionBy("key").orderBy("id"))
-    pairs = materialize(postings.select("id", hub.alias("hub")).where("id != hub").distinct())
-
-    wanted = pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
-    places = lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("p"))
-    by_document = places.groupBy("p.doc_id").agg(F.collect_list(F.struct("id", "p.line")).alias("wanted"))
-    parts = let(F.split("text", "\n"), lambda t: F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.get(t, w["line"]).alias("text"))))
-    texts = materialize(named.join(by_document, "doc_id").select(F.inline(parts)))
-
-    groups = components(confirmed_links(pairs, texts, line_sets, percent))
-    grouped = lines.select("doc_id", "line", "id").join(groups, "id", "left").select("doc_id", "line", F.coalesce("component", "id").alias("group"))
+    with Scratch(docs.sparkSession) as scratch:
+        postings = named.select("text").mapInArrow(line_postings, "key long, id long, hub long")
+        hub = F.coalesce("hub", F.first("id").over(Window.partitionBy("key").orderBy("id")))
+        pairs = scratch.materialize(postings.select("id", hub.alias("hub")).where("id != hub").distinct())
+
+        wanted = scratch.materialize(pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct())
+        lines = possible_members(named.select("text").mapInArrow(line_texts, "id long, text string"), wanted)
+        texts = scratch.materialize(lines.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
+        groups = components(confirmed_links(pairs, texts, line_sets, percent))
+
+    places = named.mapInArrow(line_places, f"doc_id {kind}, line int, id long")
+    grouped = materialize(places.join(groups, "id", "left").select("doc_id", "line", F.coalesce("component", "id").alias("group")))
     first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = grouped.join(first, "group").where(F.struct("doc_id", "line") != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
@@ -100,7 +139,7 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Of each group of lines linked by similarity ``percent`` / 100 or more, the first by ``doc_id`` and place stays.
     Blank lines carry structure rather than content and always stay.
     A null text stays null, and so does everything in a row without ``doc_id``.  Rows with one ``doc_id`` are one
-    document and lose the same lines.
+    document and lose the same lines.  Columns named ``removed`` and ``n_removed`` are replaced.
     """
     lines = repeated_lines(docs, percent).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     joined = docs.join(lines, F.col("doc_id") == F.col("_id"), "left")
@@ -117,6 +156,7 @@ def drop_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
 
     A document that lost lines and has only blank ones left is dropped: all it said stands elsewhere.
     """
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct(F.lit(None).alias("_"), *others).alias("_row"))
     left = dedup_lines(rows, **settings).where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
-    return left.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+    return left.select(*[F.col("_row")[c].alias(c) if c in others else F.col(c) for c in docs.columns])

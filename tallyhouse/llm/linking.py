@@ -31,6 +31,16 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     return postings.join(hubs, "key").where("id != hub").select("hub", "id").distinct()
 
 
+def possible_members(rows: DataFrame, wanted: DataFrame, bits: int = 20) -> DataFrame:
+    """``rows`` without most of those whose ``id``, a hash, is not in ``wanted``; none that is there gets lost.
+
+    Only the last ``bits`` bits of the wanted ids are sent to all executors, at most a million numbers however many ids
+    there are.  Used before a join, this spares the shuffle most rows that would find no partner.
+    """
+    part = F.col("id").bitwiseAND(F.lit((1 << bits) - 1))
+    return rows.join(F.broadcast(wanted.select(part.alias("_part")).distinct()), part == F.col("_part"), "left_semi")
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets, as arrays without repeated items, have at least ``percent`` in a hundred of all items in common."""
     common = len(np.intersect1d(a, b, assume_unique=True))
