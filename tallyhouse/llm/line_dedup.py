@@ -25,7 +25,6 @@ from tallyhouse.operators.materialize import Scratch, materialize
 
 SHINGLE = 5
 BANDS, ROWS = 16, 6
-CHUNK_BYTES = 1 << 20
 
 
 def text_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -35,45 +34,29 @@ def text_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def line_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (``key``, ``id``, ``hub``): the band keys of every line that is not blank.
+    """Rows (``key``, ``id``): the band keys of every line that is not blank.
 
-    Lines that share a key inside one chunk of texts are paired here, with the first of them as ``hub`` and a key of
-    their own; only the hub is posted under the shared key, so a key that very many lines have stays small.
+    Equal lines of one chunk of texts are posted once, so that a very common line weighs little more than a rare one.
     """
     for batch in batches:
-        for _, _, data, offsets in chunks(batch.column(0).to_pandas(), CHUNK_BYTES):
+        for _, _, data, offsets in chunks(batch.column(0).to_pandas()):
             hashes, starts, _, _ = line_shingles(data, offsets, SHINGLE)
             ids, lines = np.unique(text_ids(hashes, starts), return_index=True)
-            lines = lines[np.diff(starts)[lines] > 0]
-            if not len(lines):
-                continue
-            ids = text_ids(hashes, starts)[lines]
+            full = np.diff(starts)[lines] > 0
+            ids, lines = ids[full], lines[full]
             values = signatures(hashes, starts, BANDS * ROWS)[lines].astype(np.uint64).reshape(-1, BANDS, ROWS)
             keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(values), 0)
             for row in range(ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, row])
-            keys, owners = keys.reshape(-1), np.repeat(ids, BANDS)
-            _, first, member = np.unique(keys, return_index=True, return_inverse=True)
-            hubs = owners[first][member]
-            posted = np.zeros(len(keys), bool)
-            posted[first] = True
-            pairs = np.unique(np.stack([owners[~posted], hubs[~posted]]), axis=1)
-            own = mix(pairs[0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + pairs[1].view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([keys[posted], own]).view(np.int64)),
-                    pa.array(np.concatenate([owners[posted], pairs[0]])),
-                    pa.array(np.concatenate([owners[posted], pairs[1]]), mask=np.arange(posted.sum() + len(own)) < posted.sum()),
-                ],
-                names=["key", "id", "hub"],
-            )
+            columns = [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(ids, BANDS))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "id"])
 
 
 def line_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (``doc_id``, ``line``, ``id``) for every line that is not blank."""
     for batch in batches:
         keys = batch.column(0)
-        for first, _, data, offsets in chunks(batch.column(1).to_pandas(), CHUNK_BYTES):
+        for first, _, data, offsets in chunks(batch.column(1).to_pandas()):
             hashes, starts, document, line = line_shingles(data, offsets, SHINGLE)
             full = np.diff(starts) > 0
             places = [keys.take(pa.array(document[full] + first)), pa.array(line[full].astype(np.int32)), pa.array(text_ids(hashes, starts)[full])]
@@ -84,7 +67,7 @@ def line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (``id``, ``text``) for the lines that are not blank, once for each chunk of texts that has them."""
     for batch in batches:
         texts = batch.column(0).to_pandas()
-        for first, last, data, offsets in chunks(texts, CHUNK_BYTES):
+        for first, last, data, offsets in chunks(texts):
             hashes, starts, document, line = line_shingles(data, offsets, SHINGLE)
             ids, at = np.unique(text_ids(hashes, starts), return_index=True)
             full = np.diff(starts)[at] > 0
@@ -107,8 +90,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     kind = dict(docs.dtypes)["doc_id"]
     with Scratch(docs.sparkSession) as scratch:
-        postings = named.select("text").mapInArrow(line_postings, "key long, id long, hub long")
-        hub = F.coalesce("hub", F.first("id").over(Window.partitionBy("key").orderBy("id")))
+        postings = named.select("text").mapInArrow(line_postings, "key long, id long")
+        hub = F.first("id").over(Window.partitionBy("key").orderBy("id"))
         pairs = scratch.materialize(postings.select("id", hub.alias("hub")).where("id != hub").distinct())
 
         wanted = scratch.materialize(pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct())

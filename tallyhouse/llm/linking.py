@@ -74,11 +74,22 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, sets: Callable[[pd.Serie
     right = members.select("hub", "id", "linked", F.lit(False).alias("left"), every("_rows").alias("i"), F.pmod(place, "_columns").alias("j"))
     kind = dict(pairs.dtypes)["id"]
 
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        return tile_links(part.assign(items=list(sets(part["text"]))), percent)
-
-    tiles = left.unionByName(right).join(texts, "id")
-    return stars.unionByName(tiles.groupBy("hub", "i", "j").applyInPandas(search, f"a {kind}, b {kind}"))
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Search tile by tile; rows arrive sorted by tile, and a tile can go on in the next batch."""
+        rest = None
+        for part in batches:
+            part = part.assign(items=list(sets(part["text"]))).drop(columns="text")
+            part = part if rest is None else pd.concat([rest, part], ignore_index=True)
+            tile = part[["hub", "i", "j"]].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (tile[1:] != tile[:-1]).any(axis=1)]))[: len(part)]
+            for first, last in zip(starts[:-1], starts[1:]):
+                yield tile_links(part.iloc[first:last], percent)
+            rest = part.iloc[starts[-1] :] if len(starts) else None
+        if rest is not None:
+            yield tile_links(rest, percent)
+
+    tiles = left.unionByName(right).join(texts, "id").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+    return stars.unionByName(tiles.mapInPandas(lambda batches: (x for x in search(batches) if len(x)), f"a {kind}, b {kind}"))
 
 
 def tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
