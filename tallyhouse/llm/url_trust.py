@@ -16,8 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import Scratch, materialize
 
+STEPS = 5  # between two looks at how far the scores have settled
 LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -65,11 +66,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("host", "to").agg(F.count(F.lit(1)).alias("links"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank of two kinds at once: ``trust`` along the links, ``distrust`` against them.
 
     ``seeds`` has a row per (``kind``, ``host``) with its share ``score`` of the restarts.  Returns rows of the same
-    form for every host that a walk of up to ``steps`` links reaches.
+    form for every host that any walk reaches: steps go on until they reach no new host and move less than
+    ``tolerance`` of all scores.
     """
     both = links.select(F.lit("trust").alias("kind"), "host", "to", "links").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("to").alias("host"), F.col("host").alias("to"), "links")
@@ -77,13 +79,20 @@ def propagate(links: DataFrame, seeds: DataFrame, steps: int = 10, damping: floa
     sums = both.groupBy("kind", "host").agg(F.sum("links").alias("_all"))
     flows = materialize(both.join(sums, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("_all")).alias("part")))
     restart = seeds.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-    scores = seeds
-    for step in range(1, steps + 1):
-        moved = scores.join(flows, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") * F.col("part")).alias("score"))
-        scores = restart.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 5 == 0:
-            scores = materialize(scores)
-    return scores
+    scratch = Scratch(seeds.sparkSession)
+    scores = scratch.materialize(seeds.select("kind", "host", "score"))
+    while True:
+        with scratch:  # the scores of one round are deleted once they have been compared with the next ones
+            scratch, before = Scratch(seeds.sparkSession), scores
+            for _ in range(STEPS):
+                moved = scores.join(flows, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") * F.col("part")).alias("score"))
+                scores = restart.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            scores = scratch.materialize(scores)
+            both = scores.withColumn("new", F.lit(1)).unionByName(before.select("kind", "host", (-F.col("score")).alias("score"), F.lit(-1).alias("new")))
+            moves = both.groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("moved"), F.sum("new").alias("new"))
+            moved, new = moves.agg(F.coalesce(F.sum("moved"), F.lit(0.0)), F.coalesce(F.max("new"), F.lit(0))).head()
+        if moved < tolerance and new < 1:
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:

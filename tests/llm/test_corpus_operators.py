@@ -243,6 +243,13 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(15)] + [(15, "http://h15.net/", '<a href="http://bad.com/">'), (16, "http://bad.com/de/", "")]
+    got = url_trust.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    assert got.where("verdict = 'allow'").count() == 0
+    assert url_trust.judge_urls(got.limit(0)).count() == 0
+
+
 def test_licences_pass_down_to_files_without_a_notice(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("a/x.py", "print(1)"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
