@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.materialize import Scratch, materialize
-from tallyhouse.plans import analytics, dimensions, facts, feed_reports, history, incremental, place_codes, quality, reports, warehouse
+from tallyhouse.plans import analytics, dashboard, dimensions, facts, feed_reports, history, incremental, place_codes, quality, reports, warehouse
 from tallyhouse.schema import RECAP_SCHEMA
 from tallyhouse.session import fresh_dir
 from tallyhouse.sinks.files import read_csv, write_csv
@@ -363,3 +363,11 @@ def district_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def province_daily_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.province_daily_rolling(read_recap(spark, source_dir))
+
+
+def district_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.district_dashboard(read_recap(spark, source_dir))
+
+
+def detect_waves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.detect_waves(read_recap(spark, source_dir))
