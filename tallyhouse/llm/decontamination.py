@@ -25,12 +25,12 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def shingles(words: Column) -> Column:
-    """Hashes of all runs of five words, in order; of the whole sequence when it is shorter."""
+def shingles(words: Column, size: int = SHINGLE) -> Column:
+    """Hashes of all runs of ``size`` words, in order; of the whole sequence when it is shorter."""
 
     def runs(w: Column) -> Column:
-        first = F.slice(w, F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.least(F.size(w), F.lit(1))))
-        return F.transform(first, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE)]))
+        first = F.slice(w, F.lit(1), F.greatest(F.size(w) - size + 1, F.least(F.size(w), F.lit(1))))
+        return F.transform(first, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, size)]))
 
     return let(words, runs)
 
@@ -69,7 +69,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     items = materialize(items.select("item_id", F.size("words").alias("n_words"), shingles(F.col("words")).alias("item")).distinct())
     runs = materialize(items.select("n_words", F.posexplode("item").alias("offset", "run")).distinct())
 
-    seen = docs.select("doc_id", F.posexplode(shingles(plain_words(F.col("text")))).alias("at", "run"))
+    def places(size: int) -> DataFrame:
+        return docs.select("doc_id", F.posexplode(shingles(plain_words(F.col("text")), size)).alias("at", "run"))
+
+    seen = places(SHINGLE)
+    for r in items.where(F.col("n_words") < SHINGLE).select("n_words").distinct().collect():
+        seen = seen.unionByName(places(r["n_words"]))  # such items are a single run, as long as the item
     starts = materialize(seen.join(runs, "run").select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n_words").distinct())
 
     texts = docs.select("doc_id", "text").join(starts.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -73,12 +73,16 @@ RULES = BASE_RULES + (
 )
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> list[Rule]:
-    """``rules`` by rejections per second, measured on up to ``sample_rows`` documents.
+def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 300, sample_length: int = 20_000) -> list[Rule]:
+    """``rules`` by rejections per second, measured on up to ``sample_rows`` documents of at most ``sample_length`` characters.
 
-    The sample steers only the order, never a verdict.  Without documents the given order stays.
+    The sample steers only the order, never a verdict.  It is read once, from as few partitions as hold enough rows,
+    and has a few megabytes at most.  Without documents the given order stays.
     """
-    sample = docs.select("text").limit(sample_rows)
+    rows = docs.select("text").where(F.length("text") <= sample_length).take(sample_rows)
+    if not rows:
+        return list(rules)
+    sample = docs.sparkSession.range(1).select(F.explode(F.array(*[F.lit(r["text"]) for r in rows])).alias("text"))
 
     def run(condition: Column) -> tuple[float, float]:
         began = time.perf_counter()
@@ -86,7 +90,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
         return share or 0.0, time.perf_counter() - began
 
     m = measures(F.col("text"))
-    run(F.col("text").isNull())  # opens the files, so that the first rule is not charged for it
+    run(F.col("text").isNull())  # warms up, so that the first rule is not charged for it
     scan = run(F.col("text").isNull())[1]
     worth = {}
     for rule in rules:

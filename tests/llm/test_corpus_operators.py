@@ -199,6 +199,13 @@ def test_benchmark_items_cut_or_changed_at_either_end_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()} == wanted
 
 
+def test_benchmark_items_of_a_few_words_are_found_inside_documents(spark):
+    docs = spark.createDataFrame([(0, prose(1, 40) + " Zig zag, zog zug! " + prose(2, 40)), (1, "zig zag"), (2, prose(3, 40) + " zig zog"), (3, "zog")], "doc_id int, text string")
+    bench = spark.createDataFrame([(1, "zig zag zog zug"), (2, "zig zag"), (3, prose(4, 20))], "item_id int, text string")
+    got = {(r.doc_id, r.item_id, r.start) for r in decontamination.contaminated(docs, bench).collect()}
+    assert got == {(0, 1, 40), (0, 2, 40), (1, 2, 0)}
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     r = random.Random(3)
     rows = [(i, " ".join(["w"] * r.randint(0, 90)), r.choice(["a", "b", "c", None]), 1) for i in range(1500)]
@@ -229,6 +236,12 @@ def test_quality_measures_equal_brute_force(docs):
     assert quality.keep_good(docs).where("doc_id = 0").count() == 0 or quality.keep_good(docs).columns == docs.columns
 
 
+def test_rules_are_ordered_by_what_they_reject(spark):
+    docs = spark.createDataFrame([("# " * 60 + prose(i, 60),) for i in range(40)] + [(None,), ("x" * 30_000,)], "text string")
+    assert quality.order_rules(docs)[0].name in {"a markup symbol for every fifth word", "over half of the words repeated"}
+    assert quality.order_rules(docs.limit(0)) == list(quality.RULES) and quality.keep_good(docs).count() == 0
+
+
 def test_trust_follows_links_and_distrust_runs_against_them(spark):
     link = '<a href="https://{}/x">'.format
     pages = [
@@ -258,3 +271,15 @@ def test_licences_pass_down_to_files_without_a_notice(spark):
     got = {r.path: (r.licence, r.licence_from) for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got["a/x.py"] == ("MIT", "LICENSE") and got["a/b/c/y.py"] == got["a/b/c/n.py"] == ("Apache-2.0", "a/b/COPYING")
     assert got["a/b/z.py"] == ("CC-BY-NC-4.0", "a/b/z.py") and got[None] == (None, None)
+
+
+def test_full_licence_texts_get_their_own_name(spark):
+    texts = {name: text for name, (text,) in licences.licence_texts().items()}
+    files = [(f"{name}/COPYING", text, "kept") for name, text in texts.items()]
+    files += [(f"{name}/x/y/code.py", "print(1)", "kept") for name in texts]
+    # made-up holders, as in real projects
+    files += [(f"{name}/own/LICENSE", f"Copyright (c) 2019 Zorbleth Works\nAll rights reserved.\n\n{texts[name]}", "kept") for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")]
+    files += [("open.py", "# Licensed under the GNU General Public License", "kept")]
+    got = licences.scan_licences(spark.createDataFrame(files, "path string, text string, folder string")).collect()
+    assert len(got) == len(files) and {r.folder for r in got} == {"kept"}
+    assert {r.path: r.licence for r in got} == {path: path.split("/")[0] if "/" in path else None for path, _, _ in files}
