@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import is_valid_day, month_of_day_text, try_report_day
 from tallyhouse.functions.measures import measure_columns
+from tallyhouse.operators.joins import with_keys, without_keys
 from tallyhouse.operators.reshape import stack_measures
 from tallyhouse.plans.feed_reports import split_valid_days
 from tallyhouse.schema import PAYLOAD_SCHEMA, RECAP_COLUMNS, RECAP_SCHEMA
@@ -220,18 +221,19 @@ def rejected_result(state: FeedState) -> DataFrame:
 # -- merging the stream into a copy of the staged table ---------------------------------------
 PLACE_DAY = ["_month", "_place_day"]
 PLACE_DAY_SCHEMA = "_month string, _place_day string"
+DISTRICT_MONTH = ("_month", "substring_index(_place_day, '/', 1)")
 
 
 def _with_place_day(rows: DataFrame) -> DataFrame:
-    """``rows`` with their district-day as one text, null parts included, and its month, which decides where it is stored."""
+    """``rows`` with their district-day as one text, null parts included, and its month."""
     month = F.when(is_valid_day("tanggal"), month_of_day_text("tanggal")).otherwise(F.lit("none"))
     district_day = F.concat_ws("/", F.coalesce(F.col("kode_kab").cast("string"), F.lit("-")), F.coalesce("tanggal", F.lit("-")))
     return rows.select(*RECAP_COLUMNS, month.alias("_month"), district_day.alias("_place_day"))
 
 
 def start_staged_copy(recap: DataFrame, base_path: str) -> None:
-    """Write the staged table once, partitioned by report month, as the base of the merged copy."""
-    _with_place_day(recap).write.mode("errorifexists").partitionBy("_month").parquet(base_path)
+    """Write the staged table once, in its own order, as the base of the merged copy."""
+    _with_place_day(recap).write.mode("errorifexists").parquet(base_path)
 
 
 def upsert_stream(source: DataFrame, state: FeedState, base_path: str, store: TableStore, checkpoint: str) -> None:
@@ -257,11 +259,11 @@ def upsert_stream(source: DataFrame, state: FeedState, base_path: str, store: Ta
         if store.exists(override_name) or not store.exists(touched_name):
             return
         touched = store.read(touched_name, PLACE_DAY_SCHEMA)
-        usable = _with_place_day(split_valid_days(state.records())[0]).join(touched, PLACE_DAY, "left_semi")
-        base = spark.read.parquet(base_path).join(touched, PLACE_DAY, "left_semi")
+        usable = _with_place_day(split_valid_days(state.records())[0]).join(touched.hint("merge"), PLACE_DAY, "left_semi")
+        base = with_keys(spark.read.parquet(base_path), touched, PLACE_DAY, *DISTRICT_MONTH)
         # a record without district or day replaces nothing
-        pairs = usable.where("kode_kab is not null and tanggal is not null").select("kode_kab", "tanggal").distinct()
-        rebuilt = base.join(pairs, ["kode_kab", "tanggal"], "left_anti").select(*RECAP_COLUMNS, *PLACE_DAY).unionByName(usable)
+        delivered = usable.where("kode_kab is not null and tanggal is not null").select(*PLACE_DAY).distinct()
+        rebuilt = base.join(delivered.hint("merge"), PLACE_DAY, "left_anti").select(*RECAP_COLUMNS, *PLACE_DAY).unionByName(usable)
         markers = touched.withColumn("_marker", F.lit(True))
         rows = rebuilt.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
         store.replace(override_name, rows.withColumn("_batch", F.lit(batch_id).cast("long")))
@@ -283,14 +285,14 @@ def _current_overrides(store: TableStore) -> DataFrame:
         *[s.path for n in names for s in store.live_segments(n)]
     )
     newest = overrides.where(F.col("_marker")).groupBy(*PLACE_DAY).agg(F.max("_batch").alias("_batch"))
-    return overrides.join(newest, [*PLACE_DAY, "_batch"], "left_semi")
+    return overrides.join(newest.hint("merge"), [*PLACE_DAY, "_batch"], "left_semi")
 
 
 def staged_copy_result(spark: SparkSession, base_path: str, store: TableStore) -> DataFrame:
     """The merged copy: for each district-day the newest override, else the base's rows."""
     current = _current_overrides(store)
     touched = current.where(F.col("_marker")).select(*PLACE_DAY)
-    base = spark.read.parquet(base_path).join(touched, PLACE_DAY, "left_anti")
+    base = without_keys(spark.read.parquet(base_path), touched, PLACE_DAY, *DISTRICT_MONTH)
     return base.select(*RECAP_COLUMNS).unionByName(current.where(~F.col("_marker")).select(*RECAP_COLUMNS))
 
 

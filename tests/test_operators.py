@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tallyhouse.functions.strings import concat_strings, split_once
-from tallyhouse.operators.joins import join_status
+from tallyhouse.operators.joins import join_status, split_by_keys, with_keys, without_keys
 from tallyhouse.operators.keys import rows_before
 from tallyhouse.operators.reshape import conform, melt
 from tallyhouse.plans.dimensions import case_table
@@ -47,3 +49,16 @@ def test_conform_binds_by_name_and_casts(spark):
     out = conform(df, {"province_id": "kode_prov", "date": "tanggal"}, "province_id int, date date, total bigint")
     assert out.dtypes == [("province_id", "int"), ("date", "date"), ("total", "bigint")]
     assert out.first().date.isoformat() == "2020-08-05"
+
+
+def test_rows_with_and_without_keys_are_exact_and_few_rows_reach_the_join(spark):
+    rows = spark.range(20000).select(F.when(F.col("id") % 1000 != 7, F.col("id")).alias("place"), (F.col("id") % 3).alias("day"))
+    keys = spark.createDataFrame([(5, 2), (5, 2), (6, 1), (None, 1), (70000, 0)], "place long, day long")
+    assert [tuple(r) for r in with_keys(rows, keys, ["place", "day"], "place").collect()] == [(5, 2)]
+    left = without_keys(rows, keys, ["place", "day"], "place")
+    assert left.count() == 19999
+    assert left.where("place = 5").count() == 0
+    assert left.where("place is null").count() == 20
+    possible, others = split_by_keys(rows, keys, "place")
+    assert possible.count() < 100
+    assert possible.count() + others.count() == 20000

@@ -212,3 +212,18 @@ def test_fetch_health_survives_compaction(spark, shuffled_files):
     assert _rows(streams.fetch_health_result(store)) == want
     assert streams.compact_health(store) is not None
     assert _rows(streams.fetch_health_result(store)) == want
+
+
+def test_streamed_merge_shuffles_only_rows_of_touched_district_months(spark, tmp_path):
+    """Staged rows of districts that no response delivers pass by the join."""
+    from tests.conftest import recap_rows
+
+    recap = recap_rows(spark, [{"kode_kab": k, "kode_prov": 32, "tanggal": "2022-10-01"} for k in range(1, 201)])
+    streams.start_staged_copy(recap, str(tmp_path / "base"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    override = [(*[0] * 9, 7, 32, None, None, *[0] * 6, "2022-10-01", "2022-10", "7/2022-10-01", m, 0) for m in (True, False)]
+    store.replace("upsert-overrides/batch-000000000", spark.createDataFrame(override, streams.OVERRIDE_SCHEMA))
+    merged = streams.staged_copy_result(spark, str(tmp_path / "base"), store)
+    assert sorted(r.kode_kab for r in merged.collect()) == list(range(1, 201))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "getbit" in plan and "strategy=merge" in plan
