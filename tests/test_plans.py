@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from tallyhouse.plans import facts
+from tallyhouse.plans import facts, quality
 from tallyhouse.sources.tables import read_recap
+from tests.conftest import recap_rows
 
 
 def _plan(df) -> str:
@@ -56,3 +57,12 @@ def test_numbering_gathers_only_block_totals_in_one_task(spark, data_root):
     lines = _plan(facts.monthly_district(recap)).splitlines()
     gathered = [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert len(gathered) == 1 and "HashAggregate(keys=[_block" in gathered[0]
+
+
+def test_duplicate_reports_groups_only_rows_whose_hash_repeats(spark):
+    same = {"kode_kab": 1, "tanggal": "2022-10-01"}
+    swapped = [{"SUSPECT": None, "PROBABLE": 5}, {"SUSPECT": 5, "PROBABLE": None}]  # equal hashes, other rows
+    recap = recap_rows(spark, [same, same, {}, {}, {}, *swapped, {"kode_kab": 2}])
+    found = quality.duplicate_reports(recap)
+    assert {(r.kode_kab, r.copies) for r in found.collect()} == {(1, 2), (None, 3)}
+    assert "getbit" in found._jdf.queryExecution().optimizedPlan().toString()
