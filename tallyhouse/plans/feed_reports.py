@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_valid_day, month_of_day_text, try_report_day, utc_date
 from tallyhouse.functions.measures import measure_columns
+from tallyhouse.operators.joins import without_keys
 from tallyhouse.schema import RECAP_COLUMNS
 from tallyhouse.sources import feed
 
@@ -170,7 +171,8 @@ def upsert_staged(recap: DataFrame, records: DataFrame) -> DataFrame:
         .select("kode_kab", "tanggal")
         .distinct()
     )
-    kept = recap.join(pairs, ["kode_kab", "tanggal"], "left_anti")
+    district_month = ("cast(kode_kab as bigint)", "substring(tanggal, 1, 7)")
+    kept = without_keys(recap, pairs, ["kode_kab", "tanggal"], *district_month)
     return kept.select(*RECAP_COLUMNS).unionByName(records.select(*RECAP_COLUMNS))
 
 

@@ -176,3 +176,10 @@ def test_only_ten_character_days_are_valid(spark):
     days = ["2022-10-05", "+12345-01-01", "-0001-01-01", "12345-01-01", "2022-10-5", " 2022-10-05", None]
     df = spark.createDataFrame([(d,) for d in days], "d string")
     assert [r[0] for r in df.select(is_valid_day("d")).collect()] == [True] + [False] * 6
+
+
+def test_merge_never_sends_all_delivered_days_to_every_task(spark, golden):
+    merged = feed_reports.upsert_staged(golden, golden.where("kode_kab = 3204"))
+    assert merged.count() == golden.count()
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert [line.split()[-1] for line in plan.splitlines() if "LeftAnti" in line and "BroadcastHashJoin" in line] == []
