@@ -24,6 +24,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Records may span lines, so a file is read by one task, whatever its size: about 20 MB of staged rows each.
+ROWS_PER_FILE = 250_000
+
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -38,7 +41,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Make ``df`` the newest hand-off at ``path``: CSV part files with a header row."""
     last = csv_versions(df.sparkSession, path)
     number = int(last[-1].rsplit("version-", 1)[1][:9]) + 1 if last else 1
-    df.write.options(**CSV_WRITE_OPTIONS).csv(f"{path}/version-{number:09d}-{uuid.uuid4().hex[:12]}")
+    df.write.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(f"{path}/version-{number:09d}-{uuid.uuid4().hex[:12]}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

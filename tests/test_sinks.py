@@ -270,3 +270,11 @@ def test_a_new_status_column_reaches_the_dimension_and_the_facts(spark, golden):
     golden.withColumn("suspect_dirujuk", F.lit(1).cast("bigint")).write.parquet(f"{folder}/recap_daily.parquet")
     assert jobs.case_table(spark, folder).count() == 10
     assert jobs.yearly_province(spark, folder).select("case_id").distinct().count() == 10
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sinks.files.ROWS_PER_FILE", 2)
+    path = str(tmp_path / "handoff")
+    write_csv(spark.range(5).coalesce(1), path)
+    assert len(list((tmp_path / "handoff").glob("version-*/*.csv"))) == 3
+    assert sorted(r.id for r in read_csv(spark, path, "id long").collect()) == [0, 1, 2, 3, 4]
