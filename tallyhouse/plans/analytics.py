@@ -115,11 +115,13 @@ def flag_anomalous_reports(
         .groupBy("kode_kab", "report_date", "total", "has_negative")
         .agg(F.count(F.lit(1)).alias("reports"))
     )
-    w = Window.partitionBy("kode_kab").orderBy(F.unix_date("report_date")).rangeBetween(-history_days, -1)
-    scored = (
-        reports.withColumn("baseline_mean", F.avg("total").over(w))
-        .withColumn("baseline_std", F.stddev_samp("total").over(w))
-        .withColumn("history", F.count("total").over(w))
+    # ordered by a stored column, the three baselines share one sort
+    w = Window.partitionBy("kode_kab").orderBy("_day").rangeBetween(-history_days, -1)
+    scored = reports.withColumn("_day", F.unix_date("report_date")).select(
+        "*",
+        F.avg("total").over(w).alias("baseline_mean"),
+        F.stddev_samp("total").over(w).alias("baseline_std"),
+        F.count("total").over(w).alias("history"),
     )
     deviation = F.abs(F.col("total") - F.col("baseline_mean"))
     spread = F.greatest(F.coalesce(F.col("baseline_std"), F.lit(0.0)), F.lit(1.0))

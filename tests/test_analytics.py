@@ -95,3 +95,8 @@ def test_endpoints_are_fetched_by_several_tasks_at_normalized_urls(spark):
     got = fetch_endpoints(endpoints, transport=transport, tasks=8).collect()
     assert {(r.endpoint_id, r.request_url) for r in got} == {(i, f"http://feed.test/Path/{i}") for i in range(40)} and len(got) == 40
     assert len({r.body for r in got}) == 8
+
+
+def test_anomaly_baselines_share_one_sort(spark, golden):
+    plan = analytics.flag_anomalous_reports(golden)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
