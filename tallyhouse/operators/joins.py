@@ -5,7 +5,8 @@ its size is bounded by the width of the schema, not by the data: it is always
 safe to broadcast, and the join never shuffles the long table.
 
 A table of keys grows with the data, so it is never broadcast.  Where most rows of a large table match no key, a bitmap
-of the keys' hashes, whose size is fixed, picks the rows that may match; only these are shuffled to the exact join.
+of the keys' hashes, whose size is fixed, picks the rows that may match; only these are shuffled to the exact join.  There
+each task holds its share of the keys and lets the rows pass: sorting wide rows would take much more memory.
 """
 
 from __future__ import annotations
@@ -42,10 +43,10 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, *by: str) -> tuple[DataFrame
 def without_keys(rows: DataFrame, keys: DataFrame, on: list[str], *by: str) -> DataFrame:
     """``rows`` whose ``on`` columns equal no row of ``keys``; ``by`` as in :func:`split_by_keys`, derived from ``on``."""
     possible, others = split_by_keys(rows, keys, *by)
-    return others.unionByName(possible.join(keys.hint("merge"), on, "left_anti").select(*rows.columns))
+    return others.unionByName(possible.join(keys.hint("shuffle_hash"), on, "left_anti").select(*rows.columns))
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, on: list[str], *by: str) -> DataFrame:
     """``rows`` whose ``on`` columns equal a row of ``keys``; ``by`` as in :func:`split_by_keys`, derived from ``on``."""
     possible, _ = split_by_keys(rows, keys, *by)
-    return possible.join(keys.hint("merge"), on, "left_semi").select(*rows.columns)
+    return possible.join(keys.hint("shuffle_hash"), on, "left_semi").select(*rows.columns)

@@ -166,11 +166,7 @@ def upsert_staged(recap: DataFrame, records: DataFrame) -> DataFrame:
     records with a null district or day are appended.  ``records`` must already
     be free of invalid days.
     """
-    pairs = (
-        records.where(F.col("kode_kab").isNotNull() & F.col("tanggal").isNotNull())
-        .select("kode_kab", "tanggal")
-        .distinct()
-    )
+    pairs = records.where(F.col("kode_kab").isNotNull() & F.col("tanggal").isNotNull()).select("kode_kab", "tanggal")
     district_month = ("cast(kode_kab as bigint)", "substring(tanggal, 1, 7)")
     kept = without_keys(recap, pairs, ["kode_kab", "tanggal"], *district_month)
     return kept.select(*RECAP_COLUMNS).unionByName(records.select(*RECAP_COLUMNS))

@@ -62,3 +62,10 @@ def test_rows_with_and_without_keys_are_exact_and_few_rows_reach_the_join(spark)
     possible, others = split_by_keys(rows, keys, "place")
     assert possible.count() < 100
     assert possible.count() + others.count() == 20000
+
+
+def test_rows_are_not_sorted_or_grouped_to_take_out_keys(spark):
+    rows = spark.range(1000).select(F.col("id").alias("place"), F.lit("2020-08-05").alias("day"))
+    for join in (with_keys, without_keys):
+        plan = join(rows, rows.where("place < 9"), ["place", "day"], "place")._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
