@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.words import let
+from tallyhouse.operators.joins import split_by_keys
 from tallyhouse.operators.materialize import materialize
 
 # Possessive quantifiers and the conditions on the first character keep the matches of the plain patterns,
@@ -119,17 +120,31 @@ def revealing_terms(found: DataFrame, threshold: float = 0.9, chance: float = 0.
     near = materialize(near.groupBy("entity", "place").agg(F.max("terms").alias("terms")))
     places = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.sum(F.size("terms")).alias("n_near"))
     pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    pairs = materialize(pairs.where("n_both > 1").join(places, "entity"))
-
     uses = term_uses(found)
     total = uses.agg(F.approx_count_distinct("place", 0.02).alias("n_all"))
-    counts = uses.join(pairs.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_uses"))
-    scored = pairs.join(counts, "term").join(F.broadcast(total)).withColumn("n_term", F.greatest("n_uses", "n_both"))
+    pairs = materialize(pairs.where("n_both > 1").join(places, "entity").join(F.broadcast(total)))
+
+    possible, _ = split_by_keys(uses, rare_enough(pairs, uses, threshold), "term")
+    counts = possible.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_uses"))
+    scored = pairs.join(counts, "term").withColumn("n_term", F.greatest("n_uses", "n_both"))
     information = F.log(F.col("n_all") / F.col("n_entity"))
     shared = F.log(F.col("n_all") * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
     return scored.where((shared >= threshold * information) & (coincidences() < chance)).select("term").distinct()
 
 
+def rare_enough(pairs: DataFrame, uses: DataFrame, threshold: float) -> DataFrame:
+    """The ``term`` of ``pairs`` that are rare enough to disclose ``threshold`` of some entity's information.
+
+    Most terms near an address are common words.  An estimate of their uses (10% standard error) rules out those with over
+    twice as many as any pair allows, so that only the uses of the others need to be told apart exactly.
+    """
+    most = F.col("n_both") * F.pow(F.col("n_all") / F.col("n_entity"), F.lit(1 - threshold))
+    terms = pairs.groupBy("term").agg(F.max(most).alias("most"))
+    possible, _ = split_by_keys(uses, terms, "term")
+    about = possible.groupBy("term").agg(F.approx_count_distinct("place", 0.1).alias("about"))
+    return materialize(terms.join(about, "term").where("about <= 2 * most").select("term"))
+
+
 def coincidences() -> Column:
     """How many terms used ``n_term`` times would stand ``n_both`` times or more beside the entity by chance, at most.
 

@@ -158,6 +158,13 @@ def test_terms_beside_an_address_used_twice_are_masked(spark):
     assert got[2] == "[term] was here" and got[0] == rows[0][1].replace("Zorbleth", "[term]").replace("z@mail.test", "[email]") and got[3] == rows[3][1]
 
 
+def test_common_words_near_an_address_are_ruled_out_by_an_estimate(spark):
+    # made-up uses of a name and of a common word
+    uses = spark.range(5000).select(F.when(F.col("id") < 3, "zorbleth").otherwise("from").alias("term"), F.xxhash64("id").alias("place"))
+    pairs = spark.createDataFrame([("z@mail.test", "zorbleth", 3, 3, 5000), ("z@mail.test", "from", 3, 3, 5000)], "entity string, term string, n_both long, n_entity long, n_all long")
+    assert [r.term for r in disclosure.rare_enough(pairs, uses, 0.9).collect()] == ["zorbleth"]
+
+
 def test_copies_of_a_text_do_not_hide_a_revealing_term(spark):
     # made-up people
     r = random.Random(9)
