@@ -47,6 +47,15 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return bool(100 * common >= percent * (len(a) + len(b) - common))
 
 
+def sets_of_runs(texts: pd.Series, sets: Callable[[pd.Series], Iterable[np.ndarray]]) -> Iterator[np.ndarray]:
+    """``sets`` of ``texts``, computed once for equal texts in a row, as the texts of hubs come."""
+    new = texts.ne(texts.shift()).to_numpy(bool)
+    found, items = iter(sets(texts[new].reset_index(drop=True))), None
+    for changed in new:
+        items = next(found) if changed else items
+        yield items
+
+
 def confirmed_links(pairs: DataFrame, texts: DataFrame, sets: Callable[[pd.Series], Iterable[np.ndarray]], percent: int, tile: int = 500) -> DataFrame:
     """Links (``a``, ``b``) that connect what similar pairs connect.
 
@@ -57,7 +66,7 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, sets: Callable[[pd.Serie
     @F.pandas_udf("boolean")
     def linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for ours, theirs in batches:
-            yield pd.Series([similar(a, b, percent) for a, b in zip(sets(ours), sets(theirs))], dtype=bool)
+            yield pd.Series([similar(a, b, percent) for a, b in zip(sets(ours), sets_of_runs(theirs, sets))], dtype=bool)
 
     hubs = texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
     tested = materialize(pairs.join(texts, "id").join(hubs, "hub").select("hub", "id", linked("text", "hub_text").alias("linked")))
@@ -78,7 +87,9 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, sets: Callable[[pd.Serie
         """Search tile by tile; rows arrive sorted by tile, and a tile can go on in the next batch."""
         rest = None
         for part in batches:
-            part = part.assign(items=list(sets(part["text"]))).drop(columns="text")
+            place, texts = pd.factorize(part["text"])  # most texts are in a tile twice
+            items = list(sets(pd.Series(texts)))
+            part = part.assign(items=[items[k] for k in place]).drop(columns="text")
             part = part if rest is None else pd.concat([rest, part], ignore_index=True)
             tile = part[["hub", "i", "j"]].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], (tile[1:] != tile[:-1]).any(axis=1)]))[: len(part)]

@@ -39,9 +39,12 @@ def word_count(text: Column) -> Column:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit hashes so that every output bit depends on every input bit."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> np.uint64(30))
+    h *= np.uint64(0xBF58476D1CE4E5B9)  # in place: new arrays cost more than the arithmetic
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
 _known_powers: dict[int, np.ndarray] = {}

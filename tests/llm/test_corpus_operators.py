@@ -7,10 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, disclosure, language, licences, line_dedup, mixing, near_duplicates, quality, token_counts, url_trust
+from tallyhouse.llm import decontamination, disclosure, language, licences, line_dedup, linking, mixing, near_duplicates, quality, token_counts, url_trust
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "nu", "re") for b in ("ba", "do", "fi", "gu") for c in ("", "s", "nt", "r", "l")]
 DOCS = "doc_id long, text string, lang string, source string, size string"
@@ -158,6 +160,17 @@ def test_terms_beside_an_address_used_twice_are_masked(spark):
     assert got[2] == "[term] was here" and got[0] == rows[0][1].replace("Zorbleth", "[term]").replace("z@mail.test", "[email]") and got[3] == rows[3][1]
 
 
+def test_a_hub_is_turned_into_items_once_for_all_its_members():
+    seen = []
+
+    def sets(texts):
+        seen.extend(texts)
+        return (np.array([len(t)]) for t in texts)
+
+    assert [int(x[0]) for x in linking.sets_of_runs(pd.Series(["a", "a", "bb", "bb", "a"]), sets)] == [1, 1, 2, 2, 1]
+    assert seen == ["a", "bb", "a"]
+
+
 def test_common_words_near_an_address_are_ruled_out_by_an_estimate(spark):
     # made-up uses of a name and of a common word
     uses = spark.range(5000).select(F.when(F.col("id") < 3, "zorbleth").otherwise("from").alias("term"), F.xxhash64("id").alias("place"))
