@@ -20,31 +20,29 @@ from pyspark.sql.types import StringType
 
 from tallyhouse.llm.components import components
 from tallyhouse.llm.linking import confirmed_links, possible_members
-from tallyhouse.llm.words import WORD, chunks, line_shingles, mix, signatures
+from tallyhouse.llm.words import WORD, Lines, arrow_chunks, chunks, distinct, mix, signatures
 from tallyhouse.operators.materialize import Scratch, materialize
 
 SHINGLE = 5
 BANDS, ROWS = 16, 6
 
 
-def text_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash for each line: lines with the same runs, each as often, are equal for this purpose."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
-    return mix(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
-
-
 def line_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (``key``, ``id``): the band keys of every line that is not blank.
 
-    Equal lines of one chunk of texts are posted once, so that a very common line weighs little more than a rare one.
+    Equal lines of one batch are posted once, so that a very common line weighs little more than a rare one.
     """
     for batch in batches:
-        for _, _, data, offsets in chunks(batch.column(0).to_pandas()):
-            hashes, starts, _, _ = line_shingles(data, offsets, SHINGLE)
-            ids, lines = np.unique(text_ids(hashes, starts), return_index=True)
-            full = np.diff(starts)[lines] > 0
-            ids, lines = ids[full], lines[full]
-            values = signatures(hashes, starts, BANDS * ROWS)[lines].astype(np.uint64).reshape(-1, BANDS, ROWS)
+        posted: set[int] = set()
+        for _, _, data, offsets in arrow_chunks(batch.column(0), 1 << 16):  # signatures take half the time if this fits the CPU's cache
+            found = Lines(data, offsets)
+            ids, lines = np.unique(found.ids(), return_index=True)
+            new = found.full[lines] & np.array([i not in posted for i in ids.tolist()], bool)
+            ids, lines = ids[new], lines[new]
+            posted.update(ids.tolist())
+            chosen = np.zeros(len(found.full), bool)
+            chosen[lines] = True
+            values = signatures(*found.shingles(SHINGLE, chosen), BANDS * ROWS)[lines].astype(np.uint64).reshape(-1, BANDS, ROWS)
             keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(values), 0)
             for row in range(ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, row])
@@ -56,33 +54,33 @@ def line_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (``doc_id``, ``line``, ``id``) for every line that is not blank."""
     for batch in batches:
         keys = batch.column(0)
-        for first, _, data, offsets in chunks(batch.column(1).to_pandas()):
-            hashes, starts, document, line = line_shingles(data, offsets, SHINGLE)
-            full = np.diff(starts) > 0
-            places = [keys.take(pa.array(document[full] + first)), pa.array(line[full].astype(np.int32)), pa.array(text_ids(hashes, starts)[full])]
+        for first, _, data, offsets in arrow_chunks(batch.column(1)):
+            found = Lines(data, offsets)
+            places = [keys.take(pa.array(found.text[found.full] + first)), pa.array(found.number[found.full].astype(np.int32)), pa.array(found.ids()[found.full])]
             yield pa.RecordBatch.from_arrays(places, names=["doc_id", "line", "id"])
 
 
 def line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (``id``, ``text``) for the lines that are not blank, once for each chunk of texts that has them."""
     for batch in batches:
-        texts = batch.column(0).to_pandas()
-        for first, last, data, offsets in chunks(texts):
-            hashes, starts, document, line = line_shingles(data, offsets, SHINGLE)
-            ids, at = np.unique(text_ids(hashes, starts), return_index=True)
-            full = np.diff(starts)[at] > 0
-            split = [t.split("\n") for t in texts.iloc[first:last]]
-            found = [split[d][n] for d, n in zip(document[at[full]], line[at[full]])]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[full]), pa.array(found, pa.string())], names=["id", "text"])
+        for _, _, data, offsets in arrow_chunks(batch.column(0)):
+            found = Lines(data, offsets)
+            ids, at = np.unique(found.ids(), return_index=True)
+            full = found.full[at]
+            # Lines and the breaks after them, in turn, are strings that share the bytes of the texts.
+            edges = np.column_stack([found.starts, found.ends]).reshape(-1).astype(np.int32)
+            parts = pa.StringArray.from_buffers(max(len(edges) - 1, 0), pa.py_buffer(edges), pa.py_buffer(data))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[full]), parts.take(pa.array(2 * at[full]))], names=["id", "text"])
 
 
 def line_sets(lines: pd.Series) -> Iterator[np.ndarray]:
     """The distinct shingles of each line."""
     for first, last, data, offsets in chunks(lines):
-        hashes, starts, text, _ = line_shingles(data, offsets, SHINGLE)
-        found = {t: np.unique(hashes[a:b]) for t, a, b in zip(text, starts[:-1], starts[1:])}
+        found = Lines(data, offsets)
+        hashes, starts = found.shingles(SHINGLE)
+        sets = {t: distinct(hashes[a:b]) for t, a, b in zip(found.text, starts[:-1], starts[1:])}
         for i in range(last - first):
-            yield found.get(i, hashes[:0])
+            yield sets.get(i, hashes[:0])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -91,7 +89,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     with Scratch(docs.sparkSession) as scratch:
         postings = named.select("text").mapInArrow(line_postings, "key long, id long")
-        hub = F.first("id").over(Window.partitionBy("key").orderBy("id"))
+        hub = F.min("id").over(Window.partitionBy("key"))
         pairs = scratch.materialize(postings.select("id", hub.alias("hub")).where("id != hub").distinct())
 
         wanted = scratch.materialize(pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct())

@@ -11,7 +11,7 @@ listed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -93,8 +93,8 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, sets: Callable[[pd.Serie
             part = part if rest is None else pd.concat([rest, part], ignore_index=True)
             tile = part[["hub", "i", "j"]].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], (tile[1:] != tile[:-1]).any(axis=1)]))[: len(part)]
-            for first, last in zip(starts[:-1], starts[1:]):
-                yield tile_links(part.iloc[first:last], percent)
+            if len(starts) > 1:
+                yield tile_links(part.iloc[: starts[-1]], percent, starts[:-1])
             rest = part.iloc[starts[-1] :] if len(starts) else None
         if rest is not None:
             yield tile_links(rest, percent)
@@ -103,14 +103,26 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, sets: Callable[[pd.Serie
     return stars.unionByName(tiles.mapInPandas(lambda batches: (x for x in search(batches) if len(x)), f"a {kind}, b {kind}"))
 
 
-def tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
+def tile_links(tiles: pd.DataFrame, percent: int, starts: Sequence[int] = (0,)) -> pd.DataFrame:
     """Similar pairs of a row marked ``left`` and one that is not, less those that earlier pairs imply.
 
+    A tile begins at each of ``starts``; rows of different tiles are not compared.
+    """
+    columns = [tiles[c].to_numpy() for c in ("id", "items", "left", "linked")]
+    found: list[tuple] = []
+    for first, last in zip(starts, [*starts[1:], len(tiles)]):
+        found += links_in_tile(*(c[first:last] for c in columns), percent)
+    return pd.DataFrame(found, columns=["a", "b"], dtype=tiles["id"].dtype)
+
+
+def links_in_tile(ids: np.ndarray, items: np.ndarray, is_left: np.ndarray, linked: np.ndarray, percent: int) -> list[tuple]:
+    """The pairs of :func:`tile_links` in one tile.
+
     Rows marked ``linked`` count as connected from the start.  Only sets that can be similar are compared: those of
     about the same size, which lie next to each other, and not yet connected.
     """
-    ids, node = np.unique(tile["id"].to_numpy(), return_inverse=True)
-    items, is_left, linked = tile["items"].to_numpy(), tile["left"].to_numpy(bool), tile["linked"].to_numpy(bool)
+    ids, node = np.unique(ids, return_inverse=True)
+    is_left, linked = is_left.astype(bool), linked.astype(bool)
     sizes = np.array([len(x) for x in items], np.int64)
     group = np.arange(len(ids))
     group[node[linked]] = node[linked][:1]
@@ -134,4 +146,4 @@ def tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
             if group[other] != group[me]:
                 group[group == group[other]] = group[me]
                 found.append((ids[me], ids[other]))
-    return pd.DataFrame(found, columns=["a", "b"], dtype=tile["id"].dtype)
+    return found

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ class _Bytes:
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
     white = np.isin(np.arange(256), [ord(c) for c in WHITE])
-    weight = mix(np.arange(1, 257, dtype=np.uint64) * _MIX)
+    weight = mix(np.arange(1, 257, dtype=np.uint64) * _MIX)[lower]
 
 
 def chunks(texts: pd.Series, limit: int = _CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -74,16 +75,18 @@ def chunks(texts: pd.Series, limit: int = _CHUNK_BYTES) -> Iterator[tuple[int, i
     Yields (first row, row after the last, joined UTF-8 bytes, byte offset of each row and the end).
     Null texts count as empty.
     """
-    raw = [b"" if t is None else t.encode("utf-8") for t in texts]
-    first = 0
-    while first < len(raw):
-        last, size = first, 0
-        while last < len(raw) and (last == first or size + len(raw[last]) <= limit):
-            size += len(raw[last])
-            last += 1
-        part = raw[first:last]
-        offsets = np.concatenate([[0], np.cumsum([len(b) for b in part])]).astype(np.int64)
-        yield first, last, np.frombuffer(b"".join(part), np.uint8), offsets
+    yield from arrow_chunks(pa.array(texts, pa.large_string(), from_pandas=True), limit)
+
+
+def arrow_chunks(texts: pa.Array, limit: int = _CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """What :func:`chunks` yields, for an Arrow column, whose bytes are joined already."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1] if len(texts) else None
+    data, first = np.frombuffer(data or b"", np.uint8), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, side="right")) - 1)
+        yield first, last, data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last
 
 
@@ -102,7 +105,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after = np.concatenate([inside[1:], [False]])
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_Bytes.weight[_Bytes.lower[data]] * _powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(_Bytes.weight[data] * _powers(_BASE, len(data)), out=sums[1:])
     back = _powers(pow(_BASE, -1, 1 << 64), len(data))
     hashes = mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
     return hashes, np.searchsorted(starts, offsets)
@@ -126,6 +129,14 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np
     return out, starts
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes in order; for the few hundred of a line several times as fast as ``np.unique``."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
 def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int) -> np.ndarray:
     """MinHash signatures: for each text with items, the minimum of its items under each of the hash functions.
 
@@ -143,29 +154,52 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int) -> np.n
     return out
 
 
-def line_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Hashes of every run of ``size`` characters (A-Z lower-cased) inside each line of joined texts.
-
-    A line with fewer characters is one run; a line of white space only has none.
+class Lines:
+    """The lines of joined texts, and hashes of parts of them (A-Z lower-cased).
 
-    Returns the hashes, the index of each line's first run (and the end), each line's text and its number there.
+    ``starts`` and ``ends`` are byte offsets without the line break, ``text`` and ``number`` say which text a line
+    belongs to and where it stands there, and ``full`` tells lines that are more than white space.
     """
-    newline = np.flatnonzero(data == 10)
-    starts = np.union1d(offsets[:-1], newline + 1)
-    starts = starts[starts < len(data)]
-    document = np.searchsorted(offsets, starts, side="right") - 1
-    line = np.arange(len(starts)) - np.searchsorted(starts, offsets[document])
-    letters = np.flatnonzero((data & 0xC0) != 0x80)  # where characters begin
-    ends = np.append(starts[1:], len(data))[: len(starts)]
-    ends = ends - ((ends > 0) & (data[ends - 1] == 10)) if len(data) else ends
-    first, last = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
-    words = np.concatenate([[0], np.cumsum(~_Bytes.white[data])])
-    runs = np.where(words[ends] > words[starts], np.maximum(last - first - size + 1, 1), 0)
-    at = np.concatenate([[0], np.cumsum(runs)]).astype(np.int64)
-    begin = np.repeat(first - at[:-1], runs) + np.arange(at[-1])
-    letters = np.append(letters, len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_Bytes.weight[_Bytes.lower[data]] * _powers(_BASE, len(data)), out=sums[1:])
-    back = _powers(pow(_BASE, -1, 1 << 64), len(data))
-    here, end = letters[begin], letters[np.minimum(begin + size, np.repeat(last, runs))]
-    return mix((sums[end] - sums[here]) * back[here]), at, document, line
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        starts = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
+        self.data, self.starts = data, starts[starts < len(data)]
+        self.text = np.searchsorted(offsets, self.starts, side="right") - 1
+        self.number = np.arange(len(self.starts)) - np.searchsorted(self.starts, offsets[self.text])
+        ends = np.append(self.starts[1:], len(data))[: len(self.starts)]
+        self.ends = ends - (data[ends - 1] == 10)
+        self.full = np.maximum.reduceat(data, self.starts) > 32 if len(data) else np.empty(0, bool)
+        for k in np.flatnonzero(~self.full):  # few: blank lines, and those of control characters that are not white space
+            self.full[k] = not _Bytes.white[data[self.starts[k] : self.ends[k]]].all()
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        weights = _Bytes.weight.take(data)
+        weights *= _powers(_BASE, len(data))
+        np.cumsum(weights, out=self.sums[1:])
+        self.back = _powers(pow(_BASE, -1, 1 << 64), len(data))
+
+    def whole(self) -> np.ndarray:
+        """A hash of each line, before scrambling."""
+        return (self.sums[self.ends] - self.sums[self.starts]) * self.back[self.starts]
+
+    def ids(self) -> np.ndarray:
+        """A 64-bit number for each line, the same for equal lines."""
+        return mix(self.whole() + (self.ends - self.starts).astype(np.uint64)).view(np.int64)
+
+    def shingles(self, size: int, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of every run of ``size`` characters inside each line, and the index of each line's first run (and the end).
+
+        A line with fewer characters is one run; a line of white space only has none, nor has one that the mask
+        ``chosen`` leaves out.
+        """
+        full = self.full if chosen is None else self.full & chosen
+        letters = np.flatnonzero((self.data & 0xC0) != 0x80)  # where characters begin
+        first, last = np.searchsorted(letters, self.starts), np.searchsorted(letters, self.ends)
+        runs = np.where(full, np.maximum(last - first - size + 1, 1), 0)
+        # Runs are hashed from every character on, also across line breaks, and those inside a line are picked.
+        sums, hashes = np.append(self.sums[letters], self.sums[-1]), self.back[letters]
+        hashes[: max(len(sums) - size, 0)] *= sums[size:] - sums[:-size]
+        short = full & (last - first < size)
+        hashes[first[short]] = self.whole()[short]
+        others = np.diff(first, append=len(letters)) - runs
+        inside = np.repeat(np.arange(2 * len(runs)) % 2 == 0, np.column_stack([runs, others]).reshape(-1))
+        return mix(hashes[inside]), np.concatenate([[0], np.cumsum(runs)]).astype(np.int64)

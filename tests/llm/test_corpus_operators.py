@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, disclosure, language, licences, line_dedup, linking, mixing, near_duplicates, quality, token_counts, url_trust
+from tallyhouse.llm import decontamination, disclosure, language, licences, line_dedup, linking, mixing, near_duplicates, quality, token_counts, url_trust, words
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "nu", "re") for b in ("ba", "do", "fi", "gu") for c in ("", "s", "nt", "r", "l")]
 DOCS = "doc_id long, text string, lang string, source string, size string"
@@ -73,6 +74,12 @@ def test_group_similar_to_its_hub_only_in_part_keeps_all_links():
     assert {frozenset(x) for x in links.itertuples(index=False, name=None)} == {frozenset((1, 2)), frozenset((3, 4))}
 
 
+def test_rows_of_different_tiles_are_not_compared():
+    rows = [(i, np.arange(10), i % 2 == 0, False) for i in range(1, 7)]
+    links = linking.tile_links(pd.DataFrame(rows, columns=["id", "items", "left", "linked"]), 80, [0, 2, 5])
+    assert list(links.itertuples(index=False, name=None)) == [(2, 1), (4, 3), (4, 5)]
+
+
 def test_repeated_lines_equal_brute_force(spark):
     lines = [prose(i, 12) for i in range(6)]
     texts = ["\n".join([lines[0], lines[1], "}", lines[0]]), lines[1] + "\n" + lines[2].replace("k", "c", 1) + "\n}", lines[2], None, "", lines[3] + "é\n\n" + lines[4]]
@@ -98,6 +105,31 @@ def test_short_lines_and_lines_with_a_changed_word_repeat(spark):
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).collect()} == {0, 1}
 
 
+def test_shingles_stay_inside_their_line():
+    texts = ["abcdef\r\nÉab\n\n  \n日本語テキスト", None, "", "\nxyz\n", "ABCDE", "é"]
+    ((_, _, data, offsets),) = words.arrow_chunks(pa.array(["cut off", *texts])[1:])
+    lines = words.Lines(data, offsets)
+    hashes, starts = lines.shingles(5)
+    runs, places = [], []
+    for i, text in enumerate(texts):
+        for n, line in enumerate((text or "").split("\n")):
+            if line.strip():
+                runs.append([line[k : k + 5].lower() if line.isascii() else line[k : k + 5] for k in range(max(1, len(line) - 4))])
+                places.append((i, n))
+    assert [(t, n) for t, n, full in zip(lines.text, lines.number, lines.full) if full] == places
+    assert [b - a for a, b in zip(starts, starts[1:]) if b > a] == [len(x) for x in runs]
+    named = dict(zip(hashes.tolist(), sum(runs, [])))
+    assert [named[h] for h in hashes.tolist()] == sum(runs, []) and len(named) == len(set(sum(runs, [])))
+
+
+def test_a_line_that_stands_in_many_texts_of_a_batch_is_posted_once():
+    line = prose(1, 12)
+    texts = pa.array([f"{line}\n{prose(i, 20_000)}" for i in range(2, 8)])
+    (known,) = words.Lines(np.frombuffer(line.encode(), np.uint8), np.array([0, len(line)])).ids().tolist()
+    posted = [i for part in line_dedup.line_postings([pa.record_batch([texts], ["text"])]) for i in part.column(1).to_pylist()]
+    assert posted.count(known) == line_dedup.BANDS and len(posted) == 7 * line_dedup.BANDS
+
+
 def test_token_counts_equal_the_library(docs):
     from tokenizers import Tokenizer
 
