@@ -8,7 +8,8 @@ of one list lie the tokens of the other that share its bytes.
 
 How often two token ids are linked in the whole corpus says how well they correspond.  Documents are therefore read in
 blocks: a block keeps its distinct id pairs once, its documents refer to them by place, and only those distinct pairs
-are counted over the corpus and brought back to the block.
+are counted over the corpus and brought back to the block.  Within a block texts are aligned in small parts, because
+the lists of tokens and links at work take many times the memory of their text.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.encodings import byte_encoding, piece_encoding, read_file
-from tallyhouse.llm.words import chunks
+from tallyhouse.llm.words import arrow_chunks, chunks
 from tallyhouse.operators.materialize import materialize
 
 BLOCK_BYTES = 4 << 20
+PART_BYTES = 1 << 18
 STORED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, block long, links array<int>, pairs array<long>, uses array<int>"
 COUNTED = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
@@ -82,6 +84,22 @@ class Names:
 def align(texts: list[str | None], a, b, names_a: Names, names_b: Names) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
     """Per text (n_a, n_b, n_groups, n_links, digest), and for all texts together: the distinct id pairs, how often
     each is linked, and for every link the place of its pair."""
+    rows, pairs, uses, places = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+    for first, last, _, _ in chunks(texts, PART_BYTES):
+        found = align_part(texts[first:last], a, b, names_a, names_b)
+        rows += found[0]
+        pairs.append(found[1])
+        uses.append(found[2])
+        places.append(found[3].astype(np.int32))
+    ends = np.cumsum(list(map(len, pairs)))
+    pairs, merged = np.unique(np.concatenate(pairs), return_inverse=True)
+    uses = np.bincount(merged, np.concatenate(uses), len(pairs)).astype(np.int64)
+    merged = merged.astype(np.int32)
+    return rows, pairs, uses, np.concatenate([merged[:0], *(merged[end:][place] for end, place in zip(ends, places))])
+
+
+def align_part(texts: list[str | None], a, b, names_a: Names, names_b: Names) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`align` returns, for a few texts at once."""
     filled = [i for i, text in enumerate(texts) if text]
     pieces = dict(zip(filled, b.ids([texts[i] for i in filled])))
     # bytes always restore their text, pieces only where the model leaves it as it is
@@ -138,13 +156,13 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         long, short = pa.int64(), pa.int32()
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for first, last, _, _ in chunks(texts, BLOCK_BYTES):
-                rows, pairs, uses, place = align(texts[first:last], a, b, names_a, names_b)
+            ids, texts = batch.columns
+            for first, last, _, _ in arrow_chunks(texts, BLOCK_BYTES):
+                rows, pairs, uses, place = align(texts[first:last].to_pylist(), a, b, names_a, names_b)
                 columns = list(zip(*rows))
                 ends = np.concatenate([[0], np.cumsum(columns[3])]).astype(np.int32)
                 numbers, digests = [pa.array(c, long) for c in columns[:4]], pa.array(columns[4], pa.string())
-                n, links = last - first, pa.ListArray.from_arrays(ends, place.astype(np.int32))
+                n, links = last - first, pa.ListArray.from_arrays(ends, place)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, n), *numbers, digests, pa.array([block] * n, long), links, pa.nulls(n, pa.list_(long)), pa.nulls(n, pa.list_(short))], names
                 )

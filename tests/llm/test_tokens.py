@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 from zlib import crc32
@@ -11,7 +12,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from tallyhouse.llm import alignment, packing
+from tallyhouse.llm import alignment, encodings, packing
 
 SIGNS = "aZ09 \t\n\r\x0b\x1c 　é日本👍🏽'sＬ½́▁٣"
 
@@ -74,6 +75,22 @@ def test_alignment_equals_brute_force(docs, texts):
     assert alignment.align_tokens(docs.limit(0), byte_file, piece_file).count() == 0
 
 
+def test_memory_of_alignment_does_not_grow_with_the_block():
+    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    a, b = encodings.byte_encoding(encodings.read_file(a), special=False), encodings.piece_encoding(encodings.read_file(b))
+    names = alignment.Names(len(a.texts), "|"), alignment.Names(len(b.texts), ";")
+    text = "12,345 words of singing aligned " * 64
+    block = [text] * (alignment.BLOCK_BYTES // len(text))
+    tracemalloc.start()
+    try:
+        rows, _, uses, place = alignment.align(block, a, b, *names)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(rows) == len(block) and uses.sum() == len(place) == sum(r[3] for r in rows)
+    assert peak < 20 * alignment.BLOCK_BYTES
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
